@@ -1,8 +1,9 @@
 """The DuckDB statements that say in plain SQL what each query returns.
 
 Each ``sql/NAME.sql`` file beside the queries holds one ``SELECT`` over the input tables. Its first
-line may be ``-- uses: a, b``, naming other such files whose results it reads. The tests compare the
-Spark queries with these statements; the library never runs them.
+line may be ``-- uses: a, b``, naming other files whose results it reads, and ``${name}`` stands for
+the text of another file, to apply that to different rows. The tests compare the Spark queries with
+these statements; the library never runs them.
 """
 
 import re
@@ -10,24 +11,23 @@ from graphlib import TopologicalSorter
 from pathlib import Path
 
 _USES = re.compile(r"-- uses: (.+)")
+_INCLUDE = re.compile(r"\$\{(\w+)\}")
 
 
-def definitions() -> dict[str, str]:
-    """The text of every file by name, each after those that it uses."""
+def statements() -> dict[str, str]:
+    """A self-contained statement per file, with all that it uses as common table expressions."""
     files = sorted(Path(__file__).parent.glob("*/sql/*.sql"))
     texts = {file.stem: file.read_text(encoding="utf-8") for file in files}
-    order = TopologicalSorter({name: _uses(text) for name, text in texts.items()}).static_order()
-    return {name: texts[name] for name in order}
+    uses = {name: _uses(text) for name, text in texts.items()}
+    order = list(TopologicalSorter(uses).static_order())
 
+    def expanded(name: str) -> str:
+        return _INCLUDE.sub(lambda match: expanded(match[1]), texts[name])
 
-def statements() -> dict[str, str]:
-    """A self-contained statement per name, with all that it uses as common table expressions."""
-    texts = definitions()
-    needed: dict[str, set[str]] = {}
-    complete = {}
-    for name, text in texts.items():
-        needed[name] = {name}.union(*(needed[used] for used in _uses(text)))
-        parts = [f"{part} AS (\n{texts[part]})" for part in texts if part in needed[name]]
+    needed, complete = {}, {}
+    for name in order:
+        needed[name] = {name}.union(*(needed[used] for used in uses[name]))
+        parts = [f"{part} AS (\n{expanded(part)})" for part in order if part in needed[name]]
         complete[name] = "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
     return complete
 

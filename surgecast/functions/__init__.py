@@ -1 +1,4 @@
-"""Column expressions shared by the operators: parsing, calendar, risk and error measures."""
+"""Column expressions shared by the operators: parsing, calendar, risk and error measures.
+
+A parameter of type ``str`` names a column, or gives any SQL expression in its place.
+"""

@@ -1,56 +1,62 @@
 """The epidemiological calendar: weeks start on Sunday and are written ``YYYYWW``."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from surgecast.functions.numbers import snap_to_zero
 
 WEEKS_PER_YEAR = 52
-_WEEK_KEY = r"\A *+[0-9]{4}(?:0[1-9]|[1-4][0-9]|5[0-3]) *+\z"
+WEEK_KEY = r"\A *+[0-9]{4}(?:0[1-9]|[1-4][0-9]|5[0-3]) *+\z"
 
 
-def is_week_key(text: Column) -> Column:
+def is_week_key(text: str) -> Column:
     """Whether ``text`` is a four-digit year and a week from 01 to 53. Never null."""
-    return text.isNotNull() & text.rlike(_WEEK_KEY)
+    return F.expr(f"{text} IS NOT NULL AND {text} RLIKE r'{WEEK_KEY}'")
 
 
-def split_week_key(text: Column) -> dict[str, Column]:
+def split_week_key(text: str) -> dict[str, Column]:
     """The ``ano`` and ``semana`` of a text that passes :func:`is_week_key`."""
-    key = F.trim(text)
-    return {"ano": key.substr(1, 4).try_cast("int"), "semana": key.substr(5, 2).try_cast("int")}
+    key = f"try_cast({text} AS int)"
+    return {"ano": F.expr(f"int({key} DIV 100)"), "semana": F.expr(f"{key} % 100")}
 
 
-def week_number(year: Column, week: Column) -> Column:
+def week_number(year: str = "ano", week: str = "semana") -> Column:
     """Year and week as one sortable number, ``YYYYWW``."""
-    return year * 100 + week
+    return F.expr(f"{year} * 100 + {week}")
 
 
-def week_label(year: Column | str = "ano", week: Column | str = "semana") -> Column:
+def week_label(year: str = "ano", week: str = "semana") -> Column:
     """The label shown to readers, such as ``1/2026``."""
     return F.concat_ws("/", week, year)
 
 
-def week_start(year: Column, week: Column) -> Column:
+def week_start(year: str = "ano", week: str = "semana") -> Column:
     """The Sunday that opens the week. Week 1 is the one that holds 4 January."""
-    fourth_of_january = F.make_date(year, F.lit(1), F.lit(4))
-    return F.date_add(fourth_of_january, 7 * (week - 1) - (F.dayofweek(fourth_of_january) - 1))
+    fourth = f"make_date({year}, 1, 4)"
+    return F.expr(f"date_add({fourth}, 7 * ({week} - 1) - (dayofweek({fourth}) - 1))")
 
 
-def advance_week(year: Column, week: Column, steps: Column | int) -> dict[str, Column]:
+def advance_week(year: str, week: str, steps: str | int) -> dict[str, Column]:
     """The ``ano`` and ``semana`` that lie ``steps`` (one or more) weeks ahead.
 
     Forecasts use a 52-week year: week 52 and week 53 are both followed by week 1.
     """
-    elapsed = F.least(week, F.lit(WEEKS_PER_YEAR)) + steps - 1
     return {
-        "ano": year + F.floor(elapsed / WEEKS_PER_YEAR).cast("int"),
-        "semana": elapsed % WEEKS_PER_YEAR + 1,
+        "ano": F.expr(f"{year} + int({_weeks_passed(week, steps)} DIV {WEEKS_PER_YEAR})"),
+        "semana": F.expr(_week_after(week, steps)),
     }
 
 
-def season_features(week: Column) -> dict[str, Column]:
+def season_features(week: str = "semana", steps_ahead: int = 0) -> dict[str, Column]:
     """The week as a point on a circle, so that December lies next to January."""
-    angle = week * (2 * math.pi) / WEEKS_PER_YEAR
-    return {"sem_seno": snap_to_zero(F.sin(angle)), "sem_cos": snap_to_zero(F.cos(angle))}
+    week = _week_after(week, steps_ahead) if steps_ahead else week
+    angle = f"2 * pi() * {week} / {WEEKS_PER_YEAR}"
+    return {"sem_seno": snap_to_zero(f"sin({angle})"), "sem_cos": snap_to_zero(f"cos({angle})")}
+
+
+def _week_after(week: str, steps: str | int) -> str:
+    return f"({_weeks_passed(week, steps)} % {WEEKS_PER_YEAR} + 1)"
+
+
+def _weeks_passed(week: str, steps: str | int) -> str:
+    return f"(least({week}, {WEEKS_PER_YEAR}) + {steps} - 1)"

@@ -3,21 +3,35 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's own cast also takes '1d', 'nan', 'inf' and hexadecimal floats, so the text is vetted first.
-_DECIMAL_TEXT = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+# Spark's own cast also takes '1d', 'nan', 'inf' and hexadecimal floats, so texts are vetted first.
+_DECIMAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+# The usual case, which needs no check of its magnitude.
+_SHORT_DECIMAL = r"\A[0-9]{1,14}+(?:\.[0-9]++)?+\z"
 MAX_MAGNITUDE = 1e15
 NEGLIGIBLE = 1e-12
 
 
-def parse_number(text: Column) -> Column:
+def parse_number(text: str) -> Column:
     """The plain decimal or exponent number in ``text``; null for anything else.
 
     Surrounding spaces are allowed. Magnitudes of 1e15 and more are treated as junk.
     """
-    value = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL_TEXT) & (F.abs(value) < MAX_MAGNITUDE), value)
+    return F.expr(_number_in(text))
 
 
-def snap_to_zero(value: Column) -> Column:
+def parse_numbers(texts: str) -> Column:
+    """:func:`parse_number` over an array, which keeps the generated code small for many values."""
+    return F.expr(f"transform({texts}, text -> {_number_in('text')})")
+
+
+def snap_to_zero(value: str) -> Column:
     """Turn floating-point dust, such as the sine of pi, into an exact zero."""
-    return F.when(F.abs(value) < NEGLIGIBLE, 0.0).otherwise(value)
+    return F.expr(f"IF(abs({value}) < {NEGLIGIBLE:e}, 0, {value})")
+
+
+def _number_in(text: str) -> str:
+    value = f"try_cast({text} AS double)"
+    return (
+        f"CASE WHEN {text} RLIKE r'{_SHORT_DECIMAL}' THEN {value} "
+        f"WHEN {text} RLIKE r'{_DECIMAL}' AND abs({value}) < {MAX_MAGNITUDE:e} THEN {value} END"
+    )

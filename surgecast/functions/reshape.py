@@ -1,4 +1,4 @@
-"""Turning one row into several."""
+"""Building structs, and generators over them."""
 
 from collections.abc import Iterable, Mapping
 
@@ -14,3 +14,8 @@ def record(fields: Mapping[str, Column | int | str]) -> Column:
 def one_row_each(cases: Iterable[Mapping[str, Column | int | str]]) -> Column:
     """A generator for ``select`` that gives one row per case, with the case's fields as columns."""
     return F.inline(F.array(*map(record, cases)))
+
+
+def evaluated_once(value: Column) -> Column:
+    """``value`` through a one-row generator, so that Spark cannot copy it into later filters."""
+    return F.explode(F.array(value))

@@ -1,4 +1,4 @@
-"""The stored feature table, kept up to date by rebuilding only the series that new records touch."""
+"""The stored feature table, kept current by rebuilding only the series that new records touch."""
 
 from datetime import date
 
@@ -21,7 +21,9 @@ class FeatureTable:
     """The as-of features of all series, beside the newest record of each week that they rest on."""
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        self._weeks = KeyedTable(spark, f"{out_dir}/newest_records", SERIES_WEEK, RECORD_ORDER)
+        self._weeks = KeyedTable(
+            spark, f"{out_dir}/newest_records", SERIES_WEEK, RECORD_ORDER, cluster_by=SERIES
+        )
         self._features = KeyedTable(spark, f"{out_dir}/features", SERIES_WEEK)
         self._last_changes = StoredTable(spark, f"{out_dir}/last_changes")
 

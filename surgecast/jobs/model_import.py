@@ -28,7 +28,7 @@ _SUMMARY = (
 def model_store_roundtrip(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Save every imported model that loads, load the copies back and score all history with them."""
+    """Save every imported model that loads, and score all history with the copies read back."""
     model_dir = model_dir or work_folder(spark, "models")
     imported = load_models(spark, data_dir)
     for model_set, horizon in imported.damaged:
@@ -51,10 +51,11 @@ def model_store_roundtrip(
 
 
 def _summarise(rows: DataFrame, models: Mapping[ModelKey, TreeEnsemble]) -> DataFrame:
-    """One row per model with its size and the spread of its outputs, from one pass over ``rows``."""
+    """One row per model with its size and the spread of its outputs, from one pass over rows."""
     outputs = {key: f"output{position}" for position, key in enumerate(models)}
     spreads = [
-        F.expr(f"array(avg({name}), min({name}), max({name})) AS {name}") for name in outputs.values()
+        F.expr(f"array(avg({name}), min({name}), max({name})) AS {name}")
+        for name in outputs.values()
     ]
     summaries = one_row_each(
         {

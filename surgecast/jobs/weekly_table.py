@@ -27,7 +27,7 @@ class WeeklyTable:
             f"{out_dir}/weeks",
             SERIES_WEEK,
             LISTED_WEEK_ORDER,
-            sticky=("in_records", "in_responses"),
+            high_water=("in_records", "in_responses"),
         )
 
     def is_started(self) -> bool:

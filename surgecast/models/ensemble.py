@@ -42,7 +42,7 @@ class Tree(NamedTuple):
             yes, no = below(self.yes_child[node]), below(self.no_child[node])
             return no + (batch[self.split_feature[node]] < self.threshold[node]) * (yes - no)
 
-        return np.broadcast_to(below(0), batch.shape[1])
+        return below(0) if len(positions) > 1 else np.zeros(batch.shape[1], dtype=np.int16)
 
     def predict(self, batch: np.ndarray) -> np.ndarray:
         return np.take(self.leaf_value, self.leaves).take(self.route(batch))

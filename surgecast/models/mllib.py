@@ -1,7 +1,7 @@
 """Pooled gradient boosting with Spark ML, which searches all examples for every split.
 
-That costs one Spark job per tree level, so :mod:`surgecast.models.boosting` is the default. Spark ML
-has no leaf penalties and draws features per node instead of per tree.
+That costs one Spark job per tree level, so :mod:`surgecast.models.boosting` is the default.
+Spark ML has no leaf penalties and draws features per node instead of per tree.
 """
 
 from collections.abc import Hashable, Iterator, Mapping
@@ -79,8 +79,8 @@ def _node(node: Row, weight: float) -> tuple:
     if node.leftChild == LEAF:
         return LEAF, 0.0, LEAF, LEAF, weight * node.prediction, 0.0, node.rawCount
     threshold = _first_float_above(node.split.leftCategoriesOrThreshold[0])
-    children = node.leftChild, node.rightChild
-    return node.split.featureIndex, threshold, *children, 0.0, node.gain * node.rawCount, node.rawCount
+    children, gain = (node.leftChild, node.rightChild), node.gain * node.rawCount
+    return node.split.featureIndex, threshold, *children, 0.0, gain, node.rawCount
 
 
 def _first_float_above(limit: float) -> float:

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from surgecast.columns import CLIMATE, SERIES
-from surgecast.operators.ordering import week_order, whole
+from surgecast.operators.ordering import so_far, week_order, whole
 
 
 def impute_climate(
@@ -35,12 +35,11 @@ def impute_climate(
 
 def _neighbours(name: str, order: WindowSpec) -> dict[str, Column]:
     """The nearest readings on both sides with their positions, and the mean of all readings."""
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     position = f"IF({name} IS NULL, NULL, position)"
     # Spark rescans a frame that runs to the end of the window for every row; lead() walks it once.
     return {
-        f"{name}_before": F.expr(f"last({name}, true)").over(so_far),
-        f"{name}_before_at": F.expr(f"last({position}, true)").over(so_far),
+        f"{name}_before": F.expr(f"last({name}, true)").over(so_far(order)),
+        f"{name}_before_at": F.expr(f"last({position}, true)").over(so_far(order)),
         f"{name}_after": F.expr(f"lead({name}) IGNORE NULLS").over(order),
         f"{name}_after_at": F.expr(f"lead({position}) IGNORE NULLS").over(order),
         f"{name}_mean": F.avg(name).over(whole(order)),

@@ -1,6 +1,6 @@
 """Direct forecasts: one model per horizon predicts the change in log cases from today."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +10,7 @@ from surgecast.functions.epiweeks import advance_week, week_label
 from surgecast.functions.reshape import one_row_each
 from surgecast.models.ensemble import TreeEnsemble
 from surgecast.models.scoring import with_output, with_outputs
-from surgecast.operators.features import AS_OF, build_features
-from surgecast.operators.ordering import latest_week, week_order
+from surgecast.operators.ordering import week_order
 
 # Models by horizon. An empty mapping stands for a set that is not ready, and gives no forecasts.
 DirectModels = Mapping[int, TreeEnsemble]
@@ -29,11 +28,6 @@ FORECAST_COLUMNS = (
 )
 
 
-def base_rows(weeks: DataFrame, key: Sequence[str] = SERIES) -> DataFrame:
-    """The row from which each series is forecast: its latest complete one, however old."""
-    return latest_week(build_features(weeks, AS_OF, key), key)
-
-
 def headline_only(models: DirectModels) -> DirectModels:
     """Just the model that sets the risk level, for jobs that need no other."""
     return {horizon: model for horizon, model in models.items() if horizon == HEADLINE_HORIZON}
@@ -64,7 +58,7 @@ def direct_forecast(base: DataFrame, models: DirectModels) -> DataFrame:
     return (
         predict_changes(base, models)
         .withColumnsRenamed({"ano": "base_ano", "semana": "base_semana", "casos": "casos_now"})
-        .withColumns(advance_week(F.col("base_ano"), F.col("base_semana"), F.col("horizon")))
+        .withColumns(advance_week("base_ano", "base_semana", "horizon"))
         .withColumns(
             {
                 "week_label": week_label(),

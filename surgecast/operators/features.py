@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surgecast.columns import INDICATORS, SERIES, SERIES_WEEK
-from surgecast.functions.epiweeks import season_features
+from surgecast.functions.epiweeks import season_features, week_number
 from surgecast.functions.numbers import snap_to_zero
 from surgecast.operators.climate import impute_climate
-from surgecast.operators.ordering import latest_week, week_order
+from surgecast.operators.ordering import latest_week, week_order, whole
 
 HISTORY_WEEKS = 8
 SEASON = ("sem_seno", "sem_cos")
@@ -68,7 +68,9 @@ TARGET: Alignment = {
 HISTORY_OFFSETS = {name: back.offsets for name, back in AS_OF.items() if back.source == "log_casos"}
 
 
-def feature_names(alignment: Alignment, sources: Collection[str] = FEATURE_SOURCES) -> tuple[str, ...]:
+def feature_names(
+    alignment: Alignment, sources: Collection[str] = FEATURE_SOURCES
+) -> tuple[str, ...]:
     """The features, in model order, that cases and the optional columns in ``sources`` allow."""
     available = {"log_casos", *sources}
     return (*SEASON, *(name for name, back in alignment.items() if back.source in available))
@@ -82,10 +84,27 @@ def build_features(
     return rows.where(is_complete(rows, alignment))
 
 
+def latest_features(weeks: DataFrame, key: Sequence[str] = SERIES) -> DataFrame:
+    """Each series' latest complete as-of row, however old: the row that forecasts start from.
+
+    Climate is filled from the whole series, but lags are built for that one row only.
+    """
+    order, week = week_order(key), week_number()
+    marks = {
+        "base_week": F.max(F.when(has_indicators(weeks), week)).over(whole(order)),
+        "feeds_until": F.lead(week, HISTORY_WEEKS - 1).over(order),
+    }
+    feeds_base = F.col("base_week").between(week, F.coalesce("feeds_until", "base_week"))
+    history = weekly_history(weeks.withColumns(marks), key).where(feeds_base).drop(*marks)
+    rows = add_features(history, AS_OF, key)
+    return rows.where(is_complete(rows, AS_OF))
+
+
 def weekly_history(weeks: DataFrame, key: Sequence[str] = SERIES) -> DataFrame:
     """Clean weeks with what features look back at: ``log_casos`` and the filled climate."""
     filled = impute_climate(weeks, CLIMATE_SOURCES, key).drop("n_filled")
-    return filled.withColumn("log_casos", snap_to_zero(F.log1p("casos")))
+    sources = {name: snap_to_zero(name) for name in FEATURE_SOURCES if name in weeks.columns}
+    return filled.withColumns(sources | {"log_casos": snap_to_zero("log1p(casos)")})
 
 
 def add_features(
@@ -99,7 +118,7 @@ def add_features(
         f"{source}_back{offset}": F.lag(source, offset).over(order) if offset else F.col(source)
         for source, offset in sorted(needed)
     }
-    features = season_features(F.col("semana")) | {
+    features = season_features() | {
         name: _mean([f"{back.source}_back{offset}" for offset in back.offsets])
         for name, back in lookbacks.items()
     }
@@ -111,6 +130,12 @@ def is_complete(rows: DataFrame, alignment: Alignment) -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in alignment if name in rows.columns))
 
 
+def has_indicators(weeks: DataFrame) -> Column:
+    """Whether a week has all its indicators. Unlike climate, these are never filled."""
+    checks = [f"{name} IS NOT NULL" for name in INDICATORS if name in weeks.columns]
+    return F.expr(" AND ".join(checks) or "true")
+
+
 def history_features(history: str) -> dict[str, Column]:
     """Case lags and moving means from an array column of log cases, oldest first.
 
@@ -139,4 +164,6 @@ def series_state(weeks: DataFrame) -> DataFrame:
 
 
 def _mean(terms: Sequence[str]) -> Column:
-    return snap_to_zero(F.expr(f"({' + '.join(terms)}) / {len(terms)}"))
+    if len(terms) == 1:
+        return F.expr(terms[0])
+    return snap_to_zero(f"({' + '.join(terms)}) / {len(terms)}")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from surgecast.columns import HORIZONS, WEEK
+from surgecast.columns import HORIZONS, RECURSIVE_HORIZON, WEEK
 from surgecast.operators.features import AS_OF, TARGET, build_features
 from surgecast.operators.ordering import week_order, whole
 
@@ -14,8 +14,8 @@ MIN_TEST_ROWS = 10
 
 
 def target_name(horizon: int) -> str:
-    """The column that holds the change in log cases over ``horizon`` weeks."""
-    return f"target_sem{horizon}"
+    """A model's label: the change in log cases or, for the single model, their level."""
+    return "log_casos" if horizon == RECURSIVE_HORIZON else f"target_sem{horizon}"
 
 
 def ahead(column: str, horizon: int) -> Column:
@@ -82,6 +82,11 @@ def in_fold(fold: str) -> Column:
     return F.col("fold") == fold
 
 
+def is_before_embargo() -> Column:
+    """Whether a row of :func:`split_by_year` and all its targets lie before the test years."""
+    return in_fold("train") & (F.col("n_leaking") == 0)
+
+
 def direct_examples(weeks: DataFrame, also_ahead: Sequence[str] = ()) -> DataFrame:
     """Features, four targets and fold for the per-horizon models."""
     return split_by_year(delta_targets(build_features(with_future(weeks, also_ahead), AS_OF)))

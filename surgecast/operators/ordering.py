@@ -23,6 +23,11 @@ def whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+def so_far(window: WindowSpec) -> WindowSpec:
+    """The frame that runs from the start of an ordered window to the current row."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def with_recency(weeks: DataFrame, key: Sequence[str] = SERIES) -> DataFrame:
     """Add ``recency``, which counts the rows of a series from 1, the latest week."""
     order = week_order(key)

@@ -9,10 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surgecast.functions.numbers import NEGLIGIBLE
-from surgecast.functions.reshape import one_row_each
 from surgecast.operators.features import CLIMATE_SOURCES, weekly_history
 from surgecast.operators.labels import FIRST_TEST_YEAR
-from surgecast.operators.ordering import week_order
+from surgecast.operators.ordering import so_far, week_order, whole
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 MAX_CLIMATE_LAG = 8
@@ -26,8 +25,10 @@ def feature_quantiles(
     rows: DataFrame, features: Sequence[str], percents: Sequence[int] = PERCENTS
 ) -> DataFrame:
     """Estimated quantiles of each feature per disease, from mergeable sketches."""
-    shares = [percent / 100 for percent in percents]
-    sketches = [F.percentile_approx(name, shares, _QUANTILE_ACCURACY).alias(name) for name in features]
+    shares = F.lit([percent / 100 for percent in percents])
+    sketches = [
+        F.percentile_approx(name, shares, _QUANTILE_ACCURACY).alias(name) for name in features
+    ]
     return (
         rows.groupBy("disease")
         .agg(F.count("*").alias("n"), *sketches)
@@ -38,7 +39,7 @@ def feature_quantiles(
 
 
 def climate_lag_correlation(weeks: DataFrame, max_lag: int = MAX_CLIMATE_LAG) -> DataFrame:
-    """Pearson correlation of weekly growth in log cases with the climate 0 to ``max_lag`` rows back."""
+    """Pearson correlation of weekly log growth with the climate 0 to ``max_lag`` rows back."""
     order = week_order()
     lags = [(name, lag) for name in CLIMATE_SOURCES for lag in range(max_lag + 1)]
     lagged = weekly_history(weeks).select(
@@ -70,8 +71,8 @@ def feature_drift(
 ) -> DataFrame:
     """How each feature, as models see it, moved from the training years to the test years.
 
-    ``max_gap`` is the exact Kolmogorov-Smirnov distance. ``n_outside`` counts the test values beyond
-    the training range, where trees cannot extrapolate.
+    ``max_gap`` is the exact Kolmogorov-Smirnov distance. ``n_outside`` counts the test values
+    beyond the training range, where trees cannot extrapolate.
     """
     is_before = F.col("ano") < first_test_year
     values = F.posexplode(F.array(*features).cast("array<float>")).alias("slot", "value")
@@ -99,26 +100,27 @@ def feature_drift(
 def _with_running_totals(counts: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
     """Add ``<column>_so_far``, the sum up to each distinct ``value``, and the total ``n_<column>``.
 
-    Values are cut into bands of magnitude. Each band is summed up on its own and then shifted by
-    the totals of the bands below it, of which there are at most a few thousand per key.
+    Values are cut into bands of magnitude. Each band is summed up on its own, starting from an
+    extra row that brings forward the bands below it. A key has at most some 12,000 bands.
     """
     value = F.col("value").cast("double")
     octaves = F.log2(1 + F.abs(value) / NEGLIGIBLE)
     banded = counts.withColumn("band", F.floor(F.signum(value) * octaves * _BANDS_PER_OCTAVE))
 
-    all_bands = Window.partitionBy(*key)
-    below = all_bands.orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
-    bands = (
+    by_band = Window.partitionBy(*key).orderBy("band")
+    below = by_band.rowsBetween(Window.unboundedPreceding, -1)
+    totals = {f"n_{name}": F.sum(name).over(whole(by_band)) for name in columns}
+    brought_forward = (
         banded.groupBy(*key, "band")
         .agg(*[F.sum(name).alias(name) for name in columns])
-        .withColumns({f"n_{name}": F.sum(name).over(all_bands) for name in columns})
-        .withColumns({f"{name}_below": F.zeroifnull(F.sum(name).over(below)) for name in columns})
-        .drop(*columns)
+        .withColumns(totals | {name: F.sum(name).over(below) for name in columns})
     )
-    in_band = Window.partitionBy(*key, "band").orderBy("value")
-    so_far = in_band.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return banded.join(bands, [*key, "band"], "left").withColumns(
-        {f"{name}_so_far": F.col(f"{name}_below") + F.sum(name).over(so_far) for name in columns}
+    in_band = so_far(Window.partitionBy(*key, "band").orderBy(F.asc_nulls_first("value")))
+    running = {f"{name}_so_far": F.sum(name).over(in_band) for name in columns}
+    return (
+        banded.unionByName(brought_forward, allowMissingColumns=True)
+        .withColumns(running | {name: F.first(name).over(in_band) for name in totals})
+        .where(F.col("value").isNotNull())
     )
 
 

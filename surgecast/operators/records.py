@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surgecast.columns import CASE_SOURCES, MEASURES, SERIES, SERIES_WEEK, WEEK
-from surgecast.functions.epiweeks import is_week_key, split_week_key
+from surgecast.functions.epiweeks import is_week_key, split_week_key, week_number
 from surgecast.functions.instants import date_stamp, utc_midnight
 from surgecast.functions.numbers import parse_number
 from surgecast.operators.ordering import latest_by, latest_with_totals
@@ -19,21 +19,34 @@ RECORD_ORDER = ("pulled_at", "record_id")
 
 def dated_records(records: DataFrame) -> DataFrame:
     """The records with a valid week key, which is split into ``ano`` and ``semana``."""
-    se = F.col("se")
-    return records.where(is_week_key(se)).withColumns(split_week_key(se))
+    return records.where(is_week_key("se")).withColumns(split_week_key("se"))
 
 
 def undated_records(records: DataFrame) -> DataFrame:
     """The records that belong to no week, with the ``reason``."""
-    se = F.col("se")
-    reason = F.when(se.isNull(), "missing_week").otherwise("malformed_week")
-    return records.where(~is_week_key(se)).withColumn("reason", reason)
+    reason = F.when(F.isnull("se"), "missing_week").otherwise("malformed_week")
+    return records.where(~is_week_key("se")).withColumn("reason", reason)
 
 
 def with_week_or_null(records: DataFrame) -> DataFrame:
     """All records, with ``ano`` and ``semana`` null where the week key is invalid."""
-    se = F.col("se")
-    return records.withColumns(split_week_key(F.when(is_week_key(se), se)))
+    checked = records.withColumn("se", F.when(is_week_key("se"), F.col("se")))
+    return checked.withColumns(split_week_key("se"))
+
+
+def select_records(
+    records: DataFrame,
+    geocodes: Sequence[int] = (),
+    diseases: Sequence[str] = (),
+    weeks: tuple[int, int] | None = None,
+) -> DataFrame:
+    """The records of these places and diseases, in one ``YYYYWW`` range; all if none are named."""
+    for column, wanted in zip(SERIES, (geocodes, diseases)):
+        if wanted:
+            records = records.where(F.col(column).isin(*wanted))
+    if weeks:
+        records = dated_records(records).where(week_number().between(*weeks)).drop(*WEEK)
+    return records
 
 
 def newest_records(records: DataFrame) -> DataFrame:
@@ -55,13 +68,13 @@ def parse_values(records: DataFrame) -> DataFrame:
     """
     case_source = next(name for name in CASE_SOURCES if name in records.columns)
     sources = {"casos": case_source} | {name: name for name in MEASURES if name in records.columns}
-    numbers = {name: parse_number(F.col(source)) for name, source in sources.items()}
+    numbers = {name: parse_number(source) for name, source in sources.items()}
     return records.withColumns(numbers).drop("casos_est")
 
 
 def is_usable_week() -> Column:
     """Whether a parsed week may feed the models: recent enough, with zero or more cases."""
-    return (F.col("ano") >= FIRST_YEAR) & (F.col("casos") >= 0)
+    return F.expr(f"ano >= {FIRST_YEAR} AND casos >= 0")
 
 
 def usable_weeks(parsed: DataFrame, key: Sequence[str] = SERIES) -> DataFrame:
@@ -84,8 +97,8 @@ def clean_weeks_as_known(records: DataFrame, run_dates: Iterable[date]) -> DataF
     run_dates = sorted(set(run_dates))
     cutoffs = [F.lit(utc_midnight(day)) for day in run_dates]
     pulled_at, first_run = F.col("pulled_at"), F.col("first_run")
-    runs_missed = F.size(F.filter(F.array(*cutoffs), lambda cutoff: cutoff <= pulled_at))
-    seen = dated_records(records.where(pulled_at < cutoffs[-1])).withColumn("first_run", runs_missed)
+    n_missed = F.size(F.filter(F.array(*cutoffs), lambda cutoff: cutoff <= pulled_at))
+    seen = dated_records(records.where(pulled_at < cutoffs[-1])).withColumn("first_run", n_missed)
     winners = parse_values(latest_by(seen, (*SERIES_WEEK, "first_run"), RECORD_ORDER))
 
     by_run = Window.partitionBy(*SERIES_WEEK).orderBy(first_run)

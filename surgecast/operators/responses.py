@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surgecast.columns import CASE_SOURCES, MEASURES, SERIES, WEEK
-from surgecast.functions.epiweeks import is_week_key, split_week_key
+from surgecast.functions.epiweeks import WEEK_KEY, split_week_key
 from surgecast.functions.numbers import parse_number
 from surgecast.functions.strict_json import with_json_objects
-from surgecast.operators.features import AS_OF, SEASON, TARGET, Alignment
+from surgecast.operators.features import AS_OF, FEATURE_SOURCES, SEASON, TARGET, Alignment
 from surgecast.operators.ordering import latest_by
 
 OK = "ok"
@@ -20,6 +20,8 @@ LISTED_WEEK_ORDER = (*RESPONSE_ORDER, "listed_at")
 
 # The key under which the source sends each measure.
 _SOURCE_KEYS = {name: name for name in MEASURES} | {"rt": "Rt"}
+# Keys whose values are kept as text and never parsed.
+_TEXT_KEYS = ("data_iniSE", "Localidade_id", "versao_modelo", "municipio")
 _HEAD = ("response_id", *SERIES, "pulled_at")
 
 
@@ -30,16 +32,17 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     is cheaper than shuffling bodies.
     """
     case_source = F.coalesce(*[F.when(_has_key(key), key) for key in CASE_SOURCES])
+    is_http_error = F.col("http_status").isNull() | (F.col("http_status") >= 400)
     verdict = (
-        F.when(F.col("http_status").isNull() | (F.col("http_status") >= 400), HTTP_ERROR)
+        F.when(is_http_error, HTTP_ERROR)
         .when(F.col("objects").isNull(), "bad_json")
         .when(F.col("n_objects") == 0, "empty")
-        .when(~F.forall("objects", lambda week: is_week_key(week["SE"])), "bad_week")
+        .when(F.exists("objects", _lacks_week_key), "bad_week")
         .when(F.col("case_source").isNull(), "no_cases")
         .otherwise(OK)
     )
     return (
-        with_json_objects(responses, "body", "objects")
+        with_json_objects(responses, F.when(~is_http_error, F.col("body")), "objects")
         .withColumns({"n_objects": F.array_size("objects"), "case_source": case_source})
         .withColumn("verdict", verdict)
     )
@@ -47,8 +50,7 @@ def judge_responses(responses: DataFrame) -> DataFrame:
 
 def feature_sets(judged: DataFrame) -> DataFrame:
     """Per good response, the features its columns allow and whether serving would accept it."""
-    sources = {back.source for back in AS_OF.values()}.intersection(MEASURES)
-    present = {f"has_{name}": _has_key(_SOURCE_KEYS[name]) for name in sorted(sources)}
+    present = {f"has_{name}": _has_key(_SOURCE_KEYS[name]) for name in FEATURE_SOURCES}
     return (
         judged.where(F.col("verdict") == OK)
         .withColumns(present)
@@ -72,14 +74,15 @@ def unpack_responses(responses: DataFrame) -> DataFrame:
     """
     is_ok = F.col("verdict") == OK
     listed = judge_responses(responses).withColumn("body", F.when(~is_ok, F.col("body")))
-    listed = listed.select("*", F.posexplode_outer(F.when(is_ok, F.col("objects"))))
-    week = F.col("col")
-    texts = {"casos": week[F.col("case_source")]} | {
-        name: week[key] for name, key in _SOURCE_KEYS.items()
+    weeks = F.posexplode_outer(F.when(is_ok, F.col("objects"))).alias("listed_at", "week")
+    typed = split_week_key("week['SE']") | {
+        "casos": parse_number("week[case_source]"),
+        **{name: parse_number(f"week['{key}']") for name, key in _SOURCE_KEYS.items()},
     }
-    typed = split_week_key(week["SE"]) | {name: parse_number(text) for name, text in texts.items()}
-    return listed.withColumns(typed).select(
-        *_HEAD, "verdict", "http_status", "body", F.col("pos").alias("listed_at"), *typed
+    return (
+        listed.select("*", weeks)
+        .withColumns(typed)
+        .select(*_HEAD, "verdict", "http_status", "body", "listed_at", *typed)
     )
 
 
@@ -99,6 +102,23 @@ def once_per_response(weeks: DataFrame, key: Iterable[str] = ("response_id",)) -
     return latest_by(weeks, (*key, *WEEK), ["listed_at"]).drop("listed_at")
 
 
+def as_raw_records(judged: DataFrame) -> DataFrame:
+    """The weeks of the good responses as unparsed records, with the case source as ``casos_est``.
+
+    Record ids rise within a response, so the later of two objects for one week still wins.
+    """
+    good = judged.where(F.col("verdict") == OK)
+    keys = {"se": "SE", "casos": "casos"} | _SOURCE_KEYS | {key.lower(): key for key in _TEXT_KEYS}
+    return good.select("*", F.posexplode("objects").alias("listed_at", "week")).selectExpr(
+        "shiftright(xxhash64(response_id), 1) + listed_at AS record_id",
+        "response_id AS pull_id",
+        "pulled_at",
+        *SERIES,
+        "week[case_source] AS casos_est",
+        *[f"week['{key}'] AS {name}" for name, key in keys.items()],
+    )
+
+
 def hourly_health(verdicts: DataFrame) -> DataFrame:
     """Per ``hour_start``, how the distinct responses in ``verdicts`` fared."""
     is_ok = F.col("verdict") == OK
@@ -117,6 +137,10 @@ def hourly_health(verdicts: DataFrame) -> DataFrame:
     return counts.withColumn("health", health)
 
 
+def _lacks_week_key(week: Column) -> Column:
+    return week["SE"].isNull() | ~week["SE"].rlike(WEEK_KEY)
+
+
 def _has_key(key: str) -> Column:
     return F.exists("objects", lambda week: F.map_contains_key(week, key))
 

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from surgecast.columns import RECURSIVE_HORIZON
 from surgecast.models.catalog import MODEL_KEY, PRODUCTION, VALIDATION, loadable_trees
 from surgecast.operators import importance
-from surgecast.operators.direct import base_rows, headline_only
+from surgecast.operators.direct import headline_only
+from surgecast.operators.features import latest_features
 from surgecast.operators.labels import direct_examples, in_fold, recursive_examples
 from surgecast.plans.inputs import (
     load_direct_models,
@@ -23,7 +24,7 @@ def gain_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten features with the largest mean absolute Shapley value on the single model's test rows."""
+    """The single model's ten features with the largest mean absolute Shapley value on test rows."""
     model = load_recursive_model(spark, data_dir, VALIDATION)
     rows = recursive_examples(read_weeks(spark, data_dir)).where(in_fold("test"))
     scores = importance.shapley_scores(rows, {RECURSIVE_HORIZON: model} if model else {})
@@ -45,4 +46,5 @@ def approx_shapley_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_drivers(spark: SparkSession, data_dir: str, model_set: str = PRODUCTION) -> DataFrame:
     """What every feature contributes to each series' current week+4 forecast."""
     models = headline_only(load_direct_models(spark, data_dir, model_set))
-    return importance.contributions(base_rows(read_weeks(spark, data_dir)), models).drop("horizon")
+    base = latest_features(read_weeks(spark, data_dir))
+    return importance.contributions(base, models).drop("horizon")

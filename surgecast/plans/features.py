@@ -44,7 +44,7 @@ def delta_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fold of each per-horizon example, and how many of its targets reach into the test years."""
+    """The fold of each per-horizon example, and how many of its targets lie in the test years."""
     examples = labels.direct_examples(read_weeks(spark, data_dir))
     return examples.select(*SERIES_WEEK, "fold", "n_leaking")
 

@@ -29,10 +29,14 @@ _MAX_PUSHED_KEYS = 200
 
 
 class StoredTable:
-    """A table that is replaced as a whole. Formats without a schema of their own need ``schema``."""
+    """A table that is replaced as a whole. To read JSON back later, pass its ``schema``."""
 
     def __init__(
-        self, spark: SparkSession, path: str, file_format: str = "parquet", schema: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        file_format: str = "parquet",
+        schema: str | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -85,8 +89,11 @@ class KeyedTable(StoredTable):
 
     Of a key's rows the one with the greatest ``order`` counts, and among equals the one written
     last. Writing the same rows again therefore changes nothing, which makes reruns and replayed
-    micro-batches safe. Boolean ``sticky`` columns stay true once any row of the key had them true.
-    Changes are folded into a new full version when ``max_folders`` would be exceeded.
+    micro-batches safe. Changes are folded into a new full version beyond ``max_folders``.
+
+    ``high_water`` columns show the greatest value that any row of the key has had. ``cluster_by``
+    names a part of the key whose groups are known to be small: reading shuffles by it, so windows
+    over these groups need no second shuffle.
     """
 
     def __init__(
@@ -95,13 +102,15 @@ class KeyedTable(StoredTable):
         path: str,
         key: Sequence[str],
         order: Sequence[str] = (),
-        sticky: Sequence[str] = (),
+        high_water: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
         max_folders: int = 24,
     ):
         super().__init__(spark, path)
         self.key = tuple(key)
         self._order = (*order, "_version")
-        self._sticky = tuple(sticky)
+        self._high_water = tuple(high_water)
+        self._cluster_by = tuple(cluster_by)
         self._max_folders = max_folders
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -126,7 +135,9 @@ class KeyedTable(StoredTable):
         rows = self._scan(live)
         if matching is not None:
             rows = _restricted(rows, matching)
-        return _visible(self._winners(rows) if len(live) > 1 else rows)
+        if len(live) > 1:
+            rows = self._winners(rows.repartition(*self._cluster_by) if self._cluster_by else rows)
+        return _visible(rows)
 
     def compact(self) -> None:
         """Fold all changes into one full version."""
@@ -142,10 +153,10 @@ class KeyedTable(StoredTable):
         return rows.withColumns({"_version": F.lit(self._next_version()), "_deleted": deleted})
 
     def _winners(self, rows: DataFrame) -> DataFrame:
-        if not self._sticky:
+        if not self._high_water:
             return latest_by(rows, self.key, self._order)
-        ever_true = {name: F.bool_or(name) for name in self._sticky}
-        return latest_with_totals(rows, self.key, self._order, **ever_true)
+        highest = {name: F.max(name) for name in self._high_water}
+        return latest_with_totals(rows, self.key, self._order, **highest)
 
 
 class DatedTable:

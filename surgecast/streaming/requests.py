@@ -29,7 +29,7 @@ class RequestStream(StreamJob):
     def from_tables(
         cls, spark: SparkSession, out_dir: str, data_dir: str, model_set: str = PRODUCTION
     ) -> "RequestStream":
-        """The job with the imported models in ``data_dir``."""
+        """Answer requests with the imported models in ``data_dir``."""
         return cls(spark, out_dir, load_direct_models(spark, data_dir, model_set))
 
     def apply(self, batch: DataFrame) -> None:
@@ -40,8 +40,8 @@ class RequestStream(StreamJob):
             requests = requests.join(self.answers.read(touched), "request_id", "left_anti")
         with cached(payloads.judge_requests(requests)) as judged:
             self.quarantine.upsert(payloads.rejected_requests(judged))
-            answers = payloads.answer_requests(judged, self.models)
-            self.answers.upsert(answers.select(*self.answers.key, "accepted", *payloads.ANSWER_COLUMNS))
+            kept = (*self.answers.key, "accepted", *payloads.ANSWER_COLUMNS)
+            self.answers.upsert(payloads.answer_requests(judged, self.models).select(*kept))
         self.totals.upsert(payloads.daily_totals(self.answers.read(touched)))
 
     def result(self) -> DataFrame:

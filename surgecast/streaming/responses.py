@@ -61,7 +61,7 @@ class SourceHealthStream(StreamJob):
 
 
 class RiskChangeStream(StreamJob):
-    """Logs each pull that moves its series to another risk level, with the protocol it activates."""
+    """Logs each pull that moves its series to another risk level, with that level's protocol."""
 
     input_table = "alert_responses"
 
@@ -78,7 +78,7 @@ class RiskChangeStream(StreamJob):
     def from_tables(
         cls, spark: SparkSession, out_dir: str, data_dir: str, model_set: str = PRODUCTION
     ) -> "RiskChangeStream":
-        """The job with the imported models and the protocols in ``data_dir``."""
+        """Log risk changes with the imported models and the protocols in ``data_dir``."""
         models = load_direct_models(spark, data_dir, model_set)
         return cls(spark, out_dir, models, read_table(spark, data_dir, "risk_protocols"))
 
@@ -86,7 +86,7 @@ class RiskChangeStream(StreamJob):
         headline = outlook.response_headlines(responses.unpack_responses(batch), self.models)
         touched = self.headlines.upsert(headline).select(*SERIES)
         changes = outlook.risk_changes(self.headlines.read(touched))
-        entries = outlook.with_protocol(changes, self.protocols).select(*changes.columns, "protocol")
+        entries = outlook.with_protocol(changes, self.protocols).drop("colour", "bg_colour")
         # A late response can add, alter or remove later entries of its series.
         logged = self.log.read(touched) if self.log.exists() else entries.limit(0)
         self.log.apply_differences(differences(logged, entries, self.log.key))
