@@ -55,7 +55,7 @@ def ingest_landed_responses(spark: SparkSession, landing_dir: str, out_dir: str)
     responses = read_landed(spark, landing_dir, "alert_responses", "json")
     if table.exists():
         known = table.read().select("response_id").distinct()
-        responses = responses.join(known, "response_id", "left_anti")
+        responses = responses.distinct().join(known, "response_id", "left_anti")
     with cached(unpack_responses(responses)) as unpacked:
         quarantined_responses(spark, out_dir).upsert(failed_responses(unpacked))
         table.upsert(listed_weeks(unpacked))

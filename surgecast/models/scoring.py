@@ -91,6 +91,7 @@ def with_attributions(rows: DataFrame, models: Mapping[int, TreeEnsemble]) -> Da
 
     contributions = F.posexplode(shapley_values(_inputs(rows, models.values())))
     values = F.array(*[slot["feature"] for slot in slots]).cast("array<double>")
+    # One constant for the optimizer to fold, instead of hundreds of literals.
     about = F.from_json(F.lit(json.dumps(slots)), _SLOTS)[F.col("slot")]
     return (
         (rows if slots else rows.limit(0))

@@ -33,16 +33,16 @@ class RequestStream(StreamJob):
         return cls(spark, out_dir, load_direct_models(spark, data_dir, model_set))
 
     def apply(self, batch: DataFrame) -> None:
-        requests = batch.withColumn("sent_day", utc_day("sent_at"))
-        touched = requests.select("sent_day")
-        if self.answers.exists():
-            # A retry keeps its first answer, even if the models have changed since.
-            requests = requests.join(self.answers.read(touched), "request_id", "left_anti")
-        with cached(payloads.judge_requests(requests)) as judged:
-            self.quarantine.upsert(payloads.rejected_requests(judged))
-            kept = (*self.answers.key, "accepted", *payloads.ANSWER_COLUMNS)
-            self.answers.upsert(payloads.answer_requests(judged, self.models).select(*kept))
-        self.totals.upsert(payloads.daily_totals(self.answers.read(touched)))
+        answered = payloads.answer_requests(payloads.judge_requests(batch), self.models)
+        with cached(answered.withColumn("sent_day", utc_day("sent_at"))) as answered:
+            self.quarantine.upsert(payloads.rejected_requests(answered))
+            touched = answered.select("sent_day")
+            new = answered.select(*self.answers.key, *payloads.ANSWER_COLUMNS).distinct()
+            if self.answers.exists():
+                # A retry keeps its first answer, even if the models have changed since.
+                new = new.join(self.answers.read(touched), "request_id", "left_anti")
+            self.answers.upsert(new)
+            self.totals.upsert(payloads.daily_totals(self.answers.read(touched)))
 
     def result(self) -> DataFrame:
         return self.totals.read()

@@ -61,11 +61,11 @@ def test_nothing_to_learn_gives_single_leaves(n_examples):
 
 
 def test_leaf_values_and_covers_come_from_all_rows_of_all_shards(spark, table):
-    settings = Settings(110, 3, 0.05, sample_share=0.8, l1=2.0, l2=5.0)
+    settings = Settings(boosting.TREES_PER_STAGE + 10, 3, 0.05, sample_share=0.8, l1=2.0, l2=5.0)
     model = fit_before_2023(spark, table, settings, max_shard_rows=300)
     early = table[table.ano < 2023]
     batch, residual = batch_of(early), early.y.to_numpy() - model.base_score
-    assert len(model.trees) == 110
+    assert len(model.trees) == settings.n_trees
     assert model.base_score == pytest.approx(early.y.mean())
     for tree in model.trees:
         sums, counts = np.bincount(tree.route(batch), residual), np.bincount(tree.route(batch))
