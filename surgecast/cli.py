@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -72,6 +73,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Expected failures end it with a message and exit status 1."""
     options = vars(_parser().parse_args(arguments))
     name = options.pop("command").replace("-", "_")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("surgecast").setLevel(logging.INFO)
     spark = get_session(options.pop("local_cores"))
     try:
         if name in STREAMS:

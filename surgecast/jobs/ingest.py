@@ -79,7 +79,7 @@ def import_pull_files(
     judged = judge_responses(pulls)
     quarantined_responses(spark, data_dir).upsert(failed_responses(judged))
     path = table_path(data_dir, "alert_records")
-    with cached(select_records(as_raw_records(judged), weeks=weeks)) as records:
+    with cached(select_records(as_raw_records(judged), weeks=weeks).drop("listed_at")) as records:
         filled = records.agg(*[F.count(name).alias(name) for name in records.columns]).first()
         if not filled["geocode"]:
             raise UnreadableInputError(f"no usable pulls in {landing_dir}/geocode=*/disease=*")

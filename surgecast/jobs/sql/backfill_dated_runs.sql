@@ -1,12 +1,2 @@
--- uses: usable_models
--- Each run date's records form series of their own: the date is put before the disease.
-WITH dated_records AS (
-    SELECT * REPLACE (stamp || disease AS disease)
-    FROM (SELECT *, unnest(['20251208', '20260105', '20260202', '20260302', '20260330']) AS stamp
-          FROM (${dated_records}))
-    WHERE epoch_us(pulled_at) < epoch_us(strptime(stamp, '%Y%m%d'))),
-features_as_of AS (${features_of_records}),
-base_rows AS (${base_rows})
-SELECT disease[:8] AS run_date, geocode, disease[9:] AS disease, horizon, base_ano, base_semana,
-       ano, semana, log_pred, casos_pred
-FROM (${direct_forecast})
+-- uses: dated_forecasts
+SELECT * EXCLUDE (casos_now) FROM dated_forecasts

@@ -119,7 +119,9 @@ def require_features(features: Iterable[str], known: Iterable[str]) -> None:
 def _inputs(rows: DataFrame, models: Iterable[TreeEnsemble]) -> Column:
     names = list(dict.fromkeys(name for model in models for name in model.features))
     require_features(names, rows.columns)
-    return F.expr(f"struct({', '.join(f'float(`{name}`) AS `{name}`' for name in names) or 0})")
+    # Without any feature, a placeholder still tells the task how many rows there are.
+    fields = [f"float(`{name}`) AS `{name}`" for name in names] or ["0"]
+    return F.expr(f"struct({', '.join(fields)})")
 
 
 def _attribute(features: pa.StructArray, model: TreeEnsemble, explainer: Explainer) -> np.ndarray:

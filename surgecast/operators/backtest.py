@@ -1,6 +1,6 @@
-"""Predictions for past weeks, set beside what happened. Nothing here is clamped or rounded.
+"""Predictions for past weeks, set beside what happened.
 
-Both kinds of backtest give the columns that :mod:`surgecast.operators.accuracy` reads:
+All kinds of backtest give the columns that :mod:`surgecast.operators.accuracy` reads:
 ``casos_real`` and ``log_real``, ``casos_pred`` and ``log_pred``, and the no-change forecast
 ``casos_now`` and ``log_now``.
 """
@@ -24,7 +24,7 @@ RESIDUAL_COLUMNS = (*SERIES_WEEK, "casos", "log_pred", "casos_pred", "residual",
 def direct_backtest(
     origins: DataFrame, models: DirectModels, also_ahead: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per labelled example and horizon.
+    """One row per labelled example and horizon. Predictions are neither clamped nor rounded.
 
     The week that was predicted, and its ``also_ahead`` columns, appear with the prefix ``target_``.
     """
@@ -62,6 +62,13 @@ def holdout_residuals(examples: DataFrame, model: TreeEnsemble | None) -> DataFr
     )
 
 
+def against_outcomes(forecast: DataFrame, weeks: DataFrame) -> DataFrame:
+    """Issued forecasts beside the cases that ``weeks`` now shows for the weeks they named."""
+    outcomes = weeks.select(*SERIES_WEEK, F.col("casos").alias("casos_real"))
+    logs = {"log_real": F.log1p("casos_real"), "log_now": F.log1p("casos_now")}
+    return forecast.join(outcomes, list(SERIES_WEEK)).withColumns(logs)
+
+
 def backtest_both_methods(
     weeks: DataFrame, direct_models: DirectModels, recursive_model: TreeEnsemble | None
 ) -> DataFrame:

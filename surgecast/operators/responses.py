@@ -112,6 +112,7 @@ def as_raw_records(judged: DataFrame) -> DataFrame:
     return good.select("*", F.posexplode("objects").alias("listed_at", "week")).selectExpr(
         "shiftright(xxhash64(response_id), 1) + listed_at AS record_id",
         "response_id AS pull_id",
+        "listed_at",
         "pulled_at",
         *SERIES,
         "week[case_source] AS casos_est",

@@ -1,6 +1,7 @@
 """Queries that test the imported validation models on the years they did not learn from."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,9 +10,11 @@ from surgecast.models.catalog import PRODUCTION, VALIDATION
 from surgecast.operators import accuracy, backtest, charts
 from surgecast.operators.direct import DirectModels, headline_only
 from surgecast.operators.labels import direct_examples, in_fold, recursive_examples
+from surgecast.operators.outlook import with_locality
 from surgecast.operators.recursive import latest_state, with_log_path
-from surgecast.plans.forecasting import direct_forecast
+from surgecast.plans.forecasting import DEFAULT_RUN_DATES, direct_forecast, forecast_as_of
 from surgecast.plans.inputs import load_direct_models, load_models, load_recursive_model, read_weeks
+from surgecast.sources.tables import read_table
 
 _COMMON_MEASURES = ("n", "n_zero", "r2_log", "r2_orig", "mae", "mape")
 
@@ -43,6 +46,28 @@ def series_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.error_measures(_full_backtest(spark, data_dir), [*SERIES, "horizon"], measures)
 
 
+def regional_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy per disease and horizon in each state and overall, to show planners their margin."""
+    localities = read_table(spark, data_dir, "localities")
+    located = with_locality(_full_backtest(spark, data_dir), localities)
+    return accuracy.error_measures_by_state(located, _COMMON_MEASURES)
+
+
+def realtime_accuracy(
+    spark: SparkSession, data_dir: str, run_dates: Sequence[date] = DEFAULT_RUN_DATES
+) -> DataFrame:
+    """How the forecasts of past run dates compare with the cases known today.
+
+    The backtest starts from revised figures and so flatters the models. These forecasts rest on
+    only what had been pulled by their date. Weeks that are still unknown are left out.
+    """
+    issued = forecast_as_of(spark, data_dir, run_dates)
+    compared = backtest.against_outcomes(issued, read_weeks(spark, data_dir))
+    return accuracy.error_measures(
+        compared, ["run_date", "horizon"], (*_COMMON_MEASURES, "mae_naive", "bias")
+    )
+
+
 def risk_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the forecast risk level matched the one that followed: missed and false alarms."""
     return accuracy.risk_confusion(_full_backtest(spark, data_dir))

@@ -11,6 +11,7 @@ files they started on. Folders before the newest finished ``full`` one are never
 be expired by a storage policy. Each table takes one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Sequence
 from datetime import date
@@ -23,6 +24,8 @@ from surgecast.functions.instants import date_stamp
 from surgecast.operators.ordering import latest_by, latest_with_totals
 from surgecast.sources import folders
 
+_log = logging.getLogger(__name__)
+
 _FULL, _CHANGES = "full", "changes"
 _VERSION_NAME = re.compile(rf"(\d+)-(?:{_FULL}|{_CHANGES})")
 _MAX_PUSHED_KEYS = 200
@@ -67,6 +70,7 @@ class StoredTable:
         folder = f"{self.path}/{self._next_version():06d}-{kind}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(folder, self._format)
+        _log.info("wrote %s", folder)
         self._schema = rows.schema
         return self._scan([folder])
 
