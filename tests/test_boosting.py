@@ -40,6 +40,20 @@ def held_out_error(model, rows):
     return np.sqrt(np.mean((model.predict(batch_of(late)) - late.y) ** 2))
 
 
+def assert_boosted_on(rows, model, settings):
+    """Replay the model tree by tree: each leaf holds the penalised mean residual of its rows."""
+    batch, residual = batch_of(rows), rows.y.to_numpy() - model.base_score
+    assert len(model.trees) == settings.n_trees
+    for tree in model.trees:
+        sums, counts = np.bincount(tree.route(batch), residual), np.bincount(tree.route(batch))
+        shrunk = np.sign(sums) * np.maximum(np.abs(sums) - settings.l1, 0)
+        expected = settings.learning_rate * shrunk / (counts + settings.l2)
+        assert len(tree.leaves) <= 2**settings.max_depth
+        np.testing.assert_array_equal(np.take(tree.cover, tree.leaves), counts)
+        np.testing.assert_allclose(np.take(tree.leaf_value, tree.leaves), expected, atol=1e-10)
+        residual = residual - tree.predict(batch)
+
+
 def test_a_tree_takes_the_best_split():
     random = np.random.default_rng(3)
     batch, residual = random.normal(size=(3, 30)).astype(np.float32), random.normal(size=30)
@@ -49,38 +63,45 @@ def test_a_tree_takes_the_best_split():
 
     splits = [(feature, float(value)) for feature in range(3) for value in batch[feature]]
     best = max(splits, key=lambda s: removed(batch[s[0]] < s[1]) + removed(batch[s[0]] >= s[1]))
-    [tree] = boost(batch, residual, Settings(1, 1, 1.0), random)
+    [[tree]] = boost([batch], [residual], Settings(1, 1, 1.0))
     assert (tree.split_feature[0], tree.threshold[0]) == best
 
 
 @pytest.mark.parametrize("n_examples", [1, 50])
 def test_nothing_to_learn_gives_single_leaves(n_examples):
     batch, residual = np.ones((2, n_examples), np.float32), np.arange(n_examples, dtype=float)
-    trees = boost(batch, residual, Settings(2, 3, 0.1, 0.7, l2=0), np.random.default_rng(0))
+    [trees] = boost([batch], [residual], Settings(2, 3, 0.1, 0.7, l2=0))
     assert [len(tree.cover) for tree in trees] == [1, 1]
 
 
+def test_batches_grown_together_get_the_trees_they_get_alone(table):
+    parts = [table[:1], table[1:4], table[4:40], table[40:1000]]
+    batches, residuals = [batch_of(part) for part in parts], [part.y.to_numpy() for part in parts]
+    settings = Settings(15, 4, 0.3, sample_share=0.7)
+    alone = [boost([batch], [residual], settings)[0] for batch, residual in zip(batches, residuals)]
+    assert boost(batches, residuals, settings) == alone
+
+
+@pytest.mark.parametrize("n_examples", [2, 9, 700])
+def test_each_grown_tree_fits_what_the_earlier_ones_left(table, n_examples):
+    rows, settings = table[:n_examples], Settings(15, 4, 0.3, l1=0.1, l2=2.0)
+    [trees] = boost([batch_of(rows)], [rows.y.to_numpy()], settings)
+    assert_boosted_on(rows, TreeEnsemble(FEATURES, 0.0, trees), settings)
+
+
 def test_leaf_values_and_covers_come_from_all_rows_of_all_shards(spark, table):
     settings = Settings(boosting.TREES_PER_STAGE + 10, 3, 0.05, sample_share=0.8, l1=2.0, l2=5.0)
     model = fit_before_2023(spark, table, settings, max_shard_rows=300)
     early = table[table.ano < 2023]
-    batch, residual = batch_of(early), early.y.to_numpy() - model.base_score
-    assert len(model.trees) == settings.n_trees
     assert model.base_score == pytest.approx(early.y.mean())
-    for tree in model.trees:
-        sums, counts = np.bincount(tree.route(batch), residual), np.bincount(tree.route(batch))
-        expected = 0.05 * np.sign(sums) * np.maximum(np.abs(sums) - 2, 0) / (counts + 5)
-        assert len(tree.leaves) <= 8
-        np.testing.assert_array_equal(np.take(tree.cover, tree.leaves), counts)
-        np.testing.assert_allclose(np.take(tree.leaf_value, tree.leaves), expected, atol=1e-10)
-        residual = residual - tree.predict(batch)
+    assert_boosted_on(early, model, settings)
 
 
 def test_held_out_error_is_that_of_a_search_over_all_rows(spark, table):
     settings, early = Settings(300, 4, 0.03), table[table.ano < 2023]
     residual = (early.y - early.y.mean()).to_numpy()
-    trees = boost(batch_of(early), residual, settings, np.random.default_rng(0))
-    exhaustive = TreeEnsemble(FEATURES, early.y.mean(), tuple(trees))
+    [trees] = boost([batch_of(early)], [residual], settings)
+    exhaustive = TreeEnsemble(FEATURES, early.y.mean(), trees)
     staged = fit_before_2023(spark, table, settings)
     assert held_out_error(staged, table) < 1.03 * held_out_error(exhaustive, table)
 
