@@ -1,5 +1,6 @@
 """Finding out which saved models load, and loading them."""
 
+import logging
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -11,6 +12,9 @@ from surgecast.columns import HORIZONS, RECURSIVE_HORIZON
 from surgecast.errors import ModelError
 from surgecast.models.ensemble import TreeEnsemble, tree_from_fields
 
+_log = logging.getLogger(__name__)
+_NOT_READY = "model set %r gives no forecasts: horizons %s are absent or damaged"
+
 PRODUCTION = "production"
 VALIDATION = "validation"
 MODEL_KEY = ("model_set", "horizon")
@@ -34,11 +38,17 @@ class ModelCatalog:
     def direct(self, model_set: str) -> dict[int, TreeEnsemble]:
         """The set's four per-horizon models; none at all unless every one of them loaded."""
         found = {horizon: self.models.get((model_set, horizon)) for horizon in HORIZONS}
-        return found if all(found.values()) else {}
+        missing = [horizon for horizon, model in found.items() if model is None]
+        if missing:
+            _log.warning(_NOT_READY, model_set, missing)
+        return {} if missing else found
 
     def recursive(self, model_set: str) -> TreeEnsemble | None:
         """The set's single model of log cases, if it loaded."""
-        return self.models.get((model_set, RECURSIVE_HORIZON))
+        model = self.models.get((model_set, RECURSIVE_HORIZON))
+        if model is None:
+            _log.warning(_NOT_READY, model_set, [RECURSIVE_HORIZON])
+        return model
 
 
 def load_catalog(heads: DataFrame, trees: DataFrame) -> ModelCatalog:
