@@ -14,8 +14,23 @@ from surgecast.columns import HORIZONS, SERIES_WEEK, WEEK
 from surgecast.models.ensemble import TreeEnsemble
 from surgecast.models.scoring import with_output
 from surgecast.operators.direct import DirectModels, predict_changes
-from surgecast.operators.features import AS_OF, TARGET, add_features, is_complete, weekly_history
-from surgecast.operators.labels import ahead, delta_targets, in_fold, split_by_year, with_future
+from surgecast.operators.features import (
+    AS_OF,
+    HISTORY_WEEKS,
+    TARGET,
+    add_features,
+    drop_old_weeks,
+    is_complete,
+    weekly_history,
+)
+from surgecast.operators.labels import (
+    FIRST_TEST_YEAR,
+    ahead,
+    delta_targets,
+    in_fold,
+    split_by_year,
+    with_future,
+)
 from surgecast.operators.recursive import with_log_path, with_state
 
 RESIDUAL_COLUMNS = (*SERIES_WEEK, "casos", "log_pred", "casos_pred", "residual", "side")
@@ -76,7 +91,8 @@ def backtest_both_methods(
 
     Both alignments are built over one sort of each series, so no join is needed to pair them.
     """
-    with_start = with_state(add_features(weekly_history(with_future(weeks)), TARGET))
+    recent = drop_old_weeks(weeks, HISTORY_WEEKS, before_year=FIRST_TEST_YEAR)
+    with_start = with_state(add_features(weekly_history(with_future(recent)), TARGET))
     rows = add_features(with_start, AS_OF)
     examples = split_by_year(delta_targets(rows.where(is_complete(rows, AS_OF))))
     origins = examples.where(in_fold("test") & F.col("state").isNotNull())

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surgecast.columns import INDICATORS, SERIES, SERIES_WEEK
-from surgecast.functions.epiweeks import season_features, week_number
+from surgecast.functions.epiweeks import season_features
 from surgecast.functions.numbers import snap_to_zero
 from surgecast.operators.climate import impute_climate
-from surgecast.operators.ordering import latest_week, week_order, whole
+from surgecast.operators.ordering import latest_week, week_order
 
 HISTORY_WEEKS = 8
 SEASON = ("sem_seno", "sem_cos")
@@ -85,19 +85,25 @@ def build_features(
 
 
 def latest_features(weeks: DataFrame, key: Sequence[str] = SERIES) -> DataFrame:
-    """Each series' latest complete as-of row, however old: the row that forecasts start from.
+    """Each series' latest complete as-of row, however old: the row that forecasts start from."""
+    return latest_week(build_features(drop_old_weeks(weeks, 1, key=key), AS_OF, key), key)
 
-    Climate is filled from the whole series, but lags are built for that one row only.
+
+def drop_old_weeks(
+    weeks: DataFrame, n_complete: int, before_year: int | None = None, key: Sequence[str] = SERIES
+) -> DataFrame:
+    """Leave out weeks that cannot affect a series' last ``n_complete`` rows, in either alignment.
+
+    With ``before_year``, those are the last ones before that year, and all later rows count too.
+    Gap filling never looks past a week that lacks nothing, and lags reach back eight rows at most.
+    So a series can start at such a week, once enough others follow it, and give the same features.
     """
-    order, week = week_order(key), week_number()
-    marks = {
-        "base_week": F.max(F.when(has_indicators(weeks), week)).over(whole(order)),
-        "feeds_until": F.lead(week, HISTORY_WEEKS - 1).over(order),
-    }
-    feeds_base = F.col("base_week").between(week, F.coalesce("feeds_until", "base_week"))
-    history = weekly_history(weeks.withColumns(marks), key).where(feeds_base).drop(*marks)
-    rows = add_features(history, AS_OF, key)
-    return rows.where(is_complete(rows, AS_OF))
+    conditions = [f"{name} IS NOT NULL" for name in FEATURE_SOURCES if name in weeks.columns]
+    conditions.append("true" if before_year is None else f"ano < {before_year}")
+    full_week = f"IF({' AND '.join(conditions)}, semana, NULL)"
+    far_ahead = F.expr(f"lead({full_week}, {n_complete + HISTORY_WEEKS}) IGNORE NULLS")
+    marked = weeks.withColumn("far_ahead", far_ahead.over(week_order(key)))
+    return marked.where("far_ahead IS NULL").drop("far_ahead")
 
 
 def weekly_history(weeks: DataFrame, key: Sequence[str] = SERIES) -> DataFrame:
@@ -130,12 +136,6 @@ def is_complete(rows: DataFrame, alignment: Alignment) -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in alignment if name in rows.columns))
 
 
-def has_indicators(weeks: DataFrame) -> Column:
-    """Whether a week has all its indicators. Unlike climate, these are never filled."""
-    checks = [f"{name} IS NOT NULL" for name in INDICATORS if name in weeks.columns]
-    return F.expr(" AND ".join(checks) or "true")
-
-
 def history_features(history: str) -> dict[str, Column]:
     """Case lags and moving means from an array column of log cases, oldest first.
 

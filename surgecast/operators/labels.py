@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surgecast.columns import HORIZONS, RECURSIVE_HORIZON, WEEK
-from surgecast.operators.features import AS_OF, TARGET, build_features
+from surgecast.operators.features import AS_OF, TARGET, build_features, drop_old_weeks
 from surgecast.operators.ordering import week_order, whole
 
 FIRST_TEST_YEAR = 2023
@@ -92,6 +92,12 @@ def direct_examples(weeks: DataFrame, also_ahead: Sequence[str] = ()) -> DataFra
     return split_by_year(delta_targets(build_features(with_future(weeks, also_ahead), AS_OF)))
 
 
+def direct_test_examples(weeks: DataFrame, also_ahead: Sequence[str] = ()) -> DataFrame:
+    """The test fold of :func:`direct_examples`, without building features for the years before."""
+    recent = drop_old_weeks(weeks, 0, before_year=FIRST_TEST_YEAR)
+    return direct_examples(recent, also_ahead).where(in_fold("test"))
+
+
 def recursive_examples(weeks: DataFrame) -> DataFrame:
     """Features, the label ``log_casos`` and fold for the single recursive model."""
     return split_with_fallback(build_features(weeks, TARGET))

@@ -9,7 +9,7 @@ from surgecast.columns import SERIES, SERIES_WEEK
 from surgecast.models.catalog import PRODUCTION, VALIDATION
 from surgecast.operators import accuracy, backtest, charts
 from surgecast.operators.direct import DirectModels, headline_only
-from surgecast.operators.labels import direct_examples, in_fold, recursive_examples
+from surgecast.operators.labels import direct_test_examples, recursive_examples
 from surgecast.operators.outlook import with_locality
 from surgecast.operators.recursive import latest_state, with_log_path
 from surgecast.plans.forecasting import DEFAULT_RUN_DATES, direct_forecast, forecast_as_of
@@ -131,5 +131,4 @@ def _full_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _backtest(weeks: DataFrame, models: DirectModels, also_ahead: Sequence[str] = ()) -> DataFrame:
-    origins = direct_examples(weeks, also_ahead).where(in_fold("test"))
-    return backtest.direct_backtest(origins, models, also_ahead)
+    return backtest.direct_backtest(direct_test_examples(weeks, also_ahead), models, also_ahead)

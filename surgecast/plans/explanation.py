@@ -7,7 +7,7 @@ from surgecast.models.catalog import MODEL_KEY, PRODUCTION, VALIDATION, loadable
 from surgecast.operators import importance
 from surgecast.operators.direct import headline_only
 from surgecast.operators.features import latest_features
-from surgecast.operators.labels import direct_examples, in_fold, recursive_examples
+from surgecast.operators.labels import direct_test_examples, in_fold, recursive_examples
 from surgecast.plans.inputs import (
     load_direct_models,
     load_recursive_model,
@@ -38,7 +38,7 @@ def approx_shapley_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     Table lookups make attribution cheap enough to use every test row, so the estimate has no
     sampling error. All four models are explained in one pass.
     """
-    rows = direct_examples(read_weeks(spark, data_dir)).where(in_fold("test"))
+    rows = direct_test_examples(read_weeks(spark, data_dir))
     scores = importance.shapley_scores(rows, load_direct_models(spark, data_dir, VALIDATION))
     return scores.select("horizon", "feature", "n_rows", "score")
 

@@ -7,7 +7,7 @@ from surgecast.columns import HORIZONS, SERIES_WEEK
 from surgecast.models.scoring import feature_vector, require_features
 from surgecast.operators import labels, payloads, profiles
 from surgecast.operators.features import AS_OF, TARGET, build_features, feature_names
-from surgecast.operators.recursive import latest_state
+from surgecast.operators.recursive import current_state
 from surgecast.plans.inputs import read_weeks
 from surgecast.sources.tables import read_table
 
@@ -57,13 +57,12 @@ def split_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recursion_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight log values and the frozen features from which each recursive forecast starts."""
-    rows = build_features(read_weeks(spark, data_dir), TARGET)
-    return latest_state(rows).select(*SERIES_WEEK, "state.*")
+    return current_state(read_weeks(spark, data_dir)).select(*SERIES_WEEK, "state.*")
 
 
 def payload_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where features rebuilt from the exported payload differ from those that models learn from."""
-    return payloads.payload_parity(build_features(read_weeks(spark, data_dir), AS_OF))
+    return payloads.payload_parity(payloads.rows_behind_payload(read_weeks(spark, data_dir)))
 
 
 def climate_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

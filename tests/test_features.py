@@ -9,23 +9,35 @@ from surgecast.operators import labels, payloads, profiles
 from surgecast.operators.climate import impute_climate
 from surgecast.operators.features import (
     AS_OF,
+    FEATURE_SOURCES,
     TARGET,
     build_features,
+    drop_old_weeks,
     feature_names,
     latest_features,
 )
-from surgecast.operators.ordering import latest_week
 from surgecast.operators.records import clean_weeks, select_records
 from surgecast.operators.trends import with_trends
-from surgecast.plans.inputs import read_weeks
 from tests.builders import days_later, frame, record, series, week_keys
-from tests.compare import assert_same_rows
 
 
 def weeks_of(spark, records):
     return clean_weeks(frame(spark, "alert_records", records))
 
 
+@pytest.fixture(scope="module")
+def patchy_weeks(spark):
+    """Series of all lengths whose columns lack anything from no values to all of them."""
+    random, records = np.random.default_rng(2), []
+    for geocode in range(200):
+        lacking = random.choice([0, 0.1, 0.5, 1], len(FEATURE_SOURCES), p=[0.6, 0.25, 0.12, 0.03])
+        for se in week_keys(202201, random.integers(5, 80)):
+            texts = [None if random.random() < share else str(random.random()) for share in lacking]
+            values = dict(zip(FEATURE_SOURCES, texts))
+            records.append(record(se, str(random.integers(99)), geocode, **values))
+    return spark.createDataFrame(weeks_of(spark, records).toArrow())
+
+
 def test_the_newest_record_wins_whole(spark):
     records = [
         record(202301, "1", pulled_at=days_later(1), tempmed=None),
@@ -83,10 +95,18 @@ def test_features_agree_with_pandas(spark, alignment, shift):
     np.testing.assert_allclose(built[expected.columns], expected)
 
 
-def test_the_shortcut_to_the_latest_row_changes_nothing(spark, odd_tables):
-    weeks, columns = read_weeks(spark, odd_tables), [*SERIES_WEEK, *feature_names(AS_OF)]
-    the_long_way = latest_week(build_features(weeks, AS_OF))
-    assert_same_rows(latest_features(weeks).select(columns), the_long_way.select(columns))
+@pytest.mark.parametrize("alignment", [AS_OF, TARGET])
+@pytest.mark.parametrize(("n_complete", "year"), [(1, None), (8, None), (0, 2023), (8, 2023)])
+def test_dropping_old_weeks_changes_no_wanted_row(patchy_weeks, alignment, n_complete, year):
+    def wanted(weeks):
+        rows = build_features(weeks, alignment).toPandas().sort_values(list(SERIES_WEEK))
+        is_late = rows.ano >= (year or 9999)
+        last = rows[~is_late].groupby("geocode").tail(n_complete)
+        return pd.concat([last, rows[is_late]], ignore_index=True)
+
+    recent = drop_old_weeks(patchy_weeks, n_complete, year)
+    assert recent.count() < patchy_weeks.count()
+    pd.testing.assert_frame_equal(wanted(recent), wanted(patchy_weeks), check_exact=True)
 
 
 def test_absent_columns_give_fewer_features_and_default_indicators(spark):
