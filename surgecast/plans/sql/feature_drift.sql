@@ -1,6 +1,6 @@
 -- uses: features_as_of
 WITH counts AS (
-    SELECT disease, feature, x::FLOAT::DOUBLE AS x,
+    SELECT disease, feature, if(abs(x) < 1e-12, 0, x)::FLOAT::DOUBLE AS x,
            count(*) FILTER (ano < 2023) AS early, count(*) FILTER (ano >= 2023) AS late
     FROM (UNPIVOT features_as_of ON COLUMNS(* EXCLUDE (geocode, disease, ano, semana, casos))
           INTO NAME feature VALUE x)

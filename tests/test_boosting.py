@@ -121,6 +121,20 @@ def test_other_rows_and_row_order_do_not_change_the_model(spark, table):
     assert fit_before_2023(spark, disturbed[::-1], settings) == original
 
 
+def test_losing_the_cached_shards_midway_changes_nothing(spark, table):
+    sizes = {"short": 1, "long": boosting.TREES_PER_STAGE + 1}
+    fits = {name: Fit("y", FEATURES, Settings(n, 2, 0.05, 0.8)) for name, n in sizes.items()}
+    undisturbed = dict(boosting.fit_models(spark.createDataFrame(table), fits))
+
+    training = boosting.fit_models(spark.createDataFrame(table), fits)
+    assert next(training)[0] == "short"
+    cached_ids = list(spark._jsc.getPersistentRDDs())
+    assert cached_ids
+    for rdd_id in cached_ids:
+        spark._jsc.env().blockManager().master().removeRdd(rdd_id, True)
+    assert dict(training) == {"long": undisturbed["long"]}
+
+
 def test_a_fit_without_rows_stops_clearly(spark, table):
     with pytest.raises(NotEnoughDataError, match="no training rows"):
         fit_before_2023(spark, table[table.ano == 2023], Settings(1, 1, 0.1))
