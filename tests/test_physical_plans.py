@@ -4,8 +4,10 @@ import re
 
 import pytest
 
-from surgecast.jobs import serving
+from surgecast.operators import payloads
 from surgecast.plans import cleaning, evaluation, features, forecasting
+from surgecast.plans.inputs import load_direct_models
+from surgecast.sources.tables import read_table
 
 
 def executed_plan(rows) -> str:
@@ -43,9 +45,17 @@ def test_records_are_scanned_once_and_never_gathered(spark, small_tables, query,
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|BatchEvalPython", plan)
 
 
-@pytest.mark.parametrize("query", [cleaning.response_feature_sets, serving.score_requests])
-def test_json_is_parsed_once(spark, small_tables, query):
-    assert executed_plan(query(spark, small_tables)).count("from_json(") == 1
+def test_filtering_on_verdicts_does_not_parse_bodies_again(spark, small_tables):
+    plan = executed_plan(cleaning.response_feature_sets(spark, small_tables))
+    assert plan.count("from_json(") == 1
+
+
+def test_answers_and_rejections_parse_payloads_once(spark, small_tables):
+    judged = payloads.judge_requests(read_table(spark, small_tables, "forecast_requests"))
+    models = load_direct_models(spark, small_tables, "production")
+    answered = payloads.answer_requests(judged, models)
+    for rows in (answered, payloads.rejected_requests(answered)):
+        assert executed_plan(rows).count("from_json(") == 1
 
 
 def test_rankings_are_cut_before_their_shuffle(spark, small_tables):
