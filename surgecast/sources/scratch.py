@@ -2,14 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from surgecast.errors import SurgecastError
+from surgecast.sources.folders import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -19,9 +21,31 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, which cuts their lineage."""
-    path = work_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, work_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like :func:`materialize` whose tables last only until the block ends.
+
+    The shuffle files behind a table are released once it is written, so a job of many steps needs
+    disk for its tables and its largest step only. Materialize whatever must outlive the block.
+    """
+    folder = work_folder(spark, purpose)
+
+    def keep(rows: DataFrame) -> DataFrame:
+        before = spark.conf.get(_RELEASE_SHUFFLES_SETTING)
+        spark.conf.set(_RELEASE_SHUFFLES_SETTING, "true")
+        try:
+            return _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+        finally:
+            spark.conf.set(_RELEASE_SHUFFLES_SETTING, before)
+
+    try:
+        yield keep
+    finally:
+        file_system, own_folder = locate(spark, folder)
+        file_system.delete(own_folder, True)
 
 
 @contextmanager
@@ -34,6 +58,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
