@@ -63,17 +63,19 @@ def propagate(tagger: Tagger, graph: Graph, sweeps: int = SWEEPS) -> tuple[np.nd
 
 
 def train(
-    texts: list[str], spans: Sequence[Sequence[Span]], steps: int = 80, ridge: float = 0.05
+    texts: list[str], spans: Sequence[Sequence[Span]], steps: int = 50, ridge: float = 0.1
 ) -> Tagger:
-    """Maximise the likelihood of the spans by AdaGrad, with propagated beliefs as expectations."""
+    """Climb the likelihood of the spans by Adam at a falling rate, with beliefs as marginals."""
     graph = build_graph(texts)
     kinds = tuple(sorted({span.kind for known in spans for span in known}))
     truth = np.eye(len(kinds) + 1, dtype=np.float32)[:, _labels(graph, spans, kinds)]
     emissions = np.zeros((len(truth), N_FEATURES), np.float32)
     couplings = np.zeros((len(EDGE_KINDS), len(truth), len(truth)), np.float32)
-    tagger, squares = Tagger(kinds, emissions, couplings), [1.0, 1.0]
+    tagger, momenta, squares = Tagger(kinds, emissions, couplings), [0.0, 0.0], [0.0, 0.0]
+    # Edges reward agreement on a personal label only; repeats never argue that a word is harmless.
+    agreeing = np.diag(np.arange(len(truth)) > 0)
 
-    for _ in range(steps):
+    for rate in np.linspace(0.5, 0, steps, endpoint=False):
         beliefs, cavities = propagate(tagger, graph)
         surprises = np.tile(truth - beliefs, len(graph.features))
         by_feature = [np.bincount(graph.features.ravel(), row, N_FEATURES) for row in surprises]
@@ -81,10 +83,12 @@ def train(
             truth[:, left] @ truth[:, right].T - _expected_pairs(np.exp(coupling), *believed)
             for (left, right), coupling, believed in zip(graph.edges, couplings, cavities)
         ]
+        by_edge = np.multiply(by_edge, agreeing)
         for n, (weights, observed) in enumerate([(emissions, by_feature), (couplings, by_edge)]):
             gradient = np.array(observed) - ridge * weights
-            squares[n] = 0.9 * squares[n] + gradient**2
-            weights += 0.5 * gradient / np.sqrt(squares[n] + 1)
+            momenta[n] = 0.7 * momenta[n] + 0.3 * gradient
+            squares[n] = 0.7 * squares[n] + 0.3 * gradient**2
+            weights += rate * momenta[n] / np.sqrt(squares[n] + 1)
     return tagger
 
 

@@ -46,7 +46,8 @@ def made_up_examples(count: int = 500, seed: int = 0) -> tuple[list[str], list[l
 def _document(rng: random.Random) -> list[Piece]:
     makers = rng.choices((_person, _secret, _number, _lookalike), (3, 2, 2, 8), k=rng.randint(1, 5))
     phrases = [phrase for maker in makers for phrase in maker(rng)]
-    vocabulary = rng.sample(_COMMON, 4) + [_word(rng) for _ in range(12)]
+    # Many given names are ordinary words in some language, so one alone proves nothing.
+    vocabulary = [_cue(rng, "given"), *rng.sample(_COMMON, 4), *(_word(rng) for _ in range(10))]
     phrases += [[(rng.choice(vocabulary), None)] for _ in range(30 + 3 * len(phrases))]
     rng.shuffle(phrases)
 

@@ -117,26 +117,31 @@ def build_graph(texts: list[str]) -> Graph:
     before, after = tokens.gap_before[nodes], at(tokens.gap_before, 1)
     spelling = tokens.spelling[nodes]
     stutters = (spelling == at(tokens.spelling, -1)) | (spelling == at(tokens.spelling, 1))
+    previous = 2 * earlier + (before == 0)
+    in_figure = [(side == _DIGIT) & (shape == _DIGIT) for side in (earlier, later)]
+    # A template whose first part is 0 does not apply to the token, and its other parts are ignored.
     templates = [
-        [lengths[1]],
-        [before],
-        [after],
+        [shape, lengths[1]],
+        [shape, before],
         [stutters],
+        [earlier & _UPPER, previous],
         [cue[0]],
         [cue[0], later, after == 0],
         [cue[1]],
         [cue[1], before],
-        [cue[2], earlier, before == 0],
-        [cue[3], earlier, before == 0],
-        [earlier, before == 0],
-        [(earlier == _DIGIT) * (lengths[0] + 1), lengths[1], before],
-        [(later == _DIGIT) * (lengths[2] + 1), lengths[1], after],
+        [cue[2], previous],
+        [cue[3], previous],
+        [in_figure[0], lengths[0], lengths[1], before],
+        [in_figure[1], lengths[2], lengths[1], after],
+        [in_figure[0] & in_figure[1], *lengths],
     ]
     features = [np.zeros(len(nodes), np.intp)]
     features += [_feature(number, shape, *parts) for number, parts in enumerate(templates)]
 
     adjacent = np.flatnonzero((np.diff(nodes) == 1) & (before[1:] & _NEWLINE == 0))
-    introduced = (cue[0] == _GIVEN) | (cue[1] > 0) | ((cue[2] | cue[3] > 0) & (before == 0))
+    opens_name = (cue[0] == _GIVEN) & (after == 0) & (later & _UPPER > 0)
+    announces = [(kind > 0) & (kind != _PASSES_LUHN) for kind in cue]
+    introduced = opens_name | announces[1] | ((announces[2] | announces[3]) & (before == 0))
     edges = [(adjacent, adjacent + 1), *_skip_edges(doc, spelling, introduced)]
     start = tokens.start[nodes]
     return Graph(doc, start, start + tokens.length[nodes], np.array(features), edges)
@@ -153,7 +158,8 @@ def _cues(tokens: _Tokens, texts: list[str]) -> np.ndarray:
     return cues
 
 
-def _feature(template: int, *parts: np.ndarray) -> np.ndarray:
+def _feature(template: int, shape: np.ndarray, first: np.ndarray, *rest: np.ndarray) -> np.ndarray:
+    parts = (shape, first, *(part * (first > 0) for part in rest))
     code = reduce(lambda code, part: code * 2053 + part.astype(np.uint64), parts, template + 1)
     return (scramble(code) % N_FEATURES).astype(np.intp)
 
