@@ -74,7 +74,7 @@ def fit_ranker(
     docs: DataFrame,
     preferences: DataFrame,
     max_pairs: int = MAX_PAIRS,
-    ridge: float = 1e-4,
+    ridge: float = 1e-3,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> Ranker:
@@ -124,9 +124,10 @@ def quantile_cut(
 ) -> float:
     """The strength below which ``reject_share`` of all ``(id, strength)`` rows lie.
 
-    Without a share, the quantile is the one that misjudges the fewest of the ``(id, label)`` rows;
-    if none of them is labelled 0, nothing is rejected. Every row is counted, in a histogram with
-    steps of 1/256, and rows within one step, ties among them, stay on the same side.
+    Without a share, the quantile is the one whose mistakes on the ``(id, label)`` rows cost least:
+    ``KEEP_FROM`` for a bad document kept, and the rest of 1 for a good one lost. Among equals, the
+    one in the widest gap wins. If no row is labelled 0, nothing is rejected. Every row is counted,
+    in a histogram with steps of 1/256; rows within one step, ties among them, stay together.
     """
     verdicts = labels.toDF("id", "label").groupBy("id").agg(F.max("label").alias("label"))
     histogram = (
@@ -143,9 +144,9 @@ def quantile_cut(
     cuts = np.concatenate([steps[:1] - 1, (steps[:-1] + steps[1:] + 1) / 2, steps[-1:] + 1])
     below, good_below, bad_below = (np.concatenate([[0], np.cumsum(n)]) for n in counts)
     if reject_share is None:
-        mistakes = good_below - bad_below
-        best = below[mistakes == mistakes.min()]
-        reject_share = best[len(best) // 2] / below[-1] if bad_below[-1] else 0
+        costs = ((1 - KEEP_FROM) * good_below - KEEP_FROM * bad_below).round(6)
+        gaps = np.concatenate([[0], np.diff(steps), [0]])
+        reject_share = below[np.lexsort((-gaps, costs))[0]] / below[-1] if bad_below[-1] else 0
     return float(cuts[np.abs(below - reject_share * below[-1]).argmin()] * _STRENGTH_STEP)
 
 
