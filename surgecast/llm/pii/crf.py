@@ -34,7 +34,11 @@ def tag(tagger: Tagger, texts: list[str]) -> list[list[Span]]:
     for node in np.flatnonzero(labels):
         found = spans[graph.doc[node]]
         start = found.pop().start if continues[node] else int(graph.start[node])
-        found.append(Span(tagger.kinds[labels[node] - 1], start, int(graph.end[node])))
+        text, end = texts[graph.doc[node]], int(graph.end[node])
+        # A span that goes on past a bracketed first part, such as an area code, takes the bracket.
+        if continues[node] and text[start - 1 : start] == "(" and text[graph.end[node - 1]] == ")":
+            start -= 1
+        found.append(Span(tagger.kinds[labels[node] - 1], start, end))
     return spans
 
 

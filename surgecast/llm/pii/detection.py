@@ -6,6 +6,7 @@ reads each token's context, and ties repeated mentions together, so that a name
 """
 
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ _CHUNK_BYTES = 1 << 20
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
+@cache
 def default_tagger() -> Tagger:
     """A tagger for ``name``, ``secret`` and ``number``, trained on generated examples."""
     return train(*made_up_examples())

@@ -33,9 +33,9 @@ CUES = {
 _GIVEN = 1 + list(CUES).index("given")
 _PASSES_LUHN = 1 + len(CUES)
 
-_LOWER, _UPPER, _DIGIT, _NEWLINE, _OTHER = 1, 2, 4, 8, 16
+_LOWER, _UPPER, _DIGIT, _NEWLINE, _OTHER, _STOP, _COMMA = 1, 2, 4, 8, 16, 32, 64
 _IN_TOKEN = _LOWER | _UPPER | _DIGIT
-_MARKS = {"\n": _NEWLINE, ".!?": 32, ",;": 64, ":=": 128, "\"'": 256, "-_": 512, "()": 1024}
+_MARKS = {"\n": _NEWLINE, ".!?": _STOP, ",;": _COMMA, ":=": 128, "\"'": 256, "-_": 512, "()": 1024}
 _LENGTH_CLASS = np.digitize(np.arange(25), (2, 3, 4, 5, 7, 10, 14, 24))
 
 
@@ -127,6 +127,7 @@ def build_graph(texts: list[str]) -> Graph:
         [earlier & _UPPER, previous],
         [cue[0]],
         [cue[0], later, after == 0],
+        [cue[1], lengths[1]],
         [cue[1]],
         [cue[1], before],
         [cue[2], previous],
@@ -138,13 +139,15 @@ def build_graph(texts: list[str]) -> Graph:
     features = [np.zeros(len(nodes), np.intp)]
     features += [_feature(number, shape, *parts) for number, parts in enumerate(templates)]
 
-    adjacent = np.flatnonzero((np.diff(nodes) == 1) & (before[1:] & _NEWLINE == 0))
+    start, end = tokens.start[nodes], tokens.start[nodes] + tokens.length[nodes]
+    ends_sentence = (before[1:] & _STOP > 0) & (start[1:] - end[:-1] > 1)
+    parted = ends_sentence | (before[1:] & (_NEWLINE | _COMMA) > 0)
+    adjacent = np.flatnonzero((np.diff(nodes) == 1) & ~parted)
     opens_name = (cue[0] == _GIVEN) & (after == 0) & (later & _UPPER > 0)
     announces = [(kind > 0) & (kind != _PASSES_LUHN) for kind in cue]
     introduced = opens_name | announces[1] | ((announces[2] | announces[3]) & (before == 0))
     edges = [(adjacent, adjacent + 1), *_skip_edges(doc, spelling, introduced)]
-    start = tokens.start[nodes]
-    return Graph(doc, start, start + tokens.length[nodes], np.array(features), edges)
+    return Graph(doc, start, end, np.array(features), edges)
 
 
 def _cues(tokens: _Tokens, texts: list[str]) -> np.ndarray:
@@ -152,8 +155,10 @@ def _cues(tokens: _Tokens, texts: list[str]) -> np.ndarray:
     spellings, kinds = _CUE_TOKENS.spelling[by_spelling], _CUE_TOKENS.doc[by_spelling] + 1
     nearest = np.searchsorted(spellings[:-1], tokens.spelling)
     cues = np.where(spellings[nearest] == tokens.spelling, kinds[nearest], 0)
+    cues[(cues == _GIVEN) & (tokens.shape == _LOWER)] = 0
     for n in np.flatnonzero((tokens.shape == _DIGIT) & (tokens.length >= 14)):
-        if is_card_number(texts[tokens.doc[n]][tokens.start[n] : tokens.start[n] + tokens.length[n]]):
+        start, end = tokens.start[n], tokens.start[n] + tokens.length[n]
+        if is_card_number(texts[tokens.doc[n]][start:end]):
             cues[n] = _PASSES_LUHN
     return cues
 
