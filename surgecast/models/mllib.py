@@ -1,7 +1,7 @@
-"""Pooled gradient boosting with Spark ML, which searches all examples for every split.
+"""Pooled gradient boosting with Spark ML.
 
-That costs one Spark job per tree level, so :mod:`surgecast.models.boosting` is the default.
-Spark ML has no leaf penalties and draws features per node instead of per tree.
+Spark ML has no leaf penalties, draws features per node instead of per tree, and cannot share its
+passes between fits, so :mod:`surgecast.models.boosting` is the default.
 """
 
 from collections.abc import Hashable, Iterator, Mapping
@@ -20,8 +20,6 @@ from surgecast.models.scoring import feature_vector
 from surgecast.models.settings import Settings
 from surgecast.sources.scratch import work_folder
 
-_MAX_BINS = 256
-
 
 def fit_models(
     examples: DataFrame, fits: Mapping[Hashable, Fit]
@@ -70,7 +68,7 @@ def _regressor(settings: Settings) -> GBTRegressor:
         stepSize=settings.learning_rate / 2,
         subsamplingRate=settings.sample_share,
         featureSubsetStrategy=str(float(settings.sample_share)),
-        maxBins=_MAX_BINS,
+        maxBins=settings.n_bins,
         seed=settings.seed,
     )
 

@@ -89,28 +89,65 @@ def test_each_grown_tree_fits_what_the_earlier_ones_left(table, n_examples):
     assert_boosted_on(rows, TreeEnsemble(FEATURES, 0.0, trees), settings)
 
 
-def test_leaf_values_and_covers_come_from_all_rows_of_all_shards(spark, table):
-    settings = Settings(boosting.TREES_PER_STAGE + 10, 3, 0.05, sample_share=0.8, l1=2.0, l2=5.0)
-    model = fit_before_2023(spark, table, settings, max_shard_rows=300)
-    early = table[table.ano < 2023]
+def best_gain(batch, residual, thresholds, settings):
+    """The most loss that any of the thresholds removes, by trying each on every row."""
+
+    def removed(values):
+        return max(abs(values.sum()) - settings.l1, 0) ** 2 / (len(values) + settings.l2)
+
+    sides = (values < limit for values, limits in zip(batch, thresholds) for limit in limits)
+    return max(removed(residual[s]) + removed(residual[~s]) for s in sides) - removed(residual)
+
+
+def test_every_split_is_the_best_over_all_rows(spark, table):
+    # With fewer distinct values than bins, the search can and must consider every one of them.
+    coarse = table.assign(**{name: (table[name].clip(-2, 2) * 4).round() for name in FEATURES})
+    settings = Settings(25, 3, 0.3, l1=2.0, l2=5.0)
+    model, early = fit_before_2023(spark, coarse, settings), coarse[coarse.ano < 2023]
     assert model.base_score == pytest.approx(early.y.mean())
     assert_boosted_on(early, model, settings)
 
+    batch, residual = batch_of(early), early.y.to_numpy() - model.base_score
+    thresholds = [np.unique(values) for values in batch]
+    for tree in model.trees:
+        reached = {0: np.ones(len(residual), bool)}
+        for node in sorted(set(range(len(tree.cover))) - set(tree.leaves)):
+            rows, goes_first = reached[node], batch[tree.split_feature[node]] < tree.threshold[node]
+            best = best_gain(batch[:, rows], residual[rows], thresholds, settings)
+            assert tree.gain[node] == pytest.approx(best)
+            reached[tree.yes_child[node]] = rows & goes_first
+            reached[tree.no_child[node]] = rows & ~goes_first
+        residual = residual - tree.predict(batch)
+
+
+def test_each_tree_draws_its_own_rows_and_features(spark, table):
+    model = fit_before_2023(spark, table, Settings(40, 3, 0.05, sample_share=0.7))
+    covers = [tree.cover[0] for tree in model.trees]
+    used = {frozenset(tree.split_feature) - {-1} for tree in model.trees}
+    assert covers == pytest.approx([0.7 * 4000] * 40, rel=0.04) and len(set(covers)) > 20
+    assert max(map(len, used)) == 2 and len(used) >= 5
+
+
+def test_the_number_of_bins_is_a_setting(spark, table):
+    trees = fit_before_2023(spark, table, Settings(30, 3, 0.3, n_bins=4)).trees
+    splits = {split for tree in trees for split in zip(tree.split_feature, tree.threshold)}
+    assert sum(feature == 0 for feature, _ in splits) == 3
+
 
 def test_held_out_error_is_that_of_a_search_over_all_rows(spark, table):
     settings, early = Settings(300, 4, 0.03), table[table.ano < 2023]
     residual = (early.y - early.y.mean()).to_numpy()
     [trees] = boost([batch_of(early)], [residual], settings)
     exhaustive = TreeEnsemble(FEATURES, early.y.mean(), trees)
-    staged = fit_before_2023(spark, table, settings)
-    assert held_out_error(staged, table) < 1.03 * held_out_error(exhaustive, table)
+    pooled = fit_before_2023(spark, table, settings)
+    assert held_out_error(pooled, table) < 1.03 * held_out_error(exhaustive, table)
 
 
 def test_held_out_error_is_close_to_that_of_spark_ml(spark, table):
     settings = Settings(12, 3, 0.4)
-    staged = fit_before_2023(spark, table, settings)
+    pooled = fit_before_2023(spark, table, settings)
     level_wise = fit_before_2023(spark, table, settings, mllib.fit_models)
-    assert 0.9 < held_out_error(staged, table) / held_out_error(level_wise, table) < 1.1
+    assert 0.9 < held_out_error(pooled, table) / held_out_error(level_wise, table) < 1.1
 
 
 def test_other_rows_and_row_order_do_not_change_the_model(spark, table):
@@ -121,13 +158,14 @@ def test_other_rows_and_row_order_do_not_change_the_model(spark, table):
     assert fit_before_2023(spark, disturbed[::-1], settings) == original
 
 
-def test_losing_the_cached_shards_midway_changes_nothing(spark, table):
-    sizes = {"short": 1, "long": boosting.TREES_PER_STAGE + 1}
-    fits = {name: Fit("y", FEATURES, Settings(n, 2, 0.05, 0.8)) for name, n in sizes.items()}
+def test_neither_the_number_of_shards_nor_their_loss_changes_the_models(spark, table, monkeypatch):
+    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 5)
+    sizes = {"short": 1, "long": 4}
+    fits = {name: Fit("y", FEATURES, Settings(n, 3, 0.3, 0.8)) for name, n in sizes.items()}
     undisturbed = dict(boosting.fit_models(spark.createDataFrame(table), fits))
 
-    training = boosting.fit_models(spark.createDataFrame(table), fits)
-    assert next(training)[0] == "short"
+    training = boosting.fit_models(spark.createDataFrame(table), fits, max_shard_rows=2500)
+    assert next(training) == ("short", undisturbed["short"])
     cached_ids = list(spark._jsc.getPersistentRDDs())
     assert cached_ids
     for rdd_id in cached_ids:
