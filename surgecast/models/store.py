@@ -19,17 +19,19 @@ class ModelStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._table = KeyedTable(spark, folder, MODEL_KEY)
+        self._table = KeyedTable(spark, folder, MODEL_KEY, n_buckets=1)
 
     def save(self, models: Mapping[ModelKey, TreeEnsemble]) -> None:
         """Save the models, in place of earlier ones of the same set and horizon."""
         self._table.upsert(model_rows(self._spark, models))
 
+    def read(self) -> DataFrame:
+        """The saved models as :func:`model_rows`."""
+        return self._table.read() if self._table.exists() else model_rows(self._spark, {})
+
     def load(self, model_set: str | None = None) -> ModelCatalog:
         """Load one set, or all. A folder without models gives an empty catalog."""
-        if not self._table.exists():
-            return ModelCatalog({})
-        saved = self._table.read()
+        saved = self.read()
         if model_set is not None:
             saved = saved.where(F.col("model_set") == model_set)
         require_loadable_size(saved.agg(F.sum(F.size("trees"))).first()[0] or 0)

@@ -1,4 +1,6 @@
-"""Looking into folders on any file system that Spark can read."""
+"""Folders and small files on any file system that Spark can read."""
+
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -17,7 +19,35 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create ``folder`` if need be, and return its full URI."""
+    file_system, location = locate(spark, folder)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toUri().toString()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a finished file or folder its final name."""
+    file_system, location = locate(spark, path)
+    if not file_system.rename(location, locate(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, and the folders above it."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, False)) as file:
+        file.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -3,81 +3,66 @@
 Nothing is overwritten or deleted. Every write goes to the next numbered subfolder and counts only
 once Spark has put its ``_SUCCESS`` marker there::
 
-    weeks/000001-full/      a whole version of the table
-    weeks/000002-changes/   rows that replace or delete those with the same key
+    risk/000001-full/                 a whole version of the table
+    weeks/000002-changes/_part=7/     rows that replace or delete those with the same key
+    weeks/000003-folded/_part=7/      one partition whole, in place of its earlier folders
 
 A job that stops halfway therefore leaves the previous table whole, and running queries keep the
-files they started on. Folders before the newest finished ``full`` one are never read again and can
-be expired by a storage policy. Each table takes one writer at a time.
+files they started on. Folders that ``live_folders`` no longer lists are never read again and can be
+expired by a storage policy. Each table takes one writer at a time.
 """
 
+import json
 import logging
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructType, TimestampType
 
 from surgecast.errors import UnreadableInputError
-from surgecast.functions.instants import date_stamp
+from surgecast.functions.instants import date_stamp, utc_day
 from surgecast.operators.ordering import latest_by, latest_with_totals
 from surgecast.sources import folders
 
 _log = logging.getLogger(__name__)
 
-_FULL, _CHANGES = "full", "changes"
-_VERSION_NAME = re.compile(rf"(\d+)-(?:{_FULL}|{_CHANGES})")
-_MAX_PUSHED_KEYS = 200
+_FULL, _CHANGES, _FOLDED = "full", "changes", "folded"
+_VERSION_NAME = re.compile(rf"(\d+)-(?:{_FULL}|{_CHANGES}|{_FOLDED})")
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_PART, _LAYOUT = "_part", "_layout.json"
 
 
-class StoredTable:
-    """A table that is replaced as a whole. To read JSON back later, pass its ``schema``."""
+class _Versions:
+    """The numbered subfolders of one table."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        file_format: str = "parquet",
-        schema: str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._format = file_format
-        self._schema = schema
+        self._finished: dict[str, list[str]] = {}
 
     def exists(self) -> bool:
-        return bool(self.live_folders())
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the content of the table, and return them as read back."""
-        return self._write(rows, _FULL)
-
-    def read(self) -> DataFrame:
-        return self._scan(self.live_folders())
+        return bool(self._live_versions())
 
-    def live_folders(self) -> list[str]:
-        """The newest finished full version and the finished changes after it."""
-        live = []
+    def _live_versions(self) -> dict[str, list[str]]:
+        """What the finished versions hold, from the newest back to the newest full one."""
+        live = {}
         for _, name in self._versions():
-            if folders.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                live.append(f"{self.path}/{name}")
+            folder = f"{self.path}/{name}"
+            content = self._finished.get(folder) or folders.child_names(self.spark, folder)
+            if "_SUCCESS" in content:
+                live[folder] = self._finished[folder] = content
                 if name.endswith(_FULL):
                     break
         return live
 
-    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        folder = f"{self.path}/{self._next_version():06d}-{kind}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(folder, self._format)
-        _log.info("wrote %s", folder)
-        self._schema = rows.schema
-        return self._scan([folder])
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            raise UnreadableInputError(f"no table has been written to {self.path}")
-        return self.spark.read.load(paths, self._format, self._schema)
+    def _newest_version(self) -> str:
+        for folder in self._live_versions():
+            return folder
+        raise UnreadableInputError(f"no table has been written to {self.path}")
 
     def _versions(self) -> list[tuple[int, str]]:
         """Number and name of all versions, finished or not, newest first."""
@@ -87,13 +72,50 @@ class StoredTable:
     def _next_version(self) -> int:
         return 1 + max((number for number, _ in self._versions()), default=0)
 
+    def _next_folder(self, kind: str) -> str:
+        return f"{self.path}/{self._next_version():06d}-{kind}"
+
+
+class StoredTable(_Versions):
+    """A table that is replaced as a whole. To read JSON back later, pass its ``schema``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        file_format: str = "parquet",
+        schema: str | None = None,
+    ):
+        super().__init__(spark, path)
+        self._format = file_format
+        self._schema = schema
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the content of the table, and return them as read back."""
+        folder = self._next_folder(_FULL)
+        rows.write.save(folder, self._format, **_MARK_SUCCESS)
+        _log.info("wrote %s", folder)
+        self._schema = rows.schema
+        return self.spark.read.load(folder, self._format, self._schema)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.load(self._newest_version(), self._format, self._schema)
+
+    def live_folders(self) -> list[str]:
+        """The folder of the newest finished version, if there is one."""
+        return list(self._live_versions())
+
+
+class KeyedTable(_Versions):
+    """A table with one row per ``key``, whose cost follows the partitions that a change touches.
 
-class KeyedTable(StoredTable):
-    """A table with one row per ``key``, at a write cost that follows the size of the change.
+    The first key column partitions the table: by day if it is a date or a timestamp, and otherwise
+    by a hash into ``n_buckets``. That number is fixed by the first write, and defaults to twice the
+    cluster's cores. A partition with more than ``max_folders`` folders is folded into one.
 
     Of a key's rows the one with the greatest ``order`` counts, and among equals the one written
     last. Writing the same rows again therefore changes nothing, which makes reruns and replayed
-    micro-batches safe. Changes are folded into a new full version beyond ``max_folders``.
+    micro-batches safe.
 
     ``high_water`` columns show the greatest value that any row of the key has had. ``cluster_by``
     names a part of the key whose groups are known to be small: reading shuffles by it, so windows
@@ -109,6 +131,7 @@ class KeyedTable(StoredTable):
         high_water: Sequence[str] = (),
         cluster_by: Sequence[str] = (),
         max_folders: int = 24,
+        n_buckets: int | None = None,
     ):
         super().__init__(spark, path)
         self.key = tuple(key)
@@ -116,6 +139,7 @@ class KeyedTable(StoredTable):
         self._high_water = tuple(high_water)
         self._cluster_by = tuple(cluster_by)
         self._max_folders = max_folders
+        self._first_buckets = n_buckets or 2 * spark.sparkContext.defaultParallelism
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Start over from ``rows``, which must have one row per key."""
@@ -134,25 +158,82 @@ class KeyedTable(StoredTable):
         self._append(stamped.select(*self.key, "new.*", "_version", "_deleted"))
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, a table of key columns, only those that it names."""
-        live = self.live_folders()
-        rows = self._scan(live)
+        """The current rows; with ``matching``, a table of key columns, only those that it names.
+
+        Partitions that hold none of its values of the first key column are not opened.
+        """
+        live = self._live_partitions()
         if matching is not None:
-            rows = _restricted(rows, matching)
-        if len(live) > 1:
+            # One row per partition at most.
+            touched = matching.select(self._partition_of(matching)).distinct().collect()
+            live = {part: live[part] for (part,) in touched if part in live}
+        rows = self._scan([folder for own in live.values() for folder in own])
+        if matching is not None:
+            keys = matching.distinct()
+            rows = rows.join(keys, keys.columns, "left_semi").select(rows.columns)
+        if any(len(own) > 1 for own in live.values()):
             rows = self._winners(rows.repartition(*self._cluster_by) if self._cluster_by else rows)
         return _visible(rows)
 
-    def compact(self) -> None:
-        """Fold all changes into one full version."""
-        self._write(self._winners(self._scan(self.live_folders())).where("NOT _deleted"), _FULL)
+    def compact(self, parts: Collection[int] | None = None) -> None:
+        """Fold the changes of these partitions, or of all, into one folder each."""
+        live = self._live_partitions()
+        chosen = [folder for part in (live if parts is None else parts) for folder in live[part]]
+        self._write(self._winners(self._scan(chosen)).where("NOT _deleted"), _FOLDED)
+
+    def live_folders(self) -> list[str]:
+        """The folders that reading the whole table opens."""
+        return [folder for own in self._live_partitions().values() for folder in own]
+
+    def _live_partitions(self) -> dict[int, list[str]]:
+        live, folded = defaultdict(list), set()
+        for version, content in self._live_versions().items():
+            parts = _partitions_among(content)
+            for part in parts - folded:
+                live[part].append(f"{version}/{_PART}={part}")
+            if version.endswith(_FOLDED):
+                folded |= parts
+        return dict(live)
 
     def _append(self, changes: DataFrame) -> DataFrame:
         written = self._write(changes, _CHANGES)
-        if len(self.live_folders()) > self._max_folders:
-            self.compact()
+        live, touched = self._live_partitions(), self._finished[self._newest_version()]
+        crowded = [p for p in _partitions_among(touched) if len(live[p]) > self._max_folders]
+        if crowded:
+            self.compact(crowded)
         return _visible(written)
 
+    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
+        folder = self._next_folder(kind)
+        layout = {"n_buckets": self._n_buckets(), "schema": rows.schema.jsonValue()}
+        folders.write_text(self.spark, f"{folder}/{_LAYOUT}", json.dumps(layout))
+        (
+            rows.withColumn(_PART, self._partition_of(rows))
+            .hint("rebalance", _PART)
+            .sortWithinPartitions(_PART, *self.key)
+            .write.options(**_MARK_SUCCESS)
+            .parquet(folder, mode="append", partitionBy=_PART)
+        )
+        _log.info("wrote %s", folder)
+        parts = _partitions_among(self._live_versions()[folder])
+        return self._scan([f"{folder}/{_PART}={part}" for part in parts])
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.load(paths, "parquet", StructType.fromJson(self._layout()["schema"]))
+
+    def _layout(self) -> dict:
+        return json.loads(folders.read_text(self.spark, f"{self._newest_version()}/{_LAYOUT}"))
+
+    def _n_buckets(self) -> int:
+        return self._layout()["n_buckets"] if self.exists() else self._first_buckets
+
+    def _partition_of(self, rows: DataFrame) -> Column:
+        leading = self.key[0]
+        kind = rows.schema[leading].dataType
+        if isinstance(kind, DateType | TimestampType):
+            return F.zeroifnull(F.unix_date(leading if kind == DateType() else utc_day(leading)))
+        return F.pmod(F.xxhash64(F.col(leading).cast("string")), F.lit(self._n_buckets()))
+
     def _stamped(self, rows: DataFrame, deleted: Column) -> DataFrame:
         return rows.withColumns({"_version": F.lit(self._next_version()), "_deleted": deleted})
 
@@ -194,12 +275,5 @@ def _visible(rows: DataFrame) -> DataFrame:
     return rows.where("NOT _deleted").drop("_version", "_deleted")
 
 
-def _restricted(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Semi-join on ``keys``. Few values of its first column go to the scan, to skip row groups."""
-    leading = keys.columns[0]
-    values = keys.select(leading).distinct().limit(_MAX_PUSHED_KEYS + 1).toArrow()[leading]
-    if len(values) <= _MAX_PUSHED_KEYS:
-        rows = rows.where(F.col(leading).isin(values.to_pylist()))
-        if len(keys.columns) == 1:
-            return rows
-    return rows.join(keys.distinct(), keys.columns, "left_semi").select(rows.columns)
+def _partitions_among(names: list[str]) -> set[int]:
+    return {int(name.removeprefix(f"{_PART}=")) for name in names if name.startswith(f"{_PART}=")}

@@ -39,7 +39,7 @@ def test_the_greatest_order_wins_and_ties_go_to_the_later_write(spark, tmp_path)
 
 
 def test_compaction_keeps_the_content_and_all_earlier_files(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["id"], high_water=["at"], max_folders=2)
+    table = KeyedTable(spark, str(tmp_path), ["id"], high_water=["at"], max_folders=2, n_buckets=1)
     table.replace(rows_of(spark, (1, 9, "a"), (2, 1, "b")))
     table.upsert(rows_of(spark, (1, 2, "c")))
     table.upsert(rows_of(spark, (2, 1, "b"), (3, 1, "d")), delete_where=F.col("id") == 2)
@@ -48,6 +48,32 @@ def test_compaction_keeps_the_content_and_all_earlier_files(spark, tmp_path):
     assert len(list(tmp_path.iterdir())) == 4
 
 
+def test_a_change_neither_reads_nor_rewrites_other_partitions(spark, tmp_path):
+    def files():
+        return set(tmp_path.glob("*/_part=*/*.parquet"))
+
+    KeyedTable(spark, str(tmp_path), ["id"], n_buckets=8).replace(spark.range(4000))
+    table, before = KeyedTable(spark, str(tmp_path), ["id"], max_folders=1), files()
+    [own] = [file for file in before if file.parent.name == "_part=3"]
+    touched = spark.createDataFrame(spark.read.parquet(str(own)).select("id").toArrow())
+    for file in before - {own}:
+        file.write_bytes(b"made unreadable for the test")
+
+    table.upsert(touched)
+    assert table.read(touched).count() == touched.count() > 400
+    written = {(file.parts[-3], file.parent.name) for file in files() - before}
+    assert written == {("000002-changes", "_part=3"), ("000003-folded", "_part=3")}
+    assert len(table.live_folders()) == 8
+
+
+def test_a_table_keyed_by_time_is_partitioned_by_day(spark, tmp_path):
+    hours = spark.range(72).select(F.timestamp_seconds(F.col("id") * 3600).alias("hour"))
+    table = KeyedTable(spark, str(tmp_path), ["hour"])
+    table.upsert(hours)
+    found = table.read(hours.limit(1))
+    assert (len(table.live_folders()), len(found.inputFiles()), found.count()) == (3, 1, 1)
+
+
 def test_applying_differences_gives_the_new_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.replace(rows_of(spark, (1, 1, None), (2, 1, "gone"), (3, 1, "before")))
