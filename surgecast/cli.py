@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from surgecast.errors import SurgecastError
 from surgecast.jobs import (
@@ -13,20 +14,26 @@ from surgecast.jobs import (
     feature_table,
     ingest,
     model_import,
+    pull_import,
+    series_serving,
     serving,
+    trained_routes,
     training,
+    watch_outlook,
     weekly_table,
 )
 from surgecast.models import boosting, mllib
+from surgecast.operators.records import Selection
 from surgecast.plans import cleaning, evaluation, explanation, features, forecasting
 from surgecast.session import get_session
 from surgecast.sources.stored import StoredTable
-from surgecast.streaming import records, requests, responses
+from surgecast.streaming import outlook, records, requests, responses
 
 _MODULES = (
     *(cleaning, features, forecasting, evaluation, explanation),
-    *(ingest, weekly_table, feature_table, serving, backfill, model_import, training, experiments),
-    *(records, responses, requests),
+    *(ingest, pull_import, weekly_table, feature_table, serving, watch_outlook, backfill),
+    *(model_import, training, trained_routes, series_serving, experiments),
+    *(records, outlook, responses, requests),
 )
 COMMANDS: dict[str, Callable] = {
     name: member
@@ -35,7 +42,8 @@ COMMANDS: dict[str, Callable] = {
     if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
 }
 STREAMS: dict[str, Callable] = {
-    "follow_outlook": records.OutlookStream.from_tables,
+    "follow_outlook": outlook.OutlookStream.from_tables,
+    "follow_dashboard": outlook.DashboardStream.from_tables,
     "follow_clean_weeks": records.CleanWeeksStream,
     "follow_series_state": records.SeriesStateStream,
     "follow_response_weeks": responses.ResponseWeeksStream,
@@ -44,7 +52,7 @@ STREAMS: dict[str, Callable] = {
     "follow_requests": requests.RequestStream.from_tables,
 }
 
-_TRAINERS = {"staged": boosting.fit_models, "mllib": mllib.fit_models}
+_TRAINERS = {"histogram": boosting.fit_models, "mllib": mllib.fit_models}
 # The option for each parameter name. Parameters that are not listed keep their defaults.
 _OPTIONS = {
     "data_dir": {"help": "folder of the input tables"},
@@ -66,7 +74,10 @@ _OPTIONS = {
     "embargo": {"action": "store_true", "help": "keep test-year targets out of validation fits"},
     "resume": {"action": "store_true", "help": "skip what an earlier run has finished"},
     "trainer": {"choices": _TRAINERS, "help": "how pooled models are boosted"},
+    "max_shard_rows": {"type": int, "help": "rows per training task; the models stay the same"},
 }
+# Parameters that are put together from several options.
+_PARTS = {"only": Selection._fields, "trainer": ("trainer", "max_shard_rows")}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -76,6 +87,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("surgecast").setLevel(logging.INFO)
     spark = get_session(options.pop("local_cores"))
+    if chosen := {part: options.pop(part) for part in Selection._fields if part in options}:
+        options["only"] = Selection(**chosen)
     try:
         if name in STREAMS:
             _follow(STREAMS[name], spark=spark, **options)
@@ -88,6 +101,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _run(command: Callable, save: str | None, **options) -> None:
     if "trainer" in options:
         options["trainer"] = _TRAINERS[options["trainer"]]
+    if shard_rows := options.pop("max_shard_rows", None):
+        if options.get("trainer") is mllib.fit_models:
+            raise SurgecastError("--max-shard-rows applies to the histogram trainer only")
+        options["trainer"] = partial(boosting.fit_models, max_shard_rows=shard_rows)
     result = command(**options)
     if result is not None:
         if save:
@@ -122,11 +139,11 @@ def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentPa
     summary = about.splitlines()[0].replace("%", "%%")
     command = commands.add_parser(name.replace("_", "-"), help=summary, description=about)
     for parameter in inspect.signature(function).parameters.values():
-        if parameter.name in _OPTIONS:
+        for option in filter(_OPTIONS.get, _PARTS.get(parameter.name, [parameter.name])):
             command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
+                f"--{option.replace('_', '-')}",
                 required=parameter.default is parameter.empty,
                 default=argparse.SUPPRESS,
-                **_OPTIONS[parameter.name],
+                **_OPTIONS[option],
             )
     return command

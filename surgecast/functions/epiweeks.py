@@ -25,7 +25,7 @@ def week_number(year: str = "ano", week: str = "semana") -> Column:
     return F.expr(f"{year} * 100 + {week}")
 
 
-def week_label(year: str = "ano", week: str = "semana") -> Column:
+def week_label(year: str | Column = "ano", week: str | Column = "semana") -> Column:
     """The label shown to readers, such as ``1/2026``."""
     return F.concat_ws("/", week, year)
 
@@ -36,6 +36,12 @@ def week_start(year: str = "ano", week: str = "semana") -> Column:
     return F.expr(f"date_add({fourth}, 7 * ({week} - 1) - (dayofweek({fourth}) - 1))")
 
 
+def calendar_week_after(year: str, week: str, steps: str) -> dict[str, Column]:
+    """The ``ano`` and ``semana`` that begin exactly ``steps`` weeks later, week 53 included."""
+    wednesday = F.date_add(week_start(year, week), 7 * F.col(steps) + 3)
+    return {"ano": F.year(wednesday), "semana": F.ceil(F.dayofyear(wednesday) / 7).cast("int")}
+
+
 def advance_week(year: str, week: str, steps: str | int) -> dict[str, Column]:
     """The ``ano`` and ``semana`` that lie ``steps`` (one or more) weeks ahead.
 

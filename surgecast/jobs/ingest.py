@@ -1,31 +1,16 @@
 """Jobs that take in raw records and responses and set aside what they cannot use."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from surgecast.columns import MEASURES, SERIES_WEEK, WEEK
-from surgecast.errors import UnreadableInputError
-from surgecast.operators.records import (
-    dated_records,
-    newest_with_version_count,
-    select_records,
-    undated_records,
-)
-from surgecast.operators.responses import (
-    as_raw_records,
-    failed_responses,
-    judge_responses,
-    listed_weeks,
-    unpack_responses,
-)
+from surgecast.operators.records import dated_records, newest_with_version_count, undated_records
+from surgecast.operators.responses import failed_responses, listed_weeks, unpack_responses
 from surgecast.sources import folders
-from surgecast.sources.landing import land_as_json, read_landed, read_pull_files
+from surgecast.sources.landing import land_as_json, read_landed
 from surgecast.sources.quarantine import quarantined_records, quarantined_responses
 from surgecast.sources.scratch import cached, work_folder
 from surgecast.sources.stored import KeyedTable
-from surgecast.sources.tables import read_table, table_path
+from surgecast.sources.tables import read_table
 
 
 def current_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -40,10 +25,13 @@ def current_records(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def ingest_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land the table of responses as JSON files, then ingest that folder."""
+    """Land the responses that have not landed yet as JSON files, then ingest that folder."""
     out_dir = out_dir or work_folder(spark, "ingest_responses")
-    land_as_json(read_table(spark, data_dir, "alert_responses"), f"{out_dir}/landing")
-    return ingest_landed_responses(spark, f"{out_dir}/landing", out_dir)
+    responses, landing_dir = read_table(spark, data_dir, "alert_responses"), f"{out_dir}/landing"
+    if folders.exists(spark, landing_dir):
+        responses = _unseen(responses, read_landed(spark, landing_dir, "alert_responses", "json"))
+    land_as_json(responses, landing_dir)
+    return ingest_landed_responses(spark, landing_dir, out_dir)
 
 
 def ingest_landed_responses(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
@@ -54,38 +42,12 @@ def ingest_landed_responses(spark: SparkSession, landing_dir: str, out_dir: str)
     table = KeyedTable(spark, f"{out_dir}/response_weeks", ("response_id", *WEEK), ["listed_at"])
     responses = read_landed(spark, landing_dir, "alert_responses", "json")
     if table.exists():
-        known = table.read().select("response_id").distinct()
-        responses = responses.distinct().join(known, "response_id", "left_anti")
+        responses = _unseen(responses, table.read())
     with cached(unpack_responses(responses)) as unpacked:
         quarantined_responses(spark, out_dir).upsert(failed_responses(unpacked))
         table.upsert(listed_weeks(unpacked))
     return table.read().select("response_id", *SERIES_WEEK, "pulled_at", "casos", *MEASURES)
 
 
-def import_pull_files(
-    spark: SparkSession,
-    landing_dir: str,
-    data_dir: str,
-    geocodes: Sequence[int] = (),
-    diseases: Sequence[str] = (),
-    weeks: tuple[int, int] | None = None,
-) -> DataFrame:
-    """Add the source's saved JSON answers to the raw records in ``data_dir``.
-
-    A new table gets only the optional columns that the pulls fill, so that training does not wait
-    for the others. A file that is imported again adds copies, which change no result.
-    """
-    pulls = select_records(read_pull_files(spark, landing_dir), geocodes, diseases)
-    judged = judge_responses(pulls)
-    quarantined_responses(spark, data_dir).upsert(failed_responses(judged))
-    path = table_path(data_dir, "alert_records")
-    with cached(select_records(as_raw_records(judged), weeks=weeks).drop("listed_at")) as records:
-        filled = records.agg(*[F.count(name).alias(name) for name in records.columns]).first()
-        if not filled["geocode"]:
-            raise UnreadableInputError(f"no usable pulls in {landing_dir}/geocode=*/disease=*")
-        if folders.exists(spark, path):
-            columns = spark.read.parquet(path).columns
-        else:
-            columns = [name for name in records.columns if filled[name] or name not in MEASURES]
-        records.select(columns).write.parquet(path, mode="append")
-    return read_table(spark, data_dir, "alert_records")
+def _unseen(responses: DataFrame, seen: DataFrame) -> DataFrame:
+    return responses.join(seen.select("response_id").distinct(), "response_id", "left_anti")

@@ -5,7 +5,7 @@ in Arrow batches. Only the features cross to Python, once, however many models r
 """
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from surgecast.models.ensemble import TreeEnsemble
 from surgecast.models.shapley import Explainer, build_explainer
 
 _SLOTS = "array<struct<horizon: int, position: int, feature: string, baseline: double>>"
+_SUMS = "horizon int, position int, feature string, signed double, absolute double, n_rows bigint"
 
 
 def with_outputs(rows: DataFrame, models: Mapping[str, TreeEnsemble]) -> DataFrame:
@@ -102,6 +103,32 @@ def with_attributions(rows: DataFrame, models: Mapping[int, TreeEnsemble]) -> Da
     )
 
 
+def attribution_sums(rows: DataFrame, models: Mapping[int, TreeEnsemble]) -> DataFrame:
+    """Partial sums of :func:`with_attributions`: one row per batch, model and feature.
+
+    ``signed`` and ``absolute`` add up the Shapley values of ``n_rows`` rows.
+    """
+    explained = {h: (model.condensed(), build_explainer(model)) for h, model in models.items()}
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for horizon, (model, explainer) in explained.items():
+                values = _attribute(batch["features"], model, explainer)
+                yield pa.record_batch(
+                    {
+                        "horizon": np.full(len(values), horizon, np.int32),
+                        "position": np.arange(len(values), dtype=np.int32),
+                        "feature": pa.array(model.features, pa.string()),
+                        "signed": values.sum(axis=1),
+                        "absolute": np.abs(values).sum(axis=1),
+                        "n_rows": np.full(len(values), len(batch)),
+                    }
+                )
+
+    inputs = (rows if models else rows.limit(0)).select(_inputs(rows, models.values()).alias("features"))
+    return inputs.mapInArrow(add_up, _SUMS)
+
+
 def feature_vector(rows: DataFrame, features: Iterable[str]) -> Column:
     """The named features, in that order, as the 32-bit floats that models see."""
     features = list(features)

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surgecast.columns import HORIZONS, SERIES_WEEK, WEEK
+from surgecast.functions.epiweeks import calendar_week_after
+from surgecast.functions.instants import utc_day
 from surgecast.models.ensemble import TreeEnsemble
 from surgecast.models.scoring import with_output
 from surgecast.operators.direct import DirectModels, predict_changes
@@ -31,6 +33,7 @@ from surgecast.operators.labels import (
     split_by_year,
     with_future,
 )
+from surgecast.operators.records import dated_records, is_usable_week, parse_values
 from surgecast.operators.recursive import with_log_path, with_state
 
 RESIDUAL_COLUMNS = (*SERIES_WEEK, "casos", "log_pred", "casos_pred", "residual", "side")
@@ -77,11 +80,23 @@ def holdout_residuals(examples: DataFrame, model: TreeEnsemble | None) -> DataFr
     )
 
 
-def against_outcomes(forecast: DataFrame, weeks: DataFrame) -> DataFrame:
-    """Issued forecasts beside the cases that ``weeks`` now shows for the weeks they named."""
-    outcomes = weeks.select(*SERIES_WEEK, F.col("casos").alias("casos_real"))
-    logs = {"log_real": F.log1p("casos_real"), "log_now": F.log1p("casos_now")}
-    return forecast.join(outcomes, list(SERIES_WEEK)).withColumns(logs)
+def against_outcomes(forecast: DataFrame, weeks: DataFrame, records: DataFrame) -> DataFrame:
+    """Dated forecasts beside the cases that ``weeks`` now shows ``horizon`` weeks after their base.
+
+    The calendar decides, not the label, which skips week 53. ``already_known`` marks weeks for
+    which ``records`` held usable cases before the run date, as happens when a series is stale.
+    """
+    usable = parse_values(dated_records(records)).where(is_usable_week())
+    first_day = F.date_format(utc_day(F.min("pulled_at")), "yyyyMMdd").alias("first_known")
+    outcomes = weeks.select(*SERIES_WEEK, F.col("casos").alias("casos_real")).join(
+        usable.groupBy(*SERIES_WEEK).agg(first_day), list(SERIES_WEEK)
+    )
+    return (
+        forecast.withColumns(calendar_week_after("base_ano", "base_semana", "horizon"))
+        .join(outcomes, list(SERIES_WEEK))
+        .withColumns({"log_real": F.log1p("casos_real"), "log_now": F.log1p("casos_now")})
+        .withColumn("already_known", F.col("first_known") < F.col("run_date"))
+    )
 
 
 def backtest_both_methods(

@@ -1,6 +1,7 @@
 """Direct forecasts: one model per horizon predicts the change in log cases from today."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from surgecast.columns import HEADLINE_HORIZON, SERIES
 from surgecast.functions.epiweeks import advance_week, week_label
 from surgecast.functions.reshape import one_row_each
 from surgecast.models.ensemble import TreeEnsemble
-from surgecast.models.scoring import with_output, with_outputs
+from surgecast.models.scoring import require_features, with_output, with_outputs
 from surgecast.operators.ordering import week_order
 
 # Models by horizon. An empty mapping stands for a set that is not ready, and gives no forecasts.
@@ -54,10 +55,15 @@ def served_cases(log_change: Column) -> Column:
 
 def direct_forecast(base: DataFrame, models: DirectModels) -> DataFrame:
     """One row per base row and horizon, with :data:`FORECAST_COLUMNS` beside the base's columns."""
+    return with_forecast_weeks(predict_changes(base, models))
+
+
+def with_forecast_weeks(changes: DataFrame) -> DataFrame:
+    """Turn a base row's ``log_change`` at a ``horizon`` into the week and the cases it forecasts."""
     change = F.col("log_change")
+    as_base = {"ano": "base_ano", "semana": "base_semana", "casos": "casos_now"}
     return (
-        predict_changes(base, models)
-        .withColumnsRenamed({"ano": "base_ano", "semana": "base_semana", "casos": "casos_now"})
+        changes.withColumnsRenamed(as_base)
         .withColumns(advance_week("base_ano", "base_semana", "horizon"))
         .withColumns(
             {
@@ -75,10 +81,16 @@ def retro_predictions(rows: DataFrame, models: DirectModels) -> DataFrame:
     ``raw_pred`` is not clamped, and null on a series' first row; ``predicao_casos`` is the whole
     number shown to readers.
     """
-    next_week = F.expm1(F.col("log_lag1") + F.col("log_change"))
+    model = models.get(1)
+    before = {name: f"before_{name}" for name in ("log_lag1", *(model.features if model else ()))}
+    require_features(before, rows.columns)
+    if model:
+        model = replace(model, features=tuple(map(before.get, model.features)))
+    # Looking back comes first, while the rows are still sorted by series; scoring would lose that.
+    paired = rows.withColumns({new: F.lag(name).over(week_order()) for name, new in before.items()})
     return (
-        with_output(rows, models.get(1), "log_change")
-        .withColumn("raw_pred", F.lag(next_week).over(week_order()))
+        with_output(paired, model, "log_change")
+        .withColumn("raw_pred", F.expm1(F.col(before["log_lag1"]) + F.col("log_change")))
         .withColumn("predicao_casos", F.zeroifnull(F.col("raw_pred").cast("bigint")))
-        .drop("log_change")
+        .drop("log_change", *before.values())
     )

@@ -35,11 +35,15 @@ def with_future(weeks: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def with_targets(rows: DataFrame) -> DataFrame:
+    """Add the change in log cases up to each of the next four weeks; null where there is none."""
+    now = F.log1p("casos")
+    return rows.withColumns({target_name(h): F.log1p(ahead("casos", h)) - now for h in HORIZONS})
+
+
 def delta_targets(rows: DataFrame) -> DataFrame:
     """The rows that have four later weeks, labelled with the change in log cases up to each."""
-    now = F.log1p("casos")
-    targets = {target_name(horizon): F.log1p(ahead("casos", horizon)) - now for horizon in HORIZONS}
-    return rows.where(ahead("casos", max(HORIZONS)).isNotNull()).withColumns(targets)
+    return with_targets(rows.where(ahead("casos", max(HORIZONS)).isNotNull()))
 
 
 def split_by_year(rows: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,19 +35,28 @@ def with_week_or_null(records: DataFrame) -> DataFrame:
     return checked.withColumns(split_week_key("se"))
 
 
-def select_records(
-    records: DataFrame,
-    geocodes: Sequence[int] = (),
-    diseases: Sequence[str] = (),
-    weeks: tuple[int, int] | None = None,
-) -> DataFrame:
-    """The records of these places and diseases, in one ``YYYYWW`` range; all if none are named."""
-    for column, wanted in zip(SERIES, (geocodes, diseases)):
-        if wanted:
-            records = records.where(F.col(column).isin(*wanted))
-    if weeks:
-        records = dated_records(records).where(week_number().between(*weeks)).drop(*WEEK)
-    return records
+class Selection(NamedTuple):
+    """The places, diseases and ``YYYYWW`` range of weeks to work on; all, where none are named."""
+
+    geocodes: Sequence[int] = ()
+    diseases: Sequence[str] = ()
+    weeks: tuple[int, int] | None = None
+
+    def series(self, rows: DataFrame) -> DataFrame:
+        """The rows of the chosen places and diseases. The filter reaches the scan."""
+        for column, wanted in zip(SERIES, (self.geocodes, self.diseases)):
+            if wanted:
+                rows = rows.where(F.col(column).isin(*wanted))
+        return rows
+
+    def records(self, records: DataFrame) -> DataFrame:
+        """The raw records of the chosen places, diseases and weeks."""
+        if self.weeks:
+            records = dated_records(records).where(week_number().between(*self.weeks)).drop(*WEEK)
+        return self.series(records)
+
+
+EVERYTHING = Selection()
 
 
 def newest_records(records: DataFrame) -> DataFrame:

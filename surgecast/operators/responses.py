@@ -103,18 +103,18 @@ def once_per_response(weeks: DataFrame, key: Iterable[str] = ("response_id",)) -
 
 
 def as_raw_records(judged: DataFrame) -> DataFrame:
-    """The weeks of the good responses as unparsed records, with the case source as ``casos_est``.
+    """The weeks of the good responses as unparsed records, still without a record id.
 
-    Record ids rise within a response, so the later of two objects for one week still wins.
+    ``casos_est`` holds the text under the key that ``case_source`` names.
     """
     good = judged.where(F.col("verdict") == OK)
     keys = {"se": "SE", "casos": "casos"} | _SOURCE_KEYS | {key.lower(): key for key in _TEXT_KEYS}
     return good.select("*", F.posexplode("objects").alias("listed_at", "week")).selectExpr(
-        "shiftright(xxhash64(response_id), 1) + listed_at AS record_id",
-        "response_id AS pull_id",
+        "response_id",
         "listed_at",
         "pulled_at",
         *SERIES,
+        "case_source",
         "week[case_source] AS casos_est",
         *[f"week['{key}'] AS {name}" for name, key in keys.items()],
     )

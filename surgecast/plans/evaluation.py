@@ -1,4 +1,7 @@
-"""Queries that test the imported validation models on the years they did not learn from."""
+"""Queries that test the validation models on the years they did not learn from.
+
+They use the models trained into ``model_dir`` or, without one, the imported models.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -19,9 +22,9 @@ from surgecast.sources.tables import read_table
 _COMMON_MEASURES = ("n", "n_zero", "r2_log", "r2_orig", "mae", "mape")
 
 
-def direct_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def direct_backtest(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Every test week's prediction at all four horizons, beside what happened."""
-    return _full_backtest(spark, data_dir).select(
+    return _full_backtest(spark, data_dir, model_dir).select(
         *SERIES_WEEK,
         "horizon",
         "target_ano",
@@ -34,100 +37,119 @@ def direct_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def horizon_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def horizon_metrics(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Out-of-time R2, absolute and percentage error per horizon, beside a no-change forecast."""
     measures = (*_COMMON_MEASURES, "r2_log_naive", "mae_naive")
-    return accuracy.error_measures(_full_backtest(spark, data_dir), ["horizon"], measures)
+    predicted = _full_backtest(spark, data_dir, model_dir)
+    return accuracy.error_measures(predicted, ["horizon"], measures)
 
 
-def series_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_metrics(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Each series' own accuracy per horizon, to show where the forecast can be trusted."""
     measures = (*_COMMON_MEASURES, "mae_naive", "bias", "skill")
-    return accuracy.error_measures(_full_backtest(spark, data_dir), [*SERIES, "horizon"], measures)
+    predicted = _full_backtest(spark, data_dir, model_dir)
+    return accuracy.error_measures(predicted, [*SERIES, "horizon"], measures)
 
 
-def regional_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_metrics(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Accuracy per disease and horizon in each state and overall, to show planners their margin."""
     localities = read_table(spark, data_dir, "localities")
-    located = with_locality(_full_backtest(spark, data_dir), localities)
+    located = with_locality(_full_backtest(spark, data_dir, model_dir), localities)
     return accuracy.error_measures_by_state(located, _COMMON_MEASURES)
 
 
 def realtime_accuracy(
-    spark: SparkSession, data_dir: str, run_dates: Sequence[date] = DEFAULT_RUN_DATES
+    spark: SparkSession,
+    data_dir: str,
+    run_dates: Sequence[date] = DEFAULT_RUN_DATES,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """How the forecasts of past run dates compare with the cases known today.
 
     The backtest starts from revised figures and so flatters the models. These forecasts rest on
-    only what had been pulled by their date. Weeks that are still unknown are left out.
+    only what had been pulled by their date. Weeks that are still unknown are left out, and those
+    that were ``already_known`` on the run date, which only a stale series forecasts, stand apart.
     """
-    issued = forecast_as_of(spark, data_dir, run_dates)
-    compared = backtest.against_outcomes(issued, read_weeks(spark, data_dir))
+    issued = forecast_as_of(spark, data_dir, run_dates, model_dir=model_dir)
+    records = read_table(spark, data_dir, "alert_records")
+    compared = backtest.against_outcomes(issued, read_weeks(spark, data_dir), records)
     return accuracy.error_measures(
-        compared, ["run_date", "horizon"], (*_COMMON_MEASURES, "mae_naive", "bias")
+        compared, ["run_date", "horizon", "already_known"], (*_COMMON_MEASURES, "mae_naive", "bias")
     )
 
 
-def risk_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_confusion(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """How often the forecast risk level matched the one that followed: missed and false alarms."""
-    return accuracy.risk_confusion(_full_backtest(spark, data_dir))
+    return accuracy.risk_confusion(_full_backtest(spark, data_dir, model_dir))
 
 
-def warning_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def warning_lead_time(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """For each outbreak onset, how many weeks ahead the models warned of it."""
     weeks = accuracy.with_onsets(read_weeks(spark, data_dir))
-    models = load_direct_models(spark, data_dir, VALIDATION)
+    models = load_direct_models(spark, data_dir, VALIDATION, model_dir)
     return accuracy.warning_lead_time(_backtest(weeks, models, also_ahead=["is_onset"]))
 
 
-def peak_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_accuracy(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Week and height of each year's real peak beside those of the week+4 forecasts."""
-    models = headline_only(load_direct_models(spark, data_dir, VALIDATION))
+    models = headline_only(load_direct_models(spark, data_dir, VALIDATION, model_dir))
     return accuracy.peak_accuracy(_backtest(read_weeks(spark, data_dir), models))
 
 
-def turning_point_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def turning_point_accuracy(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """How often forecasts get the direction right in rises, declines and turning points."""
     weeks = accuracy.with_prior_move(read_weeks(spark, data_dir))
-    models = load_direct_models(spark, data_dir, VALIDATION)
+    models = load_direct_models(spark, data_dir, VALIDATION, model_dir)
     return accuracy.turning_point_accuracy(_backtest(weeks, models))
 
 
-def approx_forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_forecast_intervals(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """A 90% range around every current forecast, from the spread of its horizon's past errors."""
-    forecast = direct_forecast(spark, data_dir)
-    return accuracy.with_intervals(forecast, _full_backtest(spark, data_dir)).select(
+    forecast = direct_forecast(spark, data_dir, model_dir=model_dir)
+    return accuracy.with_intervals(forecast, _full_backtest(spark, data_dir, model_dir)).select(
         *SERIES, "horizon", "log_pred", "casos_pred", "q_low", "q_high", "casos_low", "casos_high"
     )
 
 
-def holdout_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_residuals(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Real against predicted cases, and the residual, for every test week of the single model."""
     examples = recursive_examples(read_weeks(spark, data_dir))
-    model = load_recursive_model(spark, data_dir, VALIDATION)
+    model = load_recursive_model(spark, data_dir, VALIDATION, model_dir)
     return backtest.holdout_residuals(examples, model).select(*backtest.RESIDUAL_COLUMNS)
 
 
-def validation_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation_timeline(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """History, test predictions and the recursive forecast on one log-scale axis per series."""
     examples = recursive_examples(read_weeks(spark, data_dir))
-    models = load_models(spark, data_dir)
+    models = load_models(spark, data_dir, model_dir=model_dir)
     predicted = backtest.holdout_residuals(examples, models.recursive(VALIDATION))
     paths = with_log_path(latest_state(examples), models.recursive(PRODUCTION))
     return charts.validation_timeline(examples, predicted, paths)
 
 
-def recursive_vs_direct(spark: SparkSession, data_dir: str) -> DataFrame:
+def recursive_vs_direct(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """The errors of the recursive and the direct forecast when both start from every test week."""
-    weeks, models = read_weeks(spark, data_dir), load_models(spark, data_dir, VALIDATION)
+    weeks, models = read_weeks(spark, data_dir), load_models(spark, data_dir, VALIDATION, model_dir)
     both = backtest.backtest_both_methods(
         weeks, models.direct(VALIDATION), models.recursive(VALIDATION)
     )
     return accuracy.compare_methods(both)
 
 
-def _full_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _backtest(read_weeks(spark, data_dir), load_direct_models(spark, data_dir, VALIDATION))
+def _full_backtest(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    return _backtest(read_weeks(spark, data_dir), load_direct_models(spark, data_dir, VALIDATION, model_dir))
 
 
 def _backtest(weeks: DataFrame, models: DirectModels, also_ahead: Sequence[str] = ()) -> DataFrame:

@@ -1,50 +1,59 @@
-"""Queries that explain the imported models and their forecasts."""
+"""Queries that explain models and their forecasts.
+
+They use the models trained into ``model_dir`` or, without one, the imported models.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from surgecast.columns import RECURSIVE_HORIZON
-from surgecast.models.catalog import MODEL_KEY, PRODUCTION, VALIDATION, loadable_trees
+from surgecast.models.catalog import MODEL_KEY, PRODUCTION, VALIDATION
 from surgecast.operators import importance
 from surgecast.operators.direct import headline_only
 from surgecast.operators.features import latest_features
 from surgecast.operators.labels import direct_test_examples, in_fold, recursive_examples
-from surgecast.plans.inputs import (
-    load_direct_models,
-    load_recursive_model,
-    read_model_tables,
-    read_weeks,
-)
+from surgecast.operators.records import EVERYTHING, Selection
+from surgecast.plans.inputs import load_direct_models, load_recursive_model, read_trees, read_weeks
 
 
-def gain_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def gain_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The ten features that each saved model gains most from."""
-    scores = importance.gain_scores(loadable_trees(*read_model_tables(spark, data_dir)))
+    scores = importance.gain_scores(read_trees(spark, data_dir, model_dir))
     leading = importance.leading_features(scores, MODEL_KEY)
     return leading.select(*MODEL_KEY, "place", "feature", "n_splits", "score")
 
 
-def shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def shapley_importance(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """The single model's ten features with the largest mean absolute Shapley value on test rows."""
-    model = load_recursive_model(spark, data_dir, VALIDATION)
+    model = load_recursive_model(spark, data_dir, VALIDATION, model_dir)
     rows = recursive_examples(read_weeks(spark, data_dir)).where(in_fold("test"))
     scores = importance.shapley_scores(rows, {RECURSIVE_HORIZON: model} if model else {})
     leading = importance.leading_features(scores, ["horizon"])
     return leading.select("place", "feature", "score", "mean_signed", "n_rows")
 
 
-def approx_shapley_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_shapley_by_horizon(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """How the weight of each feature shifts from the one-week to the four-week model.
 
     Table lookups make attribution cheap enough to use every test row, so the estimate has no
     sampling error. All four models are explained in one pass.
     """
     rows = direct_test_examples(read_weeks(spark, data_dir))
-    scores = importance.shapley_scores(rows, load_direct_models(spark, data_dir, VALIDATION))
+    scores = importance.shapley_scores(rows, load_direct_models(spark, data_dir, VALIDATION, model_dir))
     return scores.select("horizon", "feature", "n_rows", "score")
 
 
-def forecast_drivers(spark: SparkSession, data_dir: str, model_set: str = PRODUCTION) -> DataFrame:
+def forecast_drivers(
+    spark: SparkSession,
+    data_dir: str,
+    model_set: str = PRODUCTION,
+    model_dir: str | None = None,
+    only: Selection = EVERYTHING,
+) -> DataFrame:
     """What every feature contributes to each series' current week+4 forecast."""
-    models = headline_only(load_direct_models(spark, data_dir, model_set))
-    base = latest_features(read_weeks(spark, data_dir))
+    models = headline_only(load_direct_models(spark, data_dir, model_set, model_dir))
+    base = latest_features(read_weeks(spark, data_dir, only))
     return importance.contributions(base, models).drop("horizon")

@@ -3,22 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgecast.models.catalog import ModelCatalog, load_catalog
+from surgecast.models.catalog import ModelCatalog, load_catalog, loadable_trees
 from surgecast.models.ensemble import TreeEnsemble
+from surgecast.models.store import ModelStore
 from surgecast.operators.direct import DirectModels
-from surgecast.operators.records import clean_weeks
+from surgecast.operators.records import EVERYTHING, Selection, clean_weeks
 from surgecast.operators.watches import watched_series
-from surgecast.sources.tables import read_table
+from surgecast.sources.tables import read_available_records, read_table
 
 
-def read_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean weekly table of all raw records."""
-    return clean_weeks(read_table(spark, data_dir, "alert_records"))
+def read_weeks(spark: SparkSession, data_dir: str, only: Selection = EVERYTHING) -> DataFrame:
+    """The clean weekly table of the selected raw records."""
+    return clean_weeks(only.records(read_table(spark, data_dir, "alert_records")))
 
 
-def read_watched_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series of the watch list once."""
-    return watched_series(read_table(spark, data_dir, "watch_list"))
+def read_available_weeks(
+    spark: SparkSession, data_dir: str, only: Selection = EVERYTHING
+) -> DataFrame:
+    """As :func:`read_weeks`, less the optional columns that the files do not have."""
+    return clean_weeks(only.records(read_available_records(spark, data_dir)))
+
+
+def read_watched_series(
+    spark: SparkSession, data_dir: str, only: Selection = EVERYTHING
+) -> DataFrame:
+    """Each selected series of the watch list once."""
+    return watched_series(only.series(read_table(spark, data_dir, "watch_list")))
 
 
 def read_model_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -26,19 +36,34 @@ def read_model_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return read_table(spark, data_dir, "saved_models"), read_table(spark, data_dir, "model_trees")
 
 
-def load_models(spark: SparkSession, data_dir: str, model_set: str | None = None) -> ModelCatalog:
-    """The imported models of one set, or of all."""
+def read_trees(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """One row per tree of the models of :func:`load_models`, with its model's key and features."""
+    if model_dir:
+        return ModelStore(spark, model_dir).read().select("*", F.inline("trees")).drop("trees")
+    return loadable_trees(*read_model_tables(spark, data_dir))
+
+
+def load_models(
+    spark: SparkSession, data_dir: str, model_set: str | None = None, model_dir: str | None = None
+) -> ModelCatalog:
+    """One set of models, or all: those trained into ``model_dir``, or else the imported ones."""
+    if model_dir:
+        return ModelStore(spark, model_dir).load(model_set)
     heads, trees = read_model_tables(spark, data_dir)
     if model_set is not None:
         heads = heads.where(F.col("model_set") == model_set)
     return load_catalog(heads, trees)
 
 
-def load_direct_models(spark: SparkSession, data_dir: str, model_set: str) -> DirectModels:
-    """The four per-horizon models of an imported set; none unless all of them load."""
-    return load_models(spark, data_dir, model_set).direct(model_set)
+def load_direct_models(
+    spark: SparkSession, data_dir: str, model_set: str, model_dir: str | None = None
+) -> DirectModels:
+    """The four per-horizon models of a set; none unless all of them load."""
+    return load_models(spark, data_dir, model_set, model_dir).direct(model_set)
 
 
-def load_recursive_model(spark: SparkSession, data_dir: str, model_set: str) -> TreeEnsemble | None:
-    """The single model of an imported set, if it loads."""
-    return load_models(spark, data_dir, model_set).recursive(model_set)
+def load_recursive_model(
+    spark: SparkSession, data_dir: str, model_set: str, model_dir: str | None = None
+) -> TreeEnsemble | None:
+    """The single model of a set, if it loads."""
+    return load_models(spark, data_dir, model_set, model_dir).recursive(model_set)

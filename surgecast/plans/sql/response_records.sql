@@ -1,5 +1,5 @@
 -- uses: judged_responses
-SELECT response_id AS pull_id, listed_at, pulled_at, geocode, disease,
+SELECT response_id, listed_at, pulled_at, geocode, disease, case_source,
        o ->> case_source AS casos_est, o ->> 'SE' AS se, o ->> 'casos' AS casos,
        o ->> 'tempmed' AS tempmed, o ->> 'tempmin' AS tempmin, o ->> 'tempmax' AS tempmax,
        o ->> 'umidmed' AS umidmed, o ->> 'umidmin' AS umidmin, o ->> 'umidmax' AS umidmax,

@@ -27,10 +27,15 @@ class RequestStream(StreamJob):
 
     @classmethod
     def from_tables(
-        cls, spark: SparkSession, out_dir: str, data_dir: str, model_set: str = PRODUCTION
+        cls,
+        spark: SparkSession,
+        out_dir: str,
+        data_dir: str,
+        model_set: str = PRODUCTION,
+        model_dir: str | None = None,
     ) -> "RequestStream":
-        """Answer requests with the imported models in ``data_dir``."""
-        return cls(spark, out_dir, load_direct_models(spark, data_dir, model_set))
+        """Answer requests with the models in ``model_dir``, or else the imported ones."""
+        return cls(spark, out_dir, load_direct_models(spark, data_dir, model_set, model_dir))
 
     def apply(self, batch: DataFrame) -> None:
         answered = payloads.answer_requests(payloads.judge_requests(batch), self.models)

@@ -76,10 +76,15 @@ class RiskChangeStream(StreamJob):
 
     @classmethod
     def from_tables(
-        cls, spark: SparkSession, out_dir: str, data_dir: str, model_set: str = PRODUCTION
+        cls,
+        spark: SparkSession,
+        out_dir: str,
+        data_dir: str,
+        model_set: str = PRODUCTION,
+        model_dir: str | None = None,
     ) -> "RiskChangeStream":
-        """Log risk changes with the imported models and the protocols in ``data_dir``."""
-        models = load_direct_models(spark, data_dir, model_set)
+        """Log risk changes with the models in ``model_dir``, or else the imported ones."""
+        models = load_direct_models(spark, data_dir, model_set, model_dir)
         return cls(spark, out_dir, models, read_table(spark, data_dir, "risk_protocols"))
 
     def apply(self, batch: DataFrame) -> None:

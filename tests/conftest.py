@@ -10,7 +10,7 @@ from tests import builders, odd_rows
 
 @pytest.fixture(scope="session")
 def spark():
-    session = get_session(local_cores=8, local_memory="6g")
+    session = get_session(local_cores=int(os.environ.get("TEST_CORES", 4)), local_memory="6g")
     session.sparkContext.setLogLevel("ERROR")
     # No result may depend on the session's time zone, so the tests run in an awkward one.
     session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
@@ -19,6 +19,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small_tables() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 

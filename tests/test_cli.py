@@ -1,12 +1,15 @@
 """The command line, from saved source answers to a served forecast."""
 
 import json
+import math
 
 import pytest
 
 from surgecast import cli
+from surgecast.models.ensemble import TreeEnsemble
+from surgecast.models.store import ModelStore
 from surgecast.sources.stored import KeyedTable, StoredTable
-from tests.builders import record, wave, week_keys
+from tests.builders import frame, payload, record, request, series, wave, week_keys, write_tables
 
 
 @pytest.fixture
@@ -26,7 +29,7 @@ def test_one_city_from_pull_to_forecast(spark, run, tmp_path):
         (folder / "pull.json").write_text(body)
 
     data, models = f"--data-dir {tmp_path}/data", f"--model-dir {tmp_path}/models"
-    run(f"import-pull-files --landing-dir {tmp_path}/pulls {data} --geocodes 1 2")
+    run(f"import-saved-pulls --landing-dir {tmp_path}/pulls {data} --geocodes 1 2")
     run(f"train-production-models {data} {models}")
     protocols = spark.createDataFrame([("CRISE", "Act.")], "risk_status string, protocol string")
     protocols.write.parquet(f"{tmp_path}/data/risk_protocols.parquet")
@@ -52,3 +55,26 @@ def test_a_stream_drains_a_json_landing_folder(spark, run, tmp_path):
 def test_missing_input_ends_with_a_message(run, tmp_path):
     with pytest.raises(SystemExit, match="cannot read alert_records"):
         run(f"clean-weeks --data-dir {tmp_path}")
+
+
+def test_commands_serve_chosen_places_from_a_model_folder(spark, run, tmp_path):
+    level = TreeEnsemble(("log_lag1",), math.log(8.5))
+    change = TreeEnsemble(("log_lag1",), 0.0)
+    models = {("production", horizon): change if horizon else level for horizon in range(5)}
+    ModelStore(spark, f"{tmp_path}/models").save(models)
+    records = [row for place in (1, 2) for row in series(202601, 16, geocode=place, casos_est="60.5")]
+    watches = [{"watch_id": place, "geocode": place, "disease": "dengue"} for place in (1, 2)]
+    requests = [request(payload(casos_lag1=70.5))]
+    write_tables(tmp_path, alert_records=records, watch_list=watches, forecast_requests=requests)
+    frame(spark, "alert_records", records).write.parquet(f"{tmp_path}/in")
+
+    shared = f"--data-dir {tmp_path} --model-dir {tmp_path}/models"
+    run(f"follow-outlook {shared} --geocodes 2 --landing-dir {tmp_path}/in --out-dir {tmp_path}/a")
+    run(f"recursive-forecast {shared} --geocodes 2 --save {tmp_path}/b")
+    run(f"score-requests {shared} --save {tmp_path}/c")
+
+    [outlook] = KeyedTable(spark, f"{tmp_path}/a/outlook", ["geocode", "disease"]).read().collect()
+    assert (outlook.geocode, outlook.future_casos) == (2, [60] * 4)
+    steps = StoredTable(spark, f"{tmp_path}/b").read().collect()
+    assert [(row.geocode, row.casos_pred) for row in steps] == [(2, pytest.approx(7.5))] * 4
+    assert StoredTable(spark, f"{tmp_path}/c").read().first().casos_sem4 == 70

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from surgecast.operators import payloads
-from surgecast.plans import cleaning, evaluation, features, forecasting
+from surgecast.plans import cleaning, evaluation, explanation, features, forecasting
 from surgecast.plans.inputs import load_direct_models
 from surgecast.sources.tables import read_table
 
@@ -61,3 +61,31 @@ def test_answers_and_rejections_parse_payloads_once(spark, small_tables):
 def test_rankings_are_cut_before_their_shuffle(spark, small_tables):
     plan = executed_plan(forecasting.top_risk_localities(spark, small_tables))
     assert "row_number(), 10, Partial" in plan
+
+
+@pytest.mark.parametrize(
+    ("query", "n_shuffles"),
+    [(forecasting.retro_predictions, 2), (forecasting.recent_weeks, 2), (cleaning.case_revisions, 3)],
+)
+def test_no_shuffle_is_repeated(spark, small_tables, query, n_shuffles):
+    assert executed_plan(query(spark, small_tables)).count("Exchange hashpartitioning") == n_shuffles
+
+
+def test_bodies_are_parsed_once_and_are_no_shuffle_key(spark, small_tables, monkeypatch):
+    plans, materialize = [], forecasting.materialize
+
+    def watched(rows, purpose):
+        plans.append(executed_plan(rows))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(forecasting, "materialize", watched)
+    for query in (forecasting.outlook_from_responses, cleaning.response_records):
+        plans.clear()
+        plan = executed_plan(query(spark, small_tables)) + "".join(plans)
+        assert plan.count("from_json(") == 1
+        assert not re.search(r"hashpartitioning\([^)]*body", plan)
+
+
+def test_shapley_values_are_summed_before_they_leave_python(spark, small_tables):
+    plan = executed_plan(explanation.shapley_importance(spark, small_tables))
+    assert "MapInArrow" in plan and "Generate" not in plan
