@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surgecast.llm.support.columns import literal_array, spare_names, using, word_count
+from surgecast.operators.numbering import numbered
 from surgecast.sources.scratch import materialize
 
 Schedule = Callable[[DataFrame], DataFrame]
@@ -50,7 +51,8 @@ def cycling_schedule(cycle: Sequence[float] = (1, 2, 3), tilt: float = 0.5) -> S
         mean = F.get(literal_array(cycle, "double"), (F.col("rank") % len(cycle)).cast("int"))
         swing = F.greatest(tilt * (mean - sum(cycle) / len(cycle)), -mean)
         curve = F.array(mean - swing, mean + swing)
-        return _ranked(sources).withColumn("weights", curve).drop("rank")
+        ranked = numbered(sources, "rank", F.asc_nulls_last("source"))
+        return ranked.withColumn("weights", curve).drop("rank")
 
     return schedule
 
@@ -146,8 +148,8 @@ def _running_integral(weights: Column) -> Column:
 
 def _capped_target(sources: DataFrame, budget: float, max_epochs: int) -> Column:
     """Raise the words per unit of weight until the sources below their caps take all the rest."""
-    weight, cap = F.element_at("demand", -1), F.col("source_size") * float(max_epochs)
-    level = 0.0
+    weight = F.element_at("demand", -1) / (F.size("weights") - 1)
+    cap, level = F.col("source_size") * float(max_epochs), 0.0
     while True:
         full = weight * level > cap
         left, open_weight = sources.agg(
@@ -169,14 +171,3 @@ def _moment(share: Column, source: Column) -> Column:
         return (stretch + 2 * rest / (start + reached)) / (F.size(weights) - 1)
 
     return using(F.size(F.filter(source.demand, lambda passed: passed < area)) - 1, within)
-
-
-def _ranked(sources: DataFrame) -> DataFrame:
-    """Number the sources from 0 in order. Only one row per partition meets in a single task."""
-    in_order = sources.orderBy(F.asc_nulls_last("source"))
-    parts = materialize(in_order.withColumn("part", F.spark_partition_id()), "source-order")
-    earlier = F.sum("count").over(Window.orderBy("part")) - F.col("count")
-    starts = parts.groupBy("part").count().select("part", earlier.alias("start"))
-    place = F.row_number().over(Window.partitionBy("part").orderBy(F.asc_nulls_last("source")))
-    ranked = parts.join(starts, "part").withColumn("rank", F.col("start") + place - 1)
-    return ranked.drop("part", "start")
