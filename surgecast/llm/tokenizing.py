@@ -7,7 +7,7 @@ exactly the result of tokenizing the whole text.
 
 import json
 import os
-from itertools import batched, chain, pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from surgecast.llm.support.arrays import binary_slices, offsets_of, text_bytes,
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 MAX_REMEMBERED_BYTES = 200 << 20
 _BYTES_PER_ENTRY = 130
+_WORDS_PER_RUN = 128
 
 # The first UTF-8 bytes that no white space character starts with.
 _STARTS_VISIBLE = np.isin(np.arange(256), np.r_[0x21:0x7F, 0xC3:0xE1, 0xE4:0xF5])
@@ -53,6 +54,8 @@ class Encoder:
     """Turns texts into ids inside a task. The strings of special tokens are ordinary text."""
 
     def __init__(self, shared: Broadcast):
+        # Spark already runs a task per core; the tokenizer's own threads would only compete.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._shared = shared.value
         self._shared["tokenizer"].encode_special_tokens = True
 
@@ -65,7 +68,8 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
 
         words = binary_slices(data, cuts).dictionary_encode()
-        encoded = pa.array(self._encode_words(words.dictionary.to_pylist()), pa.large_binary())
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        encoded = pa.array(self._encode_words(distinct), pa.large_binary())
         packed, word_bounds = text_bytes(encoded.take(words.indices))
         return np.split(packed.view("<u4"), word_bounds[np.searchsorted(cuts, bounds[1:-1])] // 4)
 
@@ -76,27 +80,34 @@ class Encoder:
         return after[shared["ends_line"][ids[after]] | shared["starts_word"][ids[after + 1]]] + 1
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        shared, remembered = self._shared, self._shared["remembered"]
-        if shared["remembered_bytes"] > MAX_REMEMBERED_BYTES:
-            remembered.clear()
-            shared["remembered_bytes"] = 0
-        spaced, leading = [], []
-        for word in words:
-            if word not in remembered:
-                joins = len(word) > 1 and word[0] == ord(" ") and _STARTS_VISIBLE[word[1]]
-                (spaced if joins else leading).append(word)
-
-        # Words that begin at a safe cut are sent in runs, and their ids parted again by length.
-        runs = [run.decode() for run in chain(map(b"".join, batched(spaced, 128)), leading)]
-        encode = shared["tokenizer"].encode_batch_fast
-        encodings = (each for some in batched(runs, 32) for each in encode(some, False, False))
-        ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), "<u4")
-        new, packed = spaced + leading, ids.tobytes()
-        word_ends = offsets_of([len(word) for word in new])
-        ends = 4 * np.searchsorted(offsets_of(shared["byte_lengths"][ids]), word_ends)
-        remembered.update(zip(new, (packed[start:end] for start, end in pairwise(ends.tolist()))))
-        shared["remembered_bytes"] += _BYTES_PER_ENTRY * len(new) + word_ends[-1] + len(packed)
-        return [remembered[word] for word in words]
+        """The packed ids of distinct words. The memory keeps the earliest, which are the commonest."""
+        shared = self._shared
+        encoded = list(map(shared["remembered"].get, words))
+        new = [at for at, ids in enumerate(encoded) if ids is None]
+        spellings = [words[at] for at in new]
+        merged = self._merge(spellings)
+        for at, ids in zip(new, merged):
+            encoded[at] = ids
+        if shared["remembered_bytes"] < MAX_REMEMBERED_BYTES:
+            shared["remembered"].update(zip(spellings, merged))
+            shared["remembered_bytes"] += _BYTES_PER_ENTRY * len(new)
+            shared["remembered_bytes"] += sum(map(len, chain(spellings, merged)))
+        return encoded
+
+    def _merge(self, words: list[bytes]) -> list[bytes]:
+        """Words that begin at a safe cut are tokenized in runs, and their ids parted by length."""
+        joined, bounds = b"".join(words), offsets_of(list(map(len, words)))
+        data, starts = np.frombuffer(joined + b" ", np.uint8), bounds[:-1]
+        joins = (data[starts] == ord(" ")) & _STARTS_VISIBLE[data[starts + 1]] & (np.diff(bounds) > 1)
+        joins[::_WORDS_PER_RUN] = False
+        runs = (joined[a:b].decode() for a, b in pairwise([*starts[~joins], len(joined)]))
+
+        encode = self._shared["tokenizer"].encode_batch_fast
+        pieces = (encode([run], add_special_tokens=False)[0].ids for run in runs)
+        ids = np.fromiter(chain.from_iterable(pieces), "<u4")
+        ends = 4 * np.searchsorted(offsets_of(self._shared["byte_lengths"][ids]), bounds)
+        packed = ids.tobytes()
+        return [packed[start:end] for start, end in pairwise(ends.tolist())]
 
 
 def _require_plain_byte_level(settings: dict, path: str) -> None:
