@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from surgecast.llm.prefix_filter import Member, Similarity, all_links, reordered, spanning_links
 from surgecast.llm.support.arrays import offsets_of
-from surgecast.llm.support.columns import spare_names
+from surgecast.llm.support.columns import spare_names, splittable
 from surgecast.llm.support.components import connected_components
 from surgecast.llm.support.word_blocks import (
     Block,
@@ -222,7 +222,7 @@ def _family_seats(sets: DataFrame, cell_shingles: int) -> DataFrame:
         F.count("*").alias("members"),
         F.min(F.struct("rarity", "node"))["node"].alias("anchor"),
     )
-    return seats.join(families, "family")
+    return seats.join(splittable(families), "family")
 
 
 def _family_meetings(seats: DataFrame) -> DataFrame:
@@ -244,7 +244,7 @@ def _component_ranks(sets: DataFrame, parents: DataFrame) -> DataFrame:
     rooted = rooted.select("node", F.coalesce("parent", "node").alias("root"))
     magnitude = F.floor(F.log2(F.coalesce("count", F.lit(0)) + 1))
     rank = F.shiftleft(magnitude, 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64("root"), 7))
-    return rooted.join(sizes, "root", "left").select("node", rank.alias("rank"))
+    return rooted.join(splittable(sizes), "root", "left").select("node", rank.alias("rank"))
 
 
 def _placed(seats: DataFrame, ranks: DataFrame) -> DataFrame:
@@ -274,7 +274,7 @@ def _visits(sets: DataFrame, placed: DataFrame, similarity: Similarity) -> DataF
         .agg(F.min("rank").alias("bottom"), F.max("rank").alias("top"))
         .where("bottom < top")
     )
-    postings = postings.join(contested, "token")
+    postings = postings.join(splittable(contested), "token")
     offers = postings.groupBy("token", "cell").agg(
         F.max("rank").alias("host_rank"),
         F.min("size").alias("host_size"),
@@ -294,7 +294,7 @@ def _visit_meetings(placed: DataFrame, visits: DataFrame, cell_shingles: int) ->
     """A cell with many guests receives them in several lanes, with its own sets in each."""
     lanes = visits.groupBy("cell").agg(_lane_count(cell_shingles))
     hosts = placed.join(lanes, "cell").withColumn("lane", F.explode(_every_lane()))
-    guests = visits.join(lanes, "cell").withColumn("lane", _own_lane())
+    guests = visits.join(splittable(lanes), "cell").withColumn("lane", _own_lane())
     return (
         hosts.withColumn("is_host", F.lit(True))
         .unionByName(guests.withColumn("is_host", F.lit(False)))

@@ -28,6 +28,15 @@ def spare_names(rows: DataFrame, *stems: str) -> list[str]:
     return [prefix + stem for stem in stems]
 
 
+def splittable(totals: DataFrame) -> DataFrame:
+    """Per-key totals in a form that lets Spark split a hot key when they are joined back.
+
+    Spark splits a skewed join only if both sides are shuffled for it, which totals that still lie
+    partitioned by their key would not be.
+    """
+    return totals.hint("rebalance")
+
+
 def literal_array(values: Sequence, element_type: str) -> Column:
     """A constant array that reaches the JVM in one call, however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -5,19 +5,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from surgecast.llm.support.columns import splittable
+
 
 def connected_components(links: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``(node, parent)`` for every linked node but the smallest of its component, the parent.
 
     ``links`` has two integer columns, and ``keep`` stores a table. In each step every node hangs
     itself on its smallest neighbour's smallest neighbour, and its other links move down to their
-    ends' new parents. Paths halve, links never multiply, and a hub is only ever aggregated
-    partially or joined, so Spark can spread it over tasks.
+    ends' new parents. Paths halve, links never multiply, and the many children of one parent meet
+    it in a join that Spark can spread over tasks.
     """
     edges = keep(_downward(links))
     while True:
         lowest = edges.groupBy("node").agg(F.min("parent").alias("own"))
-        seen = edges.join(lowest, "node").join(lowest.toDF("parent", "above"), "parent", "left")
+        above = splittable(lowest.toDF("parent", "above"))
+        seen = edges.join(lowest, "node").join(above, "parent", "left")
         is_own = F.col("own") == F.col("parent")
         moved = keep(
             seen.select(
