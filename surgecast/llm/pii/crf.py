@@ -67,7 +67,7 @@ def propagate(tagger: Tagger, graph: Graph, sweeps: int = SWEEPS) -> tuple[np.nd
 
 
 def train(
-    texts: list[str], spans: Sequence[Sequence[Span]], steps: int = 50, ridge: float = 0.1
+    texts: list[str], spans: Sequence[Sequence[Span]], steps: int = 60, ridge: float = 0.1
 ) -> Tagger:
     """Climb the likelihood of the spans by Adam at a falling rate, with beliefs as marginals."""
     graph = build_graph(texts)
@@ -76,8 +76,9 @@ def train(
     emissions = np.zeros((len(truth), N_FEATURES), np.float32)
     couplings = np.zeros((len(EDGE_KINDS), len(truth), len(truth)), np.float32)
     tagger, momenta, squares = Tagger(kinds, emissions, couplings), [0.0, 0.0], [0.0, 0.0]
-    # Edges reward agreement on a personal label only; repeats never argue that a word is harmless.
-    agreeing = np.diag(np.arange(len(truth)) > 0)
+    # Edges only reward agreement, and only successive mentions may agree that a word is harmless.
+    is_personal = np.arange(len(truth)) > 0
+    agreeing = [np.diag(is_personal | (kind == "next mention")) for kind in EDGE_KINDS]
 
     for rate in np.linspace(0.5, 0, steps, endpoint=False):
         beliefs, cavities = propagate(tagger, graph)

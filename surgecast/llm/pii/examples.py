@@ -28,7 +28,7 @@ _PLAIN_PHRASES = (
 Piece = tuple[str, str | None]
 
 
-def made_up_examples(count: int = 500, seed: int = 0) -> tuple[list[str], list[list[Span]]]:
+def made_up_examples(count: int = 900, seed: int = 0) -> tuple[list[str], list[list[Span]]]:
     """``count`` texts and the personal spans in each."""
     rng = random.Random(seed)
     texts, spans = [], []
@@ -66,7 +66,7 @@ def _person(rng: random.Random) -> list[list[Piece]]:
     naming = _cue(rng, "naming") + rng.choice((" ", ": ", " is ", ", ", ",\n"))
     lead, name = rng.choice(
         [(title, family), (title, f"{given} {family}"), (naming, f"{given} {family}")]
-        + [(naming, given), ("", f"{known} {family}")]
+        + [(naming, given), *[("", f"{known} {family}")] * 2]
     )
     forms = (name, name.split()[0], *[name.split()[-1]] * 4, name.split()[-1].upper())
     repeats = [[(rng.choice(forms), "name")] for _ in range(rng.choice((0, 1, 1, 2, 4, 9)))]

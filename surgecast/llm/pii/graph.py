@@ -117,6 +117,7 @@ def build_graph(texts: list[str]) -> Graph:
     before, after = tokens.gap_before[nodes], at(tokens.gap_before, 1)
     spelling = tokens.spelling[nodes]
     stutters = (spelling == at(tokens.spelling, -1)) | (spelling == at(tokens.spelling, 1))
+    opens_name = (cue[0] == _GIVEN) & (after == 0) & (later == shape) & ~stutters
     previous = 2 * earlier + (before == 0)
     in_figure = [(side == _DIGIT) & (shape == _DIGIT) for side in (earlier, later)]
     # A template whose first part is 0 does not apply to the token, and its other parts are ignored.
@@ -128,6 +129,7 @@ def build_graph(texts: list[str]) -> Graph:
         [cue[0]],
         [cue[0], later, after == 0],
         [cue[1], lengths[1]],
+        [opens_name],
         [cue[1]],
         [cue[1], before],
         [cue[2], previous],
@@ -143,9 +145,9 @@ def build_graph(texts: list[str]) -> Graph:
     ends_sentence = (before[1:] & _STOP > 0) & (start[1:] - end[:-1] > 1)
     parted = ends_sentence | (before[1:] & (_NEWLINE | _COMMA) > 0)
     adjacent = np.flatnonzero((np.diff(nodes) == 1) & ~parted)
-    opens_name = (cue[0] == _GIVEN) & (after == 0) & (later & _UPPER > 0)
-    announces = [(kind > 0) & (kind != _PASSES_LUHN) for kind in cue]
-    introduced = opens_name | announces[1] | ((announces[2] | announces[3]) & (before == 0))
+    announces = [(kind > 0) & (kind < _GIVEN) for kind in cue]
+    runs_on = (announces[2] | announces[3] | (cue[1] == _GIVEN)) & (before == 0)
+    introduced = (opens_name | announces[1] | runs_on) & ~stutters
     edges = [(adjacent, adjacent + 1), *_skip_edges(doc, spelling, introduced)]
     return Graph(doc, start, end, np.array(features), edges)
 
@@ -170,17 +172,18 @@ def _feature(template: int, shape: np.ndarray, first: np.ndarray, *rest: np.ndar
 
 
 def _skip_edges(doc: np.ndarray, spelling: np.ndarray, introduced: np.ndarray):
-    """Tie each mention of a word to the next one, and to the first that a cue introduces.
+    """Tie each mention of a word to the first that a cue introduces, or else to the next one.
 
     Mentions may differ in case and accents. The edges are linear in their number.
     """
     order = np.lexsort((spelling, doc))
     is_new = np.ones(len(order), bool)
     is_new[1:] = (np.diff(doc[order]) != 0) | (np.diff(spelling[order]) != 0)
-    repeats, word = np.flatnonzero(~is_new), np.cumsum(is_new) - 1
+    word = np.cumsum(is_new) - 1
 
     first_introduced = np.full(len(order), len(order))
     np.minimum.at(first_introduced, word[introduced[order]], order[introduced[order]])
     hub = first_introduced[word]
     tied = (hub < len(order)) & (hub != order)
+    repeats = np.flatnonzero(~is_new & (hub == len(order)))
     return (order[repeats - 1], order[repeats]), (hub[tied], order[tied])
