@@ -5,6 +5,8 @@ tables. All but the last return the columns that they were given, extra ones inc
 stage turns an empty table into an empty one. The operators' docstrings give the details.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from surgecast.llm.packing import pack_documents, stored_order
 from surgecast.llm.pii.detection import default_tagger, mask_personal_data
 from surgecast.llm.quality import drop_low_quality
 from surgecast.llm.queries import END_OF_DOCUMENT, read_corpus_table, training_labels
+from surgecast.session import get_session
 from surgecast.sources.scratch import materialize, scratch_tables
 
 
@@ -78,3 +81,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in preparing:
             docs = keep(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir), "packed-corpus")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("out_dir", help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(get_session(), arguments.data_dir).write.parquet(arguments.out_dir)

@@ -84,13 +84,15 @@ class DualTreeSearch:
         pending = [(0, np.array([0]))]
         while pending:
             group, nodes = pending.pop()
-            rows, n_children = slice(queries.start[group], queries.stop[group]), queries.n_children[group]
+            rows = slice(queries.start[group], queries.stop[group])
+            n_children = queries.n_children[group]
             while len(nodes):
                 bounds = self._bounds(group, data, nodes, lengths)
                 by_bound = np.argsort(-bounds)
                 nodes = nodes[by_bound[bounds[by_bound] >= self.scores[rows, -1].min()]]
                 # The wider side descends; of the data nodes, the more promising half goes first.
-                wide = np.flatnonzero((data.radius[nodes] >= queries.radius[group]) | (not n_children))
+                is_wider = data.radius[nodes] >= queries.radius[group]
+                wide = np.flatnonzero(is_wider | (not n_children))
                 if not len(wide):
                     break
                 chosen = wide[: max(len(wide) // 2, 8)]

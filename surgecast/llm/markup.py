@@ -114,7 +114,8 @@ def _scan(html: str) -> tuple[list[Token], list[_Element]]:
             while n_open[name] and close() != name:
                 pass
         elif name not in _VOID and not (attributes.endswith("/") and name not in INLINE):
-            if name not in INLINE and stack and stack[-1].name in ("p", "li" if name == "li" else ""):
+            innermost = stack[-1].name if stack else None
+            if innermost == "p" and name not in INLINE or innermost == name == "li":
                 close()
             stack.append(_Element(name, _zone(name, attributes, n_open["article"]), len(tokens)))
             elements.append(stack[-1])
@@ -128,7 +129,7 @@ def _scan(html: str) -> tuple[list[Token], list[_Element]]:
 
 def _decoded(raw: str) -> str:
     """Decode character references. One with absurdly many digits stands for U+FFFD."""
-    return unescape(re.sub(r"&#[0-9]{32,};?", "�", raw)) if "&" in raw else raw
+    return unescape(re.sub(r"&#[0-9]{32,};?", "\ufffd", raw)) if "&" in raw else raw
 
 
 def _zone(name: str, attributes: str, in_article: int) -> str | None:
@@ -159,7 +160,8 @@ def _article_span(tokens: list[Token], elements: list[_Element]) -> range | None
         before.append(before[-1] + (0 if token.zone else token.n_words))
     for name in ("article", "main"):
         spans = [(e.start, e.stop) for e in elements if e.name == name]
-        n_words, start, stop = max(((before[b] - before[a], a, b) for a, b in spans), default=(0,) * 3)
+        sized = [(before[stop] - before[start], start, stop) for start, stop in spans]
+        n_words, start, stop = max(sized, default=(0, 0, 0))
         if n_words > _MIN_ARTICLE_SHARE * before[-1]:
             return range(start, stop)
     return None

@@ -21,14 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surgecast.llm.support.arrays import binary_slices, joined_ranges, offsets_of, slices_by_bytes
-from surgecast.llm.support.columns import last_at_most, text_or_empty
+from surgecast.llm.support.columns import text_or_empty
 from surgecast.llm.support.histogram import even_ranges, range_number
 from surgecast.llm.tokenizing import Encoder, share_tokenizer
 
 BLOCK_TOKENS = 4_000_000
 _ENCODE_BYTES = 4 << 20
 _SEQUENCE_BITS = 32
-_ROW_BITS = 36
+_ROW_BITS = 32
+_PART_FILE = r"^part-(\d+)-.*[-.]c(\d{3})\."
 _PIECES = (
     "id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 )
@@ -93,7 +94,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, max_tokens: int = 2048) -> DataFrame:
-    """One row per sequence: ``n_tokens`` and its ``ids``, padded unless it is a power of two long."""
+    """One row per sequence: ``n_tokens`` and ``ids``, padded unless a power of two long."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "ids")))
     joined = F.aggregate(in_order, F.lit(b""), lambda ids, piece: F.concat(ids, piece.ids))
     n_tokens = F.sum("length")
@@ -103,19 +104,18 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, max_tokens: int = 2048) -
 
 
 def stored_order(docs: DataFrame, otherwise: Column) -> Column:
-    """The order of rows read from Parquet, by file name and row; for other rows, ``otherwise``.
+    """The order in which Spark wrote these Parquet rows; for any other rows, ``otherwise``.
 
-    Spark does not keep this order by itself when it deals the files to tasks.
+    Spark does not keep that order by itself when it deals the files to tasks.
     """
     try:
         source = docs.metadataColumn("_metadata")
         docs.select(source.row_index)
     except AnalysisException:
         return otherwise
-    paths = sorted(file.partition(":")[2].lstrip("/") for file in docs.inputFiles())
-    path = F.regexp_replace(source.file_path, "^[^:]*:/*", "")
-    file_number = last_at_most(path, paths, "string").cast("long")
-    return F.shiftleft(file_number, _ROW_BITS) + source.row_index
+    numbers = (F.regexp_extract(source.file_name, _PART_FILE, group) for group in (1, 2))
+    task, file = (number.try_cast("long") for number in numbers)
+    return F.coalesce(F.shiftleft(task * 1000 + file, _ROW_BITS) + source.row_index, otherwise)
 
 
 def best_cuts(places: list[int], penalties: list[int], max_tokens: int) -> list[int]:

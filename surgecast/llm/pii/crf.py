@@ -53,7 +53,7 @@ def propagate(tagger: Tagger, graph: Graph, sweeps: int = SWEEPS) -> tuple[np.nd
     n_nodes = own.shape[1]
     ends = [nodes for edges in graph.edges for nodes in edges]
     shares = [(1 / np.bincount(nodes)[nodes]).astype(own.dtype) for nodes in ends]
-    tables = [table for potentials in np.exp(tagger.couplings) for table in (potentials, potentials.T)]
+    tables = [table for forward in np.exp(tagger.couplings) for table in (forward, forward.T)]
 
     beliefs, heard = own, [0] * len(ends)
     for _ in range(sweeps):

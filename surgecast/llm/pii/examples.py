@@ -7,6 +7,7 @@ look alike but are not personal.
 
 import random
 import string
+from itertools import filterfalse
 
 from surgecast.llm.pii.graph import CUES
 from surgecast.llm.pii.patterns import Span, is_card_number
@@ -15,14 +16,18 @@ _COMMON = "the of and to in is that for it as with was on be by der die und le l
 _NUMBER_FORMS = ("###-###-####", "(###) ###-####", "###.###.####", "###-##-####")
 _CUED_NUMBER_FORMS = ("#########", "##########", "#### ######", "## ## ## ## ##", "X########")
 _PLAIN_FORMS = (
-    "#", "##", "###", "####", "#####", "#.#", "##.##", "#,###", "###,###", "####-##-##", "##:##",
-    "##/##/####", "####-####", "###-###", "#.#.#", "#" * 9, "#" * 10, "#" * 13, "#" * 16, "v#", "B##",
-    "#### #### #### ####", "####-####-####-####", "###.###.###.###", "(####)", "##th",
+    *("#" * length for length in (1, 2, 3, 4, 5)),
+    *("#.#", "##.##", "#,###", "###,###", "####-##-##", "##:##", "##/##/####"),
+    *("####-####", "###-###", "#.#.#"),
+    *("#" * length for length in (9, 10, 13, 16)),
+    *("v#", "B##", "#### #### #### ####", "####-####-####-####", "###.###.###.###"),
+    *("(####)", "##th"),
 )
 _PLAIN_PHRASES = (
-    "Dear Customer,", "the key to success", "a token of thanks", "the secret garden", "Contact Us",
-    "the name of the game", "take into account that", "call it a day", "Key Points", "Sir, please",
-    "the password is wrong", "the key is that", "Account Settings", "we miss them", "Name and date",
+    *("Dear Customer,", "the key to success", "a token of thanks", "the secret garden"),
+    *("Contact Us", "the name of the game", "take into account that", "call it a day"),
+    *("Key Points", "Sir, please", "the password is wrong", "the key is that"),
+    *("Account Settings", "we miss them", "Name and date"),
 )
 
 Piece = tuple[str, str | None]
@@ -99,7 +104,7 @@ def _lookalike(rng: random.Random) -> list[list[Piece]]:
     text = rng.choice(
         [" ".join(words).title(), words[0].title(), " ".join(words).upper(), _checksum(rng)]
         + ["!! ".join(words).upper(), rng.choice((" ", ". ", ", ")).join([words[0].title()] * 6)]
-        + [rng.choice(_PLAIN_PHRASES), *(figure for figure in figures if not is_card_number(figure))]
+        + [rng.choice(_PLAIN_PHRASES), *filterfalse(is_card_number, figures)]
     )
     return [[(text, None)]] * rng.choice((1, 1, 1, 2, 3, 8))
 

@@ -151,7 +151,7 @@ def quantile_cut(
 
 
 def with_verdict(strengths: DataFrame, cut: float, keep_from: float = KEEP_FROM) -> DataFrame:
-    """Add, or replace, a ``score`` from 0 to 1 that is ``keep_from`` at the cut, and ``predicted``."""
+    """Set ``score``, from 0 to 1 and equal to ``keep_from`` at the cut, and ``predicted``."""
     log_odds = F.col("strength") - cut + math.log(keep_from / (1 - keep_from))
     scored = strengths.withColumn("score", 1 / (1 + F.exp(-log_odds)))
     return scored.withColumn("predicted", (F.col("score") >= keep_from).cast("int"))

@@ -81,7 +81,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents, in order of id, as pieces of 2048-token sequences, with checksums of the ids."""
+    """The documents, in order of id, as pieces of 2048-token sequences, with checksums."""
     docs = read_corpus_table(spark, data_dir, "documents")
     pieces = packing.pack_documents(docs, F.col("doc_id"), END_OF_DOCUMENT)
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")

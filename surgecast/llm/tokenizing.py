@@ -7,6 +7,7 @@ exactly the result of tokenizing the whole text.
 
 import json
 import os
+import re
 from itertools import chain, pairwise
 
 import numpy as np
@@ -21,6 +22,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 MAX_REMEMBERED_BYTES = 200 << 20
 _BYTES_PER_ENTRY = 130
 _WORDS_PER_RUN = 128
+_CLOSING_MARK = re.compile(r"""[.!?]["')]*\Z""")
 
 # The first UTF-8 bytes that no white space character starts with.
 _STARTS_VISIBLE = np.isin(np.arange(256), np.r_[0x21:0x7F, 0xC3:0xE1, 0xE4:0xF5])
@@ -42,7 +44,7 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
             "tokenizer": tokenizer,
             "byte_lengths": np.array([len(tokenizer.id_to_token(n)) for n in ids]),
             "ends_line": np.array([text.endswith("\n") for text in spellings]),
-            "ends_clause": np.array([text.rstrip("\"')").endswith((*".!?",)) for text in spellings]),
+            "ends_clause": np.array([bool(_CLOSING_MARK.search(text)) for text in spellings]),
             "starts_word": np.array([text.startswith(" ") for text in spellings]),
             "remembered": {},
             "remembered_bytes": 0,
@@ -80,7 +82,7 @@ class Encoder:
         return after[shared["ends_line"][ids[after]] | shared["starts_word"][ids[after + 1]]] + 1
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """The packed ids of distinct words. The memory keeps the earliest, which are the commonest."""
+        """The packed ids of distinct words. Memory is for the earliest, and so the commonest."""
         shared = self._shared
         encoded = list(map(shared["remembered"].get, words))
         new = [at for at, ids in enumerate(encoded) if ids is None]
@@ -98,7 +100,8 @@ class Encoder:
         """Words that begin at a safe cut are tokenized in runs, and their ids parted by length."""
         joined, bounds = b"".join(words), offsets_of(list(map(len, words)))
         data, starts = np.frombuffer(joined + b" ", np.uint8), bounds[:-1]
-        joins = (data[starts] == ord(" ")) & _STARTS_VISIBLE[data[starts + 1]] & (np.diff(bounds) > 1)
+        joins = (data[starts] == ord(" ")) & _STARTS_VISIBLE[data[starts + 1]]
+        joins &= np.diff(bounds) > 1
         joins[::_WORDS_PER_RUN] = False
         runs = (joined[a:b].decode() for a, b in pairwise([*starts[~joins], len(joined)]))
 

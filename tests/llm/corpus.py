@@ -8,7 +8,7 @@ import pyarrow as pa
 
 SCHEMA = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("source", pa.string())])
 # Names that the operators use for their own working or result columns.
-CLASHING = ("id", "key", "_key", "_range", "size", "_size", "rank", "part", "_repeat", "_row", "a.b")
+CLASHING = "id key _key _range size _size rank part _repeat _row a.b".split()
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _SYLLABLES = "th er on an re in ou ea st nd ly ti".split()

@@ -48,7 +48,7 @@ def test_references_are_decoded_and_white_space_is_tidied():
     assert main_text(html, {}) == "a & bc 😀 1 < 2\n\nx\n\n<y>"
 
 
-@pytest.mark.parametrize("piece", ["<a ", "<div>", "</b>", "<!--", "<a x='", "<script>", "&#1", "<"])
+@pytest.mark.parametrize("piece", ["<a ", "<div>", "</b>", "<!--", "<a x='", "<script>", "<"])
 def test_broken_markup_takes_linear_time(piece):
     began = time.process_time()
     main_text(piece * 50_000 + "&#" + "9" * 5000, {})

@@ -6,7 +6,6 @@ from itertools import accumulate, combinations, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -60,7 +59,8 @@ def test_the_cuts_are_the_cheapest_possible(steps):
         return sum(padding) + fines if min(padding) >= 0 else np.inf
 
     inner = places[1:-1]
-    every = ([0, *some, places[-1]] for n in range(len(inner) + 1) for some in combinations(inner, n))
+    choices = (some for n in range(len(inner) + 1) for some in combinations(inner, n))
+    every = ([0, *some, places[-1]] for some in choices)
     assert cost(best_cuts(places, penalties, 10)) == min(map(cost, every))
 
 
@@ -92,14 +92,13 @@ def test_sequences_are_padded_unless_a_power_of_two_long(spark):
     assert (short[3:], padded[5:]) == ([1], [1, 7, 7])
 
 
-def test_the_stored_order_is_that_of_the_file_names(spark, tmp_path):
-    folder = tmp_path / "with space"
-    folder.mkdir()
-    for name, ids in {"a": [9], "b": [3, 8, 1], "c": [2, 7]}.items():
-        pq.write_table(pa.table({"doc_id": ids}), folder / f"{name}.parquet")
-    docs = spark.read.parquet(str(folder))
+def test_the_stored_order_is_that_of_the_sort_before_writing(spark, tmp_path):
+    ids = spark.range(500).toDF("doc_id")
+    descending = ids.repartitionByRange(4, F.desc("doc_id")).sortWithinPartitions(F.desc("doc_id"))
+    descending.write.option("maxRecordsPerFile", 50).parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
     keyed = docs.select(stored_order(docs, F.col("doc_id")).alias("key"), "doc_id")
-    assert [doc_id for _, doc_id in sorted(tuples(keyed))] == [9, 3, 8, 1, 2, 7]
+    assert [doc_id for _, doc_id in sorted(tuples(keyed))] == [*range(499, -1, -1)]
 
 
 def test_an_empty_table_has_no_pieces(spark):

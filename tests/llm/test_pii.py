@@ -31,13 +31,14 @@ def plain_spans(text):
     def digits(match):
         return [int(char) for char in match if char.isdigit()]
 
-    def luhn(numbers):
-        return sum(d if n % 2 == 0 else 2 * d - 9 * (d > 4) for n, d in enumerate(numbers[::-1]))
+    def is_card(match):
+        terms = [2 * d - 9 * (d > 4) if n % 2 else d for n, d in enumerate(digits(match)[::-1])]
+        return 14 <= len(terms) <= 19 and sum(terms) % 10 == 0
 
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda m: max(map(int, m.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda m: 14 <= len(d := digits(m)) <= 19 and luhn(d) % 10 == 0),
+        "card": (r"[0-9]([ -]?[0-9])+", is_card),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 10 <= len(digits(m)) <= 15),
     }
     found = [
@@ -105,7 +106,8 @@ def test_odd_rows_are_masked_whole_and_clean_ones_are_left_alone(spark, tagger):
     assert masked.columns == docs.columns
     assert tuples(masked, "text") == [(t,) for t in [*(row[1] for row in clean), *cases.values()]]
 
-    spans = [[tuple(s.values()) for s in own] for (own,) in tuples(find_personal_data(docs, tagger), "spans")]
+    found = tuples(find_personal_data(docs, tagger), "spans")
+    spans = [[tuple(span.values()) for span in own] for (own,) in found]
     assert spans[: len(clean)] == [[]] * len(clean)
     assert spans[-4:-2] == [[("email", 2, 13), ("ip", 15, 23)], [("email", 0, 27), ("card", 1, 17)]]
     assert find_personal_data(docs.limit(0), tagger).collect() == []

@@ -20,7 +20,7 @@ def run_on(spark, tmp_path, monkeypatch):
 
     def watched(name, stage):
         def run_stage(session, docs, folder):
-            given[name] = docs.toArrow()
+            given[name] = docs.orderBy("_metadata.file_name", "_metadata.row_index").toArrow()
             return stage(session, docs, folder)
 
         return name, run_stage
@@ -30,7 +30,8 @@ def run_on(spark, tmp_path, monkeypatch):
         docs.write.parquet(f"{tmp_path}/documents.parquet")
         marks = pa.table({"doc_id": list(labels), "quality": list(labels.values())})
         pq.write_table(marks, tmp_path / "labels.parquet")
-        monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*s) for s in corpus_pipeline.STAGES])
+        stages = [watched(*stage) for stage in corpus_pipeline.STAGES]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
         pieces = corpus_pipeline.run(spark, str(tmp_path))
         assert all(table.column_names == docs.columns for table in given.values())
         return given, sorted(tuples(pieces, "sequence_id", "offset", "start", "doc_id"))
@@ -41,7 +42,8 @@ def run_on(spark, tmp_path, monkeypatch):
 def test_every_stage_takes_effect(run_on):
     rng, rows = random.Random(2), odd_rows(n_plain=120, long_words=5000)
     rows += [(2000 + n, junk(rng), "s0") for n in range(40)]
-    rows += [(3000, rows[2][1] + " Then more.", "s1"), (3001, f"{rows[3][1]} a@b.example {rows[4][1]}", "s2")]
+    rows.append((3000, rows[2][1] + " Then more.", "s1"))
+    rows.append((3001, f"{rows[3][1]} a@b.example {rows[4][1]}", "s2"))
     given, pieces = run_on(rows, dict.fromkeys(range(80), 1) | dict.fromkeys(range(2000, 2030), 0))
     ids = {name: table["doc_id"].to_pylist() for name, table in given.items()}
 
@@ -49,12 +51,15 @@ def test_every_stage_takes_effect(run_on):
     dropped = Counter(ids["near_duplicates"]) - Counter(ids["personal_data"])
     assert dropped.keys() - {(1 << 63) - 1} == {1, 1005, 3000}
 
-    before, after = (given[name].sort_by("doc_id").to_pylist() for name in ("personal_data", "mixing"))
+    before, after = (given[s].sort_by("doc_id").to_pylist() for s in ("personal_data", "mixing"))
     [changed] = [new for old, new in zip(before, after, strict=True) if old != new]
     assert " [EMAIL] " in changed["text"] and changed["n_chars"] == len(changed["text"])
 
     assert max(Counter(ids["packing"]).values()) > 1 and set(ids["packing"]) < set(ids["mixing"])
-    assert Counter(doc_id for *_, start, doc_id in pieces if start == 0) == Counter(ids["packing"])
+    assert [doc_id for *_, start, doc_id in pieces if start == 0] == ids["packing"]
+    sources = given["packing"]["source"].to_pylist()
+    early, late = sources[: len(sources) // 2], sources[len(sources) // 2 :]
+    assert early.count("s0") > late.count("s0") > 0
 
 
 def test_an_empty_table_passes_through_every_stage(run_on):

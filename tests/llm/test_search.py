@@ -1,5 +1,7 @@
 """Dual-tree search against scoring every pair."""
 
+from operator import mul
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ def clustered(n_points, width=8):
 
 def brute_force(queries, data, k):
     for query_id, query in sorted(queries.items()):
-        scores = [(-sum(a * b for a, b in zip(query, v)), n) for n, v in data.items() if n != query_id]
+        scores = [(-sum(map(mul, query, v)), n) for n, v in data.items() if n != query_id]
         yield from ((query_id, rank, n, -s) for rank, (s, n) in enumerate(sorted(scores)[:k], 1))
 
 
@@ -29,7 +31,8 @@ def test_a_tree_nests_covers_and_separates():
         if n_children:
             children = slice(first, first + n_children)
             centres = points[tree.start[children]]
-            gaps = np.linalg.norm(centres[:, None] - centres, axis=2)[np.triu_indices(n_children, 1)]
+            one, other = np.triu_indices(n_children, 1)
+            gaps = np.linalg.norm(centres[one] - centres[other], axis=1)
             assert tree.start[first] == start
             assert tree.radius[children].max() <= radius / SCALE_RATIO + 1e-9 < gaps.min() + 2e-9
 
