@@ -125,8 +125,8 @@ def attribution_sums(rows: DataFrame, models: Mapping[int, TreeEnsemble]) -> Dat
                     }
                 )
 
-    inputs = (rows if models else rows.limit(0)).select(_inputs(rows, models.values()).alias("features"))
-    return inputs.mapInArrow(add_up, _SUMS)
+    inputs = rows.select(_inputs(rows, models.values()).alias("features"))
+    return (inputs if models else inputs.limit(0)).mapInArrow(add_up, _SUMS)
 
 
 def feature_vector(rows: DataFrame, features: Iterable[str]) -> Column:

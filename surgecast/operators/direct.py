@@ -59,7 +59,7 @@ def direct_forecast(base: DataFrame, models: DirectModels) -> DataFrame:
 
 
 def with_forecast_weeks(changes: DataFrame) -> DataFrame:
-    """Turn a base row's ``log_change`` at a ``horizon`` into the week and the cases it forecasts."""
+    """Turn a base row's ``log_change`` at a ``horizon`` into the week and cases it forecasts."""
     change = F.col("log_change")
     as_base = {"ano": "base_ano", "semana": "base_semana", "casos": "casos_now"}
     return (

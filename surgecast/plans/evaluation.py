@@ -149,7 +149,8 @@ def recursive_vs_direct(
 
 
 def _full_backtest(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    return _backtest(read_weeks(spark, data_dir), load_direct_models(spark, data_dir, VALIDATION, model_dir))
+    models = load_direct_models(spark, data_dir, VALIDATION, model_dir)
+    return _backtest(read_weeks(spark, data_dir), models)
 
 
 def _backtest(weeks: DataFrame, models: DirectModels, also_ahead: Sequence[str] = ()) -> DataFrame:

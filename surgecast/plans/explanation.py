@@ -42,7 +42,8 @@ def approx_shapley_by_horizon(
     sampling error. All four models are explained in one pass.
     """
     rows = direct_test_examples(read_weeks(spark, data_dir))
-    scores = importance.shapley_scores(rows, load_direct_models(spark, data_dir, VALIDATION, model_dir))
+    models = load_direct_models(spark, data_dir, VALIDATION, model_dir)
+    scores = importance.shapley_scores(rows, models)
     return scores.select("horizon", "feature", "n_rows", "score")
 
 

@@ -37,7 +37,8 @@ def save_pull_files(responses: DataFrame, folder: str) -> None:
             file_system.move(unfinished, f"{place}/{response_id}_{micros}.json")
 
     answered = responses.where("http_status < 400 AND body IS NOT NULL")
-    answered.select("response_id", F.unix_micros("pulled_at"), *SERIES, "body").foreachPartition(save)
+    named = answered.select("response_id", F.unix_micros("pulled_at"), *SERIES, "body")
+    named.foreachPartition(save)
 
 
 def read_pull_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,14 +60,16 @@ def read_pull_files(spark: SparkSession, folder: str) -> DataFrame:
     )
     empty = listed.join(scanned.select("place"), "place", "left_anti").withColumn("body", F.lit(""))
 
-    geocode, disease, response_id, micros = (F.regexp_extract("place", _PLACE, n) for n in (1, 2, 3, 4))
+    parts = (F.regexp_extract("place", _PLACE, group) for group in (1, 2, 3, 4))
+    geocode, disease, response_id, micros = parts
     own_id = F.xxhash64("place", "written_at")
+    named_time = F.timestamp_micros(micros.try_cast("bigint"))
     return (
         scanned.unionByName(empty, allowMissingColumns=True)
         .where(F.col("place") != "")
         .select(
             F.coalesce(response_id.try_cast("bigint"), own_id).alias("response_id"),
-            F.coalesce(F.timestamp_micros(micros.try_cast("bigint")), "written_at").alias("pulled_at"),
+            F.coalesce(named_time, "written_at").alias("pulled_at"),
             geocode.try_cast("bigint").alias("geocode"),
             # The name was escaped once to be a folder, and once more as part of a URI.
             F.url_decode(F.url_decode(disease)).alias("disease"),

@@ -45,7 +45,9 @@ def model_tables() -> dict:
 def ask(spark, tmp_path_factory):
     """Runs a query, and gives the chosen columns of the rows that meet a condition, sorted."""
     weeks = zip(week_keys(202237, 24), (99.5,) * 16 + CASES_2023)
-    revised = [record(202301, n, 2, pulled_at=days_later(d)) for d, n in enumerate(["5", "5.0", "9"])]
+    pulls = enumerate(["5", "5.0", "9"])
+    revised = [record(202301, cases, 2, pulled_at=days_later(day)) for day, cases in pulls]
+    new_year = {"ey_start": 2022, "ew_start": 52, "ey_end": 2023, "ew_end": 1}
     dirty = [record(202304, "1", 2), record(202305, "NA", 2), record(202306, "-2", 2), revised[0]]
     notified = [week_object(se, casos=60.5) for se in week_keys(202601, 8)]
     for week in notified:
@@ -59,7 +61,7 @@ def ask(spark, tmp_path_factory):
             response("[]", 8, response_id=3),
         ],
         watch_list=[{"watch_id": n, "geocode": n, "disease": "dengue"} for n in (2, 3)]
-        + [dict(watch_id=1, geocode=1, disease="dengue", ey_start=2022, ew_start=52, ey_end=2023, ew_end=1)],
+        + [{"watch_id": 1, "geocode": 1, "disease": "dengue", **new_year}],
         localities=[
             {"geocode": n, "state_code": "AA", "health_region": "north", "population": 50_000}
             for n in (1, 2)
@@ -108,9 +110,9 @@ EXPECTED = {
         [(2, 1, 4, date(2023, 1, 8), 2)],
     ),
     "case_revisions": (
-        "geocode n_versions n_changes first_casos last_casos max_step settled_at",
-        "true",
-        [(2, 3, 1, 5, 9, 4, days_later(2))],
+        "geocode n_versions n_changes first_casos last_casos max_step",
+        "settled_at = TIMESTAMP '2026-01-12 12:00:00Z'",
+        [(2, 3, 1, 5, 9, 4)],
     ),
     "delta_targets": (
         "target_sem1 target_sem2 target_sem3 target_sem4",
@@ -120,7 +122,8 @@ EXPECTED = {
     "split_by_year": (
         "semana fold n_leaking",
         "true",
-        [(n, "test", 0) for n in (1, 2, 3, 4)] + [(n, "train", max(n - 48, 0)) for n in range(44, 53)],
+        [(n, "test", 0) for n in (1, 2, 3, 4)]
+        + [(n, "train", max(n - 48, 0)) for n in range(44, 53)],
     ),
     "payload_parity": (
         "feature table_value payload_value",
@@ -173,7 +176,8 @@ EXPECTED = {
     "regional_risk_summary": (
         "state_code n_series n_silent n_estavel n_alerta casos_pred per_100k",
         "tier != 'region'",
-        [("AA", 2, 1, 0, 1, 279, 558), ("all", 3, 2, 0, 1, 279, 558), ("unknown", 1, 1, 0, 0, 0, None)],
+        [("AA", 2, 1, 0, 1, 279, 558), ("all", 3, 2, 0, 1, 279, 558)]
+        + [("unknown", 1, 1, 0, 0, 0, None)],
     ),
     "top_risk_localities": (
         "state_code place geocode week_label casos_now casos_pred",
@@ -194,7 +198,8 @@ EXPECTED = {
     "risk_confusion": (
         "real_status pred_status n share_of_real",
         "horizon = 4",
-        [("ALERTA", "ALERTA", 2, 2 / 3), ("ALERTA", "ATENÇÃO", 1, 1 / 3), ("CRISE", "ALERTA", 1, 1)],
+        [("ALERTA", "ALERTA", 2, 2 / 3), ("ALERTA", "ATENÇÃO", 1, 1 / 3)]
+        + [("CRISE", "ALERTA", 1, 1)],
     ),
     "warning_lead_time": ("semana n_forecasts n_warnings lead_weeks", "true", [(5, 4, 3, 3)]),
     "peak_accuracy": (

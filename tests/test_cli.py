@@ -62,7 +62,7 @@ def test_commands_serve_chosen_places_from_a_model_folder(spark, run, tmp_path):
     change = TreeEnsemble(("log_lag1",), 0.0)
     models = {("production", horizon): change if horizon else level for horizon in range(5)}
     ModelStore(spark, f"{tmp_path}/models").save(models)
-    records = [row for place in (1, 2) for row in series(202601, 16, geocode=place, casos_est="60.5")]
+    records = [row for n in (1, 2) for row in series(202601, 16, geocode=n, casos_est="60.5")]
     watches = [{"watch_id": place, "geocode": place, "disease": "dengue"} for place in (1, 2)]
     requests = [request(payload(casos_lag1=70.5))]
     write_tables(tmp_path, alert_records=records, watch_list=watches, forecast_requests=requests)

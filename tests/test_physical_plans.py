@@ -65,10 +65,15 @@ def test_rankings_are_cut_before_their_shuffle(spark, small_tables):
 
 @pytest.mark.parametrize(
     ("query", "n_shuffles"),
-    [(forecasting.retro_predictions, 2), (forecasting.recent_weeks, 2), (cleaning.case_revisions, 3)],
+    [
+        (forecasting.retro_predictions, 2),
+        (forecasting.recent_weeks, 2),
+        (cleaning.case_revisions, 3),
+    ],
 )
 def test_no_shuffle_is_repeated(spark, small_tables, query, n_shuffles):
-    assert executed_plan(query(spark, small_tables)).count("Exchange hashpartitioning") == n_shuffles
+    plan = executed_plan(query(spark, small_tables))
+    assert plan.count("Exchange hashpartitioning") == n_shuffles
 
 
 def test_bodies_are_parsed_once_and_are_no_shuffle_key(spark, small_tables, monkeypatch):
