@@ -274,7 +274,7 @@ def _visits(sets: DataFrame, placed: DataFrame, similarity: Similarity) -> DataF
         .agg(F.min("rank").alias("bottom"), F.max("rank").alias("top"))
         .where("bottom < top")
     )
-    postings = postings.join(splittable(contested), "token")
+    postings = splittable(postings.join(splittable(contested), "token"))
     offers = postings.groupBy("token", "cell").agg(
         F.max("rank").alias("host_rank"),
         F.min("size").alias("host_size"),

@@ -28,13 +28,13 @@ def spare_names(rows: DataFrame, *stems: str) -> list[str]:
     return [prefix + stem for stem in stems]
 
 
-def splittable(totals: DataFrame) -> DataFrame:
-    """Per-key totals in a form that lets Spark split a hot key when they are joined back.
+def splittable(rows: DataFrame) -> DataFrame:
+    """The rows dealt anew, so that Spark may split a hot key in the join before or after this.
 
-    Spark splits a skewed join only if both sides are shuffled for it, which totals that still lie
-    partitioned by their key would not be.
+    It does so only if both sides are shuffled for the join and nothing relies on that shuffle
+    afterwards. Totals that still lie partitioned by their key would rule it out.
     """
-    return totals.hint("rebalance")
+    return rows.hint("rebalance")
 
 
 def literal_array(values: Sequence, element_type: str) -> Column:
