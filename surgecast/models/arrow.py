@@ -1,11 +1,13 @@
 """Moving features and models between Arrow, in which Spark hands them over, and NumPy."""
 
-from collections.abc import Iterable
+import io
+from collections.abc import Iterable, Sequence
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from surgecast.models.ensemble import TreeEnsemble, tree_from_fields
+from surgecast.models.ensemble import Tree, TreeEnsemble, tree_from_fields
 
 TREE_FIELDS = [
     ("split_feature", pa.list_(pa.int32())),
@@ -45,3 +47,22 @@ def model_from_record(record) -> TreeEnsemble:
     """The inverse of :func:`model_to_record`."""
     trees = tuple(tree_from_fields(tree) for tree in record["trees"])
     return TreeEnsemble(tuple(record["features"]), record["base_score"], trees)
+
+
+def pack_trees(trees: Sequence[Tree]) -> bytes:
+    """Trees as one compressed NumPy archive, for tables that hold a model per series."""
+    fields = {
+        name: np.fromiter(chain.from_iterable(values), kind.value_type.to_pandas_dtype())
+        for (name, kind), values in zip(TREE_FIELDS, zip(*trees))
+    }
+    archive = io.BytesIO()
+    np.savez_compressed(archive, ends=np.cumsum([len(tree.cover) for tree in trees]), **fields)
+    return archive.getvalue()
+
+
+def unpack_trees(packed: bytes) -> tuple[Tree, ...]:
+    """The inverse of :func:`pack_trees`."""
+    archive = np.load(io.BytesIO(packed))
+    fields = [tuple(archive[name].tolist()) for name in Tree._fields]
+    bounds = pairwise([0, *archive["ends"].tolist()])
+    return tuple(Tree(*[field[start:stop] for field in fields]) for start, stop in bounds)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from surgecast.errors import NotEnoughDataError
 from surgecast.models import boosting, mllib
+from surgecast.models.arrow import pack_trees, unpack_trees
 from surgecast.models.ensemble import TreeEnsemble
 from surgecast.models.fits import Fit
 from surgecast.models.growing import boost
@@ -80,6 +81,7 @@ def test_batches_grown_together_get_the_trees_they_get_alone(table):
     settings = Settings(15, 4, 0.3, sample_share=0.7)
     alone = [boost([batch], [residual], settings)[0] for batch, residual in zip(batches, residuals)]
     assert boost(batches, residuals, settings) == alone
+    assert [unpack_trees(pack_trees(trees)) for trees in alone] == alone
 
 
 @pytest.mark.parametrize("n_examples", [2, 9, 700])
