@@ -16,7 +16,7 @@ from surgecast.operators.features import (
     feature_names,
     latest_features,
 )
-from surgecast.operators.records import clean_weeks, select_records
+from surgecast.operators.records import Selection, clean_weeks
 from surgecast.operators.trends import with_trends
 from tests.builders import days_later, frame, record, series, week_keys
 
@@ -59,7 +59,7 @@ def test_notified_cases_count_only_without_an_estimate_column(spark):
 
 def test_records_can_be_selected_by_series_and_week(spark):
     rows = [*series(202250, 6), *series(202250, 6, geocode=2), *series(202250, 6, disease="zika")]
-    chosen = select_records(frame(spark, "alert_records", rows), [1], ["zika"], (202252, 202301))
+    chosen = Selection([1], ["zika"], (202252, 202301)).records(frame(spark, "alert_records", rows))
     assert sorted(row.se for row in chosen.collect()) == ["202252", "202301"]
 
 
