@@ -7,7 +7,8 @@ document's place in its source's stream of words into the moment at which traini
 
 A source's stream is a fixed shuffle of its documents, repeated if need be. It is added up in bands
 of that shuffle, so no source passes through one task, and the sources stay in a table, so there may
-be any number of them.
+be any number of them. Where the target falls inside a document, shorter ones from the end of the
+shuffle stand in for it, so one very long text cannot pull a source far off its target.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -17,7 +18,9 @@ from pyspark.sql import functions as F
 
 from surgecast.llm.support.columns import literal_array, spare_names, using, word_count
 from surgecast.operators.numbering import numbered
-from surgecast.sources.scratch import materialize
+from surgecast.sources.scratch import materialize, scratch_tables
+
+STAND_INS = 256
 
 Schedule = Callable[[DataFrame], DataFrame]
 """Adds ``weights``, an array of two or more non-negative numbers, to a table of ``source``."""
@@ -63,6 +66,7 @@ def plan_curriculum(
     budget: float = 1.0,
     max_epochs: int = 3,
     seed: int = 0,
+    stand_ins: int = STAND_INS,
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
@@ -71,8 +75,10 @@ def plan_curriculum(
 
     The sources share ``budget`` times the words of the corpus by weight. None gives more than
     ``max_epochs`` times its own words; the excess is shared again among the others. Documents are
-    taken whole, so a source misses its target by half a document at most. Also added are ``size``
-    (words), ``source_size``, the source's ``target`` and ``taken`` (words, repeats counted).
+    taken whole. The one that would cross the target gives way to those of the last ``stand_ins`` in
+    the shuffle that still fit, unless it comes nearer itself; at worst, a source misses its target
+    by half that document. Also added are ``size`` (words), ``source_size``, the source's ``target``
+    and ``taken`` (words, repeats counted).
 
     A null source is a source of its own. A null or empty text has no words and is never taken, and
     a very long one is taken whole or not at all. Repeated rows and rows with a null id each count
@@ -88,8 +94,14 @@ def plan_curriculum(
     banded = docs.withColumns(
         {size: word_count(text_col), draw: F.xxhash64(F.lit(seed), id_col, text_col)}
     ).withColumn(key, band)
-    bands = banded.groupBy(F.col(key).alias("key")).agg(F.sum(size).alias("words"))
-    plans = _band_plans(materialize(bands, "source-bands"), schedule, budget, max_epochs)
+    with scratch_tables(docs.sparkSession, "curriculum") as keep:
+        sizes = keep(banded.select(key, draw, size).toDF("key", "draw", "size"))
+        bands = keep(_bands(sizes))
+        sources = keep(_scheduled_sources(bands, schedule))
+        sources = sources.withColumn("target", _capped_target(sources, budget, max_epochs))
+        bands = _with_source(bands, sources)
+        bands = _with_source(bands, _endings(_closing_documents(sizes, bands, stand_ins)))
+        plans = materialize(bands.select("key", _band_plan().alias("plan")), "curriculum-bands")
 
     so_far = Window.partitionBy(key).orderBy(draw).rowsBetween(Window.unboundedPreceding, 0)
     source, words = F.col(plan), F.col(size)
@@ -97,7 +109,9 @@ def plan_curriculum(
         F.sequence(F.lit(0), F.lit(max_epochs - 1)),
         lambda epoch: epoch * source.source_size + F.col(before) + words / 2,
     )
-    wanted = F.filter(middles, lambda middle: (words > 0) & (middle < source.target))
+    in_turn = F.filter(middles, lambda middle: (words > 0) & (middle < source.stop))
+    standing_in = F.filter(source.stand_ins, lambda chosen: chosen.draw == F.col(draw))
+    wanted = F.concat(in_turn, F.coalesce(standing_in["middle"], F.array()))
     positions = F.transform(wanted, lambda middle: _moment(middle / source.target, source))
     return (
         banded.join(plans.toDF(key, plan), key)
@@ -122,20 +136,87 @@ def training_order(docs: DataFrame, schedule: Schedule, **options) -> DataFrame:
     return uses.orderBy("position", source).select("row.*")
 
 
-def _band_plans(bands: DataFrame, schedule: Schedule, budget: float, max_epochs: int) -> DataFrame:
-    """Per band of a source, the words before it and the source's size, target and demand curve."""
-    bands = bands.withColumn("source", F.col("key.source"))
-    sizes = bands.groupBy("source").agg(F.sum("words").alias("source_size"))
-    sources = schedule(sizes).withColumn("demand", _running_integral(F.col("weights")))
-    sources = materialize(sources, "source-schedules")
-    sources = sources.withColumn("target", _capped_target(sources, budget, max_epochs))
+def _bands(sizes: DataFrame) -> DataFrame:
+    """Per band of a source its ``words``, those before it, and how many texts come ``later``."""
+    bands = sizes.groupBy("key").agg(
+        F.sum("size").alias("words"), F.count_if(F.col("size") > 0).alias("texts")
+    )
+    source = Window.partitionBy("key.source")
+    offset = F.sum("words").over(source.orderBy("key.band")) - F.col("words")
+    later = F.sum("texts").over(source.orderBy(F.desc("key.band"))) - F.col("texts")
+    return bands.select("key", "words", offset.alias("offset"), later.alias("later"))
+
+
+def _scheduled_sources(bands: DataFrame, schedule: Schedule) -> DataFrame:
+    sizes = bands.groupBy("key.source").agg(F.sum("words").alias("source_size"))
+    return schedule(sizes).withColumn("demand", _running_integral(F.col("weights")))
+
 
-    earlier = Window.partitionBy("source").orderBy("key.band")
-    offsets = bands.select("key", (F.sum("words").over(earlier) - F.col("words")).alias("offset"))
-    return offsets.join(sources, F.col("key.source").eqNullSafe(F.col("source"))).select(
-        "key", F.struct("offset", "source_size", "target", "weights", "demand")
+def _with_source(bands: DataFrame, sources: DataFrame) -> DataFrame:
+    same_source = F.col("key.source").eqNullSafe(F.col("source"))
+    return bands.join(sources, same_source, "left").drop("source")
+
+
+def _closing_documents(sizes: DataFrame, bands: DataFrame, stand_ins: int) -> DataFrame:
+    """Per source, the document that crosses the target and the unused ones that may stand in.
+
+    Repeated rows form one row with the ``words`` of them all. ``room`` is the number of words
+    from the row's start to the target, in the last epoch; it is negative for the unused ones.
+    """
+    room, words = F.col("room"), F.col("words")
+    last_epoch = F.try_mod(F.floor("target"), F.col("source_size"))
+    crosses = (room >= 0) & (room < words)
+    bands = bands.withColumn("room", last_epoch - F.col("offset"))
+    bands = bands.where(crosses | (F.col("later") < stand_ins))
+
+    band = Window.partitionBy("key")
+    words_before = F.sum(words).over(band.orderBy("draw")) - words
+    texts_after = F.sum("texts").over(band.orderBy(F.desc("draw"))) - F.col("texts")
+    return (
+        sizes.where("size > 0")
+        .join(bands, "key")
+        .groupBy("key", "target", "room", "later", "draw", "size")
+        .agg(F.sum("size").alias("words"), F.count("*").alias("texts"))
+        .withColumns({"room": room - words_before, "later": F.col("later") + texts_after})
+        .where(crosses | ((room < 0) & (F.col("later") < stand_ins)))
+        .select("key.*", "target", "draw", "size", "words", "room")
+    )
+
+
+def _endings(closing: DataFrame) -> DataFrame:
+    """Per source, where its stream must ``stop`` and the ``stand_ins`` that follow, first fit."""
+    target, room = F.col("target"), F.col("room")
+    start = F.floor(target) - room % F.col("size")
+    sources = closing.groupBy("source", "target").agg(
+        F.max(F.when(room >= 0, start)).alias("start"),
+        F.max(F.when(room >= 0, start + F.col("size"))).alias("end"),
+        F.collect_list(F.when(room < 0, F.struct("draw", "band", "words"))).alias("unused"),
     )
 
+    def state(reached: Column, chosen: Column) -> Column:
+        return F.struct(reached.alias("reached"), chosen.alias("chosen"))
+
+    def take_if_it_fits(fill: Column, text: Column) -> Column:
+        middle, reached = fill.reached + text.words / 2, fill.reached + text.words
+        use = F.struct(text.band.alias("band"), text.draw.alias("draw"), middle.alias("middle"))
+        taken = state(reached, F.array_append(fill.chosen, use))
+        return F.when(reached <= target, taken).otherwise(fill)
+
+    nothing = literal_array([], "struct<band: long, draw: long, middle: double>")
+    fill = F.aggregate(F.sort_array("unused"), state(F.col("start"), nothing), take_if_it_fits)
+    is_nearer = target - F.col("fill.reached") <= F.col("end") - target
+    return sources.withColumn("fill", fill).select(
+        "source",
+        F.when(is_nearer, F.col("start")).otherwise(F.col("end")).alias("stop"),
+        F.when(is_nearer, F.col("fill.chosen")).alias("stand_ins"),
+    )
+
+
+def _band_plan() -> Column:
+    """All that a document must know of its band and source to find its own positions."""
+    own = F.filter("stand_ins", lambda chosen: chosen.band == F.col("key.band")).alias("stand_ins")
+    return F.struct("offset", "source_size", "target", "weights", "demand", "stop", own)
+
 
 def _running_integral(weights: Column) -> Column:
     """The area under the curve up to each of its points, taking them to be 1 apart."""
