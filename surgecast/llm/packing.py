@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surgecast.llm.support.arrays import binary_slices, joined_ranges, offsets_of, slices_by_bytes
-from surgecast.llm.support.columns import text_or_empty
-from surgecast.llm.support.histogram import even_ranges, range_number
+from surgecast.llm.support.columns import literal_array, text_or_empty, using
+from surgecast.llm.support.histogram import even_ranges, range_bytes, range_number
 from surgecast.llm.tokenizing import Encoder, share_tokenizer
 
 BLOCK_TOKENS = 4_000_000
@@ -64,9 +64,10 @@ def pack_documents(
     but are not consecutive. They depend on the rows alone, not on their partitioning.
 
     A null or empty text is ``end_id`` alone, and a very long one spans as many sequences as it
-    needs. A null order counts as 0, and ties go by id and then by a hash of the text; all rows of
-    one order value are packed by one task. Repeated rows and rows with a null id are each packed.
-    An empty table gives an empty result. Other input columns are ignored, whatever their names.
+    needs. A null order counts as 0, and ties go by id and then by a hash of the text; ties too
+    large for one task are first dealt over several by a hash of both. Repeated rows and rows with a
+    null id are each packed. An empty table gives an empty result. Other input columns are ignored,
+    whatever their names.
     """
     shared = share_tokenizer(docs.sparkSession, tokenizer_path)
 
@@ -82,10 +83,9 @@ def pack_documents(
         F.col(id_col).cast("long").alias("id"),
         text_or_empty(text_col).alias("text"),
     )
-    ranges = even_ranges(stream, F.col("key"), F.octet_length("text") + 1)
     first_sequence = F.shiftleft(F.spark_partition_id().cast("long"), _SEQUENCE_BITS)
     return (
-        stream.repartitionById(max(len(ranges), 1), range_number(F.col("key"), ranges))
+        stream.repartitionById(*_tasks(stream))
         .sortWithinPartitions("key", "id", F.xxhash64("text"))
         .mapInArrow(pack, _PIECES)
         .withColumn("sequence_id", first_sequence + F.col("sequence_id"))
@@ -142,6 +142,20 @@ def best_cuts(places: list[int], penalties: list[int], max_tokens: int) -> list[
     return [places[at] for at in reversed(path)]
 
 
+def _tasks(stream: DataFrame) -> tuple[int, Column]:
+    """How many tasks there are, and each row's: one per range of keys, or several for a hot key."""
+    ranges = even_ranges(stream, F.col("key"), F.octet_length("text") + 1)
+    limit = range_bytes(ranges)
+    lanes = [min(-(-each.size // limit), each.rows) for each in ranges] or [1]
+
+    def task(number: Column) -> Column:
+        first = F.get(literal_array(offsets_of(lanes).tolist(), "int"), number)
+        lane = F.pmod(F.xxhash64("id", "text"), F.get(literal_array(lanes, "int"), number))
+        return first + lane.cast("int")
+
+    return sum(lanes), using(range_number(F.col("key"), ranges), task)
+
+
 def _encoded(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[tuple]:
     for batch in batches:
         for rows in slices_by_bytes(batch["text"], _ENCODE_BYTES):

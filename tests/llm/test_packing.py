@@ -84,6 +84,17 @@ def test_pieces_restore_every_document_in_order(spark, plain_ids, monkeypatch):
     assert max(lengths) <= 512 and np.mean(lengths) > 0.93 * 512
 
 
+def test_a_hot_order_value_is_spread_over_tasks_and_keeps_its_place(spark, monkeypatch):
+    monkeypatch.setattr(histogram, "MIN_RANGE_BYTES", 3000)
+    docs = frame(spark, [(n, "nine word " * 5, None) for n in range(300)])
+    phase = F.expr("CASE WHEN doc_id < 10 THEN 0 WHEN doc_id < 290 THEN 1 ELSE 2 END")
+    packed = pack_documents(docs, phase, 1).withColumn("task", F.spark_partition_id())
+    pieces = sorted(tuples(packed, "sequence_id", "offset", "doc_id", "task"))
+    ids = [doc_id for _, _, doc_id, _ in pieces]
+    assert ids[:10] + sorted(ids[10:290]) + ids[290:] == [*range(300)]
+    assert max(Counter(task for *_, task in pieces).values()) < 90
+
+
 def test_sequences_are_padded_unless_a_power_of_two_long(spark):
     docs = frame(spark, [(1, "a b c", None), (2, "a b c d e", None)])
     pieces = pack_documents(docs, F.col("doc_id"), 1, Windows(max_tokens=8))
