@@ -32,6 +32,7 @@ from surgecast.llm.support.columns import text_or_empty
 
 BLOCK_BYTES = 7 << 20
 LANE_KEYS = 1_500_000
+_TASKS_PER_SHUFFLE_PARTITION = 4
 
 
 class Block(NamedTuple):
@@ -85,9 +86,11 @@ def corpus_totals(blocks: DataFrame, tally: Tally, names: Sequence[str]) -> Data
 
     ``tally`` gives a block's distinct keys in ascending order and one array of counts per name.
     The result has a row per block and lane, to be read with :func:`revisit` and :func:`totals_of`.
+    A large corpus has more lanes than a shuffle can have tasks, so a task takes several in turn.
     """
     n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
     n_lanes = n_words // LANE_KEYS + 1
+    n_partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lane_width = np.uint64(-(-(1 << 63) // n_lanes))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +120,7 @@ def corpus_totals(blocks: DataFrame, tally: Tally, names: Sequence[str]) -> Data
     address, packed = "block long, part int, lane int", ", ".join(f"{n} binary" for n in names)
     return (
         blocks.mapInArrow(ask, f"{address}, keys binary, {packed}")
-        .repartitionById(n_lanes, "lane")
+        .repartitionById(min(n_lanes, _TASKS_PER_SHUFFLE_PARTITION * n_partitions), "lane")
         .groupBy("lane")
         .applyInArrow(answer, f"{address}, width long, lane_keys long, {packed}")
     )
