@@ -131,10 +131,13 @@ def drop_near_duplicates(
     """
     groups = near_duplicate_groups(docs, similarity, id_col, text_col)
     copies = groups.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    (repeat,) = spare_names(docs, "repeat")
-    same_row = Window.partitionBy(id_col, F.xxhash64(text_col)).orderBy(id_col)
+    key, repeat = spare_names(docs, "key", "repeat")
+    is_copy = (F.col(key) == F.col(repeat)) & F.col(id_col).isNotNull()
+    same_row = Window.partitionBy(key, id_col, F.xxhash64(text_col)).orderBy(id_col)
+    # Rows without an id are shuffled by their text, or they would all meet in one task.
     return (
-        docs.join(copies.toDF(repeat), F.col(id_col) == F.col(repeat), "left_anti")
+        docs.withColumn(key, F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col)))
+        .join(copies.toDF(repeat), is_copy, "left_anti")
         .withColumn(repeat, F.row_number().over(same_row))
         .where(F.col(repeat) == 1)
         .drop(repeat)
