@@ -91,7 +91,7 @@ def main_text(html: str, weights: Weights) -> str:
     kept = [tokens[at] for at in best_stretch(scores) if tokens[at].name or chances[at] >= 0.5]
     blocks = (
         " ".join("".join(" " if token.name == "br" else token.text for token in run).split())
-        for _, run in groupby(kept, lambda token: not token.name or token.name in INLINE)
+        for _, run in groupby(kept, lambda token: token.flows)
     )
     return "\n\n".join(block for block in blocks if block)
 

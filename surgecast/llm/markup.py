@@ -9,6 +9,8 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import chain, groupby
+from operator import attrgetter
 
 # Elements that flow within a block, that structure an article, and that never have content.
 INLINE = frozenset(
@@ -46,17 +48,30 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _LAYOUT_STATE = re.compile(r"\b(?:has|with|no|tag|category|overflow)[-_]\S*")
+_ARTICLE_HEADER = re.compile(r"\b(?:article|entry|post|story)[-_]{1,2}header\b")
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_ENDS_A_MENU = frozenset("article h1 h2 main".split())
+_MIN_MENU_LINKS = 3
 _MIN_ARTICLE_SHARE = 0.1
 
 
 @dataclass(slots=True)
 class Token:
-    """A tag with its ``name``, or a run of ``text`` with its number of words."""
+    """A tag with its ``name``, or a run of ``text`` with its number of words.
+
+    A run inside a link has the position of that link's start tag in ``link``.
+    """
 
     zone: str | None
     name: str = ""
     text: str = ""
     n_words: int = 0
+    link: int | None = None
+
+    @property
+    def flows(self) -> bool:
+        """Whether the token lies within a block of text, and not between two."""
+        return not self.name or self.name in INLINE
 
 
 @dataclass(slots=True)
@@ -64,6 +79,7 @@ class _Element:
     name: str
     zone: str | None
     start: int
+    in_main: bool
     stop: int | None = None
     holds_heading: bool = False
     holds_main: bool = False
@@ -78,6 +94,7 @@ def read_page(html: str) -> list[Token]:
             for token in tokens[element.start + 1 : element.stop]:
                 token.zone = element.zone
             covered = element.stop
+    _mark_bare_menus(tokens)
 
     article = _article_span(tokens, elements)
     for at, token in enumerate(tokens):
@@ -88,7 +105,7 @@ def read_page(html: str) -> list[Token]:
 
 def _scan(html: str) -> tuple[list[Token], list[_Element]]:
     """An end tag closes the nearest open element of its name, and all that are open inside it."""
-    tokens, elements, stack, n_open, at = [], [], [], Counter(), 0
+    tokens, elements, stack, n_open, at, link = [], [], [], Counter(), 0, None
 
     def add_text(raw: str) -> None:
         if raw:
@@ -110,6 +127,11 @@ def _scan(html: str) -> tuple[list[Token], list[_Element]]:
         if not match["name"]:
             continue
         name, attributes = match["name"].lower(), match["attributes"]
+        if name == "a":
+            if match["closes"] and link is not None:
+                for token in tokens[link + 1 :]:
+                    token.link = link
+            link = None if match["closes"] else len(tokens)
         if match["closes"]:
             while n_open[name] and close() != name:
                 pass
@@ -117,7 +139,8 @@ def _scan(html: str) -> tuple[list[Token], list[_Element]]:
             innermost = stack[-1].name if stack else None
             if innermost == "p" and name not in INLINE or innermost == name == "li":
                 close()
-            stack.append(_Element(name, _zone(name, attributes, n_open["article"]), len(tokens)))
+            zone = _zone(name, attributes.lower(), n_open["article"])
+            stack.append(_Element(name, zone, len(tokens), n_open["main"] > 0))
             elements.append(stack[-1])
             n_open[name] += 1
         tokens.append(Token(None, name))
@@ -138,21 +161,40 @@ def _zone(name: str, attributes: str, in_article: int) -> str | None:
     if name == "article" and in_article:
         return "comment"
     zone = _BY_ELEMENT.get(name)
-    for key, value in _ATTRIBUTE.findall(attributes.lower()):
+    for key, value in _ATTRIBUTE.findall(attributes):
         if key == "hidden" or key == "style" and "display:none" in value.replace(" ", ""):
             return "hidden"
-        if key in ("class", "id", "role") and not zone:
+        # A heading's id is an anchor made from its words, such as "related-work".
+        if not zone and (key in ("class", "role") or key == "id" and name not in _HEADINGS):
             words = re.findall("[a-z]+", _LAYOUT_STATE.sub("", value))
             zone = next((_BY_WORD[word] for word in words if word in _BY_WORD), None)
-    return None if zone == "header" and in_article else zone
+    return None if zone == "header" and (in_article or _ARTICLE_HEADER.search(attributes)) else zone
 
 
 def _is_furniture(element: _Element) -> bool:
     """Pages wrap everything in a form or a ``sidebar-layout``; the main heading gives them away."""
-    wraps_content = element.holds_main or element.holds_heading and element.zone != "header"
+    heads_site = element.zone == "header" and not element.in_main
+    wraps_content = element.holds_main or element.holds_heading and not heads_site
     return element.zone is not None and not wraps_content
 
 
+def _mark_bare_menus(tokens: list[Token]) -> None:
+    """Several links in a row, in blocks that say nothing else, are a menu under any markup."""
+
+    def says_nothing_else(block: list[Token]) -> bool:
+        return not any(
+            t.zone or t.name in _ENDS_A_MENU or t.link is None and any(map(str.isalnum, t.text))
+            for t in block
+        )
+
+    blocks = (list(block) for _, block in groupby(tokens, attrgetter("flows")))
+    for is_bare, stretch in groupby(blocks, says_nothing_else):
+        runs = [token for token in chain.from_iterable(stretch) if token.n_words] if is_bare else []
+        if len({token.link for token in runs} - {None}) >= _MIN_MENU_LINKS:
+            for token in runs:
+                token.zone = "menu"
+
+
 def _article_span(tokens: list[Token], elements: list[_Element]) -> range | None:
     """The wordiest ``article`` element, or else ``main``, unless it is a mere teaser."""
     before = [0]

@@ -43,6 +43,28 @@ def test_the_article_is_found_in_many_layouts(page):
     assert main_text(html, {}) == f"Flood\n\n{STORY}\n\n{STORY}\n\nEnd."
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div><h1>Flood</h1><p>{story}</p></div><div><ul>{teasers}</ul></div>",
+        "<article><h1>Flood</h1><ul>{teasers}</ul><p>{story}</p></article>",
+        "<p><a>Home</a> | <a>News</a> | <a>Town</a></p><h1>Flood</h1><p>{story}</p>",
+        "<article><ul>{teasers}</ul><h1><a href='/flood'>Flood</a></h1><p>{story}</p></article>",
+        "<header><h1>Site</h1></header><main><header><h1>Flood</h1></header><p>{story}</main>",
+        "<main><div class='post-header'><h2>Flood</h2></div><p>{story}</p></main>",
+        "<article><h2 id='flood-alert'>Flood</h2><p>{story}</p></article>",
+    ],
+)
+def test_unnamed_link_lists_go_and_headlines_stay(page):
+    teasers = "<li><a href='/x'>Ten things that you never knew about the river</a></li>" * 8
+    assert main_text(page.format(story=STORY, teasers=teasers), {}) == f"Flood\n\n{STORY}"
+
+
+def test_links_within_a_sentence_and_unclosed_links_stay():
+    html = "<article><p>See <a>one</a>, <a>two</a>, <a>three</a>." + f"<p><a name=x>{STORY}" * 3
+    assert main_text(html, {}) == "\n\n".join(["See one, two, three.", STORY, STORY, STORY])
+
+
 def test_references_are_decoded_and_white_space_is_tidied():
     html = "<article><p> a\n&amp;\t<b>b</b>c<br>&#x1F600; 1 < 2 </p><ul><li>x<li>&lt;y&gt;</ul>"
     assert main_text(html, {}) == "a & bc 😀 1 < 2\n\nx\n\n<y>"
