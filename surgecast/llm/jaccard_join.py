@@ -140,7 +140,7 @@ def drop_near_duplicates(
         .join(copies.toDF(repeat), is_copy, "left_anti")
         .withColumn(repeat, F.row_number().over(same_row))
         .where(F.col(repeat) == 1)
-        .drop(repeat)
+        .drop(key, repeat)
     )
 
 
