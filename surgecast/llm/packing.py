@@ -21,14 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surgecast.llm.support.arrays import binary_slices, joined_ranges, offsets_of, slices_by_bytes
-from surgecast.llm.support.columns import literal_array, text_or_empty, using
+from surgecast.llm.support.columns import last_at_most, literal_array, text_or_empty, using
 from surgecast.llm.support.histogram import even_ranges, range_bytes, range_number
 from surgecast.llm.tokenizing import Encoder, share_tokenizer
 
 BLOCK_TOKENS = 4_000_000
 _ENCODE_BYTES = 4 << 20
 _SEQUENCE_BITS = 32
-_ROW_BITS = 32
 _PART_FILE = r"^part-(\d+)-.*[-.]c(\d{3})\."
 _PIECES = (
     "id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -104,9 +103,11 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, max_tokens: int = 2048) -
 
 
 def stored_order(docs: DataFrame, otherwise: Column) -> Column:
-    """The order in which Spark wrote these Parquet rows; for any other rows, ``otherwise``.
+    """Each Parquet row's number in the order that Spark wrote; for any other rows, ``otherwise``.
 
-    Spark does not keep that order by itself when it deals the files to tasks.
+    Spark does not keep that order by itself when it deals the files to tasks. The numbers run on
+    from file to file, so they are the same wherever a sort's sampling made the files end. One row
+    per file is collected for that.
     """
     try:
         source = docs.metadataColumn("_metadata")
@@ -115,7 +116,12 @@ def stored_order(docs: DataFrame, otherwise: Column) -> Column:
         return otherwise
     numbers = (F.regexp_extract(source.file_name, _PART_FILE, group) for group in (1, 2))
     task, file = (number.try_cast("long") for number in numbers)
-    return F.coalesce(F.shiftleft(task * 1000 + file, _ROW_BITS) + source.row_index, otherwise)
+    place = task * 1000 + file
+    rows = docs.select(place.alias("place"), source.row_index.alias("row")).dropna()
+    files = rows.groupBy("place").agg((F.max("row") + 1).alias("rows")).toArrow().sort_by("place")
+    firsts = literal_array(offsets_of(files["rows"].to_pylist()).tolist(), "long")
+    first = using(place, lambda own: F.get(firsts, last_at_most(own, files["place"].to_pylist())))
+    return F.when(place.isNotNull(), first + source.row_index).otherwise(otherwise)
 
 
 def best_cuts(places: list[int], penalties: list[int], max_tokens: int) -> list[int]:

@@ -112,6 +112,20 @@ def test_the_stored_order_is_that_of_the_sort_before_writing(spark, tmp_path):
     assert [doc_id for _, doc_id in sorted(tuples(keyed))] == [*range(499, -1, -1)]
 
 
+def test_pieces_in_stored_order_do_not_depend_on_where_the_files_end(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(histogram, "MIN_RANGE_BYTES", 20_000)
+    ordered = frame(spark, odd_rows(n_plain=200, long_words=3000), clashing=False).coalesce(1)
+
+    def pieces(rows_per_file: int) -> list[tuple]:
+        folder = f"{tmp_path}/{rows_per_file}"
+        ordered.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        docs = spark.read.parquet(folder)
+        packed = pack_documents(docs, stored_order(docs, F.col("doc_id")), 1)
+        return sorted(tuples(packed, "sequence_id", "offset", "doc_id", "start", "length"))
+
+    assert pieces(rows_per_file=17) == pieces(rows_per_file=90)
+
+
 def test_an_empty_table_has_no_pieces(spark):
     docs = frame(spark, [])
     assert pack_documents(docs, stored_order(docs, F.col("doc_id")), 1).collect() == []
