@@ -1,17 +1,19 @@
 """The stored feature table, kept current by rebuilding only the series that new records touch."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgecast.columns import SERIES, SERIES_WEEK
+from surgecast.columns import SERIES, SERIES_WEEK, WEEK
 from surgecast.functions.instants import utc_midnight
-from surgecast.operators.changes import differences, feature_changes
+from surgecast.operators.changes import by_series, feature_changes, weekly_differences
 from surgecast.operators.features import AS_OF, FEATURE_SOURCES, build_features, feature_names
 from surgecast.operators.records import RECORD_ORDER, newest_records, parse_values, usable_weeks
-from surgecast.sources.scratch import work_folder
-from surgecast.sources.stored import KeyedTable, StoredTable
+from surgecast.sources.scratch import cached, work_folder
+from surgecast.sources.splits import n_tasks_for
+from surgecast.sources.stored import WRITER, KeyedTable, StoredTable
 from surgecast.sources.tables import read_table
 
 DEFAULT_CUTOFF = date(2026, 3, 1)
@@ -24,7 +26,7 @@ class FeatureTable:
         self._weeks = KeyedTable(
             spark, f"{out_dir}/newest_records", SERIES_WEEK, RECORD_ORDER, cluster_by=SERIES
         )
-        self._features = KeyedTable(spark, f"{out_dir}/features", SERIES_WEEK)
+        self._features = KeyedTable(spark, f"{out_dir}/features", SERIES_WEEK, cluster_by=SERIES)
         self._last_changes = StoredTable(spark, f"{out_dir}/last_changes")
 
     def is_built(self) -> bool:
@@ -32,7 +34,9 @@ class FeatureTable:
 
     def build(self, records: DataFrame) -> None:
         """Build the table from scratch."""
-        self._features.replace(_features_of(self._weeks.replace(_winners(records))))
+        with cached(self._weeks.laid_out(_winners(records), n_tasks_for(records))) as winners:
+            self._weeks.replace(winners)
+            self._features.replace(_features_of(winners, (WRITER, *SERIES)))
 
     def apply(self, records: DataFrame) -> DataFrame:
         """Take in further records and report the feature rows that they changed.
@@ -41,8 +45,11 @@ class FeatureTable:
         leading gap, and with it rows of years ago.
         """
         touched = self._weeks.upsert(_winners(records)).select(*SERIES)
-        old, new = self._features.read(touched), _features_of(self._weeks.read(touched))
-        differing = self._last_changes.replace(differences(old, new, SERIES_WEEK))
+        stored = by_series(self._features.read_partitions(touched))
+        # Spark would push a semi join below the grouping, and shuffle the rows one by one.
+        old = stored.join(touched.distinct(), list(SERIES))
+        new = by_series(_features_of(self._weeks.read(touched)))
+        differing = self._last_changes.replace(weekly_differences(old, new))
         self._features.apply_differences(differing)
         return feature_changes(differing, feature_names(AS_OF))
 
@@ -66,10 +73,11 @@ def refresh_feature_table(
 
 
 def _winners(records: DataFrame) -> DataFrame:
-    parsed = parse_values(newest_records(records))
+    # Numbers take less room in a shuffle than their texts.
+    parsed = newest_records(parse_values(records))
     return parsed.select(*SERIES_WEEK, *RECORD_ORDER, "casos", *FEATURE_SOURCES)
 
 
-def _features_of(winners: DataFrame) -> DataFrame:
-    rows = build_features(usable_weeks(winners), AS_OF)
-    return rows.select(*SERIES_WEEK, "casos", *feature_names(AS_OF))
+def _features_of(winners: DataFrame, key: Sequence[str] = SERIES) -> DataFrame:
+    rows = build_features(usable_weeks(winners, key), AS_OF, key)
+    return rows.select(*key, *WEEK, "casos", *feature_names(AS_OF))

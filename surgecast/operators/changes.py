@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surgecast.columns import SERIES_WEEK
+from surgecast.columns import SERIES, SERIES_WEEK, WEEK
 
 # Features that differ by no more than this count as equal.
 FEATURE_TOLERANCE = 1e-9
@@ -21,6 +21,32 @@ def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame
     )
 
 
+def by_series(weeks: DataFrame) -> DataFrame:
+    """One row per series, with a list for each other column. ``weeks`` must hold no nulls.
+
+    Lags are shifted copies of each other, so in this form they add little to a shuffle.
+    """
+    lists = [F.collect_list(name).alias(name) for name in weeks.columns if name not in SERIES]
+    return weeks.groupBy(*SERIES).agg(*lists)
+
+
+def weekly_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The :func:`differences` by series and week of two tables in the form of :func:`by_series`."""
+    values = [name for name in new.columns if name not in SERIES_WEEK]
+    # Spark matches the keys of two maps by hash only if they are not structs.
+    week_numbers = F.zip_with(*WEEK, lambda year, week: year * 100 + week)
+    weeks = F.map_from_arrays(week_numbers, F.arrays_zip(*values))
+    sides = [F.coalesce(side, F.create_map()) for side in ("old", "new")]
+    paired = F.map_zip_with(*sides, lambda _, a, b: F.struct(a.alias("old"), b.alias("new")))
+    return (
+        old.select(*SERIES, weeks.alias("old"))
+        .join(new.select(*SERIES, weeks.alias("new")), list(SERIES), "full")
+        .select(*SERIES, F.explode(paired).alias("week", "pair"))
+        .selectExpr(*SERIES, "int(week DIV 100) AS ano", "week % 100 AS semana", "pair.*")
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+    )
+
+
 def feature_changes(differing: DataFrame, features: Sequence[str]) -> DataFrame:
     """The :func:`differences` of two feature tables as inserts, deletes and material updates."""
     old, new = F.col("old"), F.col("new")

@@ -14,6 +14,7 @@ expired by a storage policy. Each table takes one writer at a time.
 
 import json
 import logging
+import math
 import re
 from collections import defaultdict
 from collections.abc import Collection, Sequence
@@ -27,6 +28,7 @@ from surgecast.errors import UnreadableInputError
 from surgecast.functions.instants import date_stamp, utc_day
 from surgecast.operators.ordering import latest_by, latest_with_totals
 from surgecast.sources import folders
+from surgecast.sources.splits import load_in_small_splits
 
 _log = logging.getLogger(__name__)
 
@@ -34,6 +36,8 @@ _FULL, _CHANGES, _FOLDED = "full", "changes", "folded"
 _VERSION_NAME = re.compile(rf"(\d+)-(?:{_FULL}|{_CHANGES}|{_FOLDED})")
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _PART, _LAYOUT = "_part", "_layout.json"
+# The column that :meth:`KeyedTable.laid_out` adds.
+WRITER = "_writer"
 
 
 class _Versions:
@@ -145,6 +149,17 @@ class KeyedTable(_Versions):
         """Start over from ``rows``, which must have one row per key."""
         return _visible(self._write(self._stamped(rows, F.lit(False)), _FULL))
 
+    def laid_out(self, rows: DataFrame, n_tasks: int) -> DataFrame:
+        """``rows`` dealt by :data:`WRITER` to ``n_tasks`` or more, each within one hash bucket.
+
+        Rows that carry this column are written without a further shuffle, and windows that have it
+        in their key need none either.
+        """
+        n_buckets = self._n_buckets()
+        n_tasks = n_buckets * math.ceil(n_tasks / n_buckets)
+        writer = self._bucket(n_tasks).cast("int")
+        return rows.withColumn(WRITER, writer).repartitionById(n_tasks, WRITER)
+
     def upsert(self, rows: DataFrame, delete_where: Column | bool = False) -> DataFrame:
         """Merge ``rows`` in; those that meet ``delete_where`` remove their key instead.
 
@@ -162,18 +177,19 @@ class KeyedTable(_Versions):
 
         Partitions that hold none of its values of the first key column are not opened.
         """
-        live = self._live_partitions()
-        if matching is not None:
-            # One row per partition at most.
-            touched = matching.select(self._partition_of(matching)).distinct().collect()
-            live = {part: live[part] for (part,) in touched if part in live}
+        live = self._live_partitions() if matching is None else self._partitions_with(matching)
         rows = self._scan([folder for own in live.values() for folder in own])
         if matching is not None:
             keys = matching.distinct()
             rows = rows.join(keys, keys.columns, "left_semi").select(rows.columns)
-        if any(len(own) > 1 for own in live.values()):
-            rows = self._winners(rows.repartition(*self._cluster_by) if self._cluster_by else rows)
-        return _visible(rows)
+        return self._current(rows, live)
+
+    def read_partitions(self, matching: DataFrame) -> DataFrame:
+        """All current rows of the partitions that :meth:`read` opens, to reduce before a join."""
+        live = self._partitions_with(matching)
+        paths = [folder for own in live.values() for folder in own]
+        rows = load_in_small_splits(self.spark, paths, format="parquet", schema=self._schema())
+        return self._current(rows, live)
 
     def compact(self, parts: Collection[int] | None = None) -> None:
         """Fold the changes of these partitions, or of all, into one folder each."""
@@ -195,6 +211,17 @@ class KeyedTable(_Versions):
                 folded |= parts
         return dict(live)
 
+    def _partitions_with(self, matching: DataFrame) -> dict[int, list[str]]:
+        live = self._live_partitions()
+        # One row per partition at most.
+        touched = matching.select(self._partition_of(matching)).distinct().collect()
+        return {part: live[part] for (part,) in touched if part in live}
+
+    def _current(self, rows: DataFrame, live: dict[int, list[str]]) -> DataFrame:
+        if any(len(own) > 1 for own in live.values()):
+            rows = self._winners(rows.repartition(*self._cluster_by) if self._cluster_by else rows)
+        return _visible(rows)
+
     def _append(self, changes: DataFrame) -> DataFrame:
         written = self._write(changes, _CHANGES)
         live, touched = self._live_partitions(), self._finished[self._newest_version()]
@@ -205,11 +232,11 @@ class KeyedTable(_Versions):
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         folder = self._next_folder(kind)
-        layout = {"n_buckets": self._n_buckets(), "schema": rows.schema.jsonValue()}
+        layout = {"n_buckets": self._n_buckets(), "schema": rows.drop(WRITER).schema.jsonValue()}
         folders.write_text(self.spark, f"{folder}/{_LAYOUT}", json.dumps(layout))
+        rows = rows.withColumn(_PART, self._partition_of(rows))
         (
-            rows.withColumn(_PART, self._partition_of(rows))
-            .hint("rebalance", _PART)
+            (rows.drop(WRITER) if WRITER in rows.columns else rows.hint("rebalance", _PART))
             .sortWithinPartitions(_PART, *self.key)
             .write.options(**_MARK_SUCCESS)
             .parquet(folder, mode="append", partitionBy=_PART)
@@ -219,7 +246,10 @@ class KeyedTable(_Versions):
         return self._scan([f"{folder}/{_PART}={part}" for part in parts])
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.load(paths, "parquet", StructType.fromJson(self._layout()["schema"]))
+        return self.spark.read.load(paths, "parquet", self._schema())
+
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._layout()["schema"])
 
     def _layout(self) -> dict:
         return json.loads(folders.read_text(self.spark, f"{self._newest_version()}/{_LAYOUT}"))
@@ -232,7 +262,10 @@ class KeyedTable(_Versions):
         kind = rows.schema[leading].dataType
         if isinstance(kind, DateType | TimestampType):
             return F.zeroifnull(F.unix_date(leading if kind == DateType() else utc_day(leading)))
-        return F.pmod(F.xxhash64(F.col(leading).cast("string")), F.lit(self._n_buckets()))
+        return self._bucket(self._n_buckets())
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key[0]).cast("string")), F.lit(n_buckets))
 
     def _stamped(self, rows: DataFrame, deleted: Column) -> DataFrame:
         return rows.withColumns({"_version": F.lit(self._next_version()), "_deleted": deleted})

@@ -1,8 +1,12 @@
 """How much a task holds and how often rows are moved. All rows are made up."""
 
+from surgecast.columns import SERIES_WEEK
+from surgecast.operators.changes import by_series, differences, weekly_differences
 from surgecast.sources import splits
+from surgecast.sources.stored import KeyedTable
 from surgecast.sources.tables import read_table
 from tests import builders
+from tests.test_physical_plans import executed_plan
 
 
 def test_records_are_scanned_in_small_splits_and_the_session_stays(spark, tmp_path, monkeypatch):
@@ -13,3 +17,23 @@ def test_records_are_scanned_in_small_splits_and_the_session_stays(spark, tmp_pa
     assert records.rdd.getNumPartitions() == splits.n_tasks_for(records) > 8
     assert records.count() == 400
     assert records._jdf.sparkSession() == spark._jsparkSession and spark.conf.getAll == before
+
+
+def test_weeks_are_compared_within_their_series(spark):
+    def weeks(*rows):
+        schema = "geocode long, disease string, ano int, semana int, casos double"
+        return spark.createDataFrame([(g, "zika", 2024, week, n) for g, week, n in rows], schema)
+
+    old = weeks((1, 1, 1.0), (1, 2, 2.0), (1, 3, 3.0), (2, 1, 1.0))
+    new = weeks((1, 4, 4.0), (1, 2, 9.0), (1, 1, 1.0), (3, 1, 1.0))
+    found = weekly_differences(by_series(old), by_series(new))
+    assert sorted(found.collect()) == sorted(differences(old, new, SERIES_WEEK).collect())
+    assert found.count() == 5
+    assert executed_plan(found).count("Exchange hashpartitioning") == 2
+
+
+def test_rows_that_are_laid_out_are_written_from_their_own_tasks(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], n_buckets=3)
+    stored = table.replace(table.laid_out(spark.range(600), 5))
+    assert (stored.columns, stored.count(), len(stored.inputFiles())) == (["id"], 600, 6)
+    assert table.read(spark.range(1)).count() == 1
