@@ -40,14 +40,15 @@ def import_saved_pulls(
     not wait for the others. Returns the whole table.
     """
     path = table_path(data_dir, "alert_records")
-    judged = judge_responses(only.series(read_pull_files(spark, landing_dir)))
-    quarantined_responses(spark, data_dir).upsert(failed_responses(judged))
-
-    offered = only.records(as_raw_records(judged)).withColumn("array_pos", F.col("listed_at") + 1)
-    if ranges is not None:
-        offered = _within(offered, ranges)
-    stored = _stored(spark, path)
     with scratch_tables(spark, "pull_import") as keep:
+        judged = judge_responses(only.series(read_pull_files(spark, landing_dir, keep)))
+        quarantined_responses(spark, data_dir).upsert(failed_responses(judged))
+
+        offered = only.records(as_raw_records(judged))
+        offered = offered.withColumn("array_pos", F.col("listed_at") + 1)
+        if ranges is not None:
+            offered = _within(offered, ranges)
+        stored = _stored(spark, path)
         new = offered.join(stored.select(*_ORIGIN), list(_ORIGIN), "left_anti")
         new = keep(new.dropDuplicates(list(_ORIGIN)).withColumn("pull_id", F.col("response_id")))
         filled = new.agg(*[F.count(name).alias(name) for name in ("geocode", *MEASURES)]).first()

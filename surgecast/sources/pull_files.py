@@ -6,7 +6,7 @@ when it was written.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from surgecast.columns import SERIES
 from surgecast.errors import UnreadableInputError
 from surgecast.sources import folders
+from surgecast.sources.splits import load_in_small_splits
 
 _PLACE = r"/geocode=(-?[0-9]+)/disease=([^/]*)/(?:(-?[0-9]+)_(-?[0-9]+)|[^/]*)\.json$"
+_OPEN_COST_BYTES = 16 << 10
 
 
 def save_pull_files(responses: DataFrame, folder: str) -> None:
@@ -41,23 +43,31 @@ def save_pull_files(responses: DataFrame, folder: str) -> None:
     named.foreachPartition(save)
 
 
-def read_pull_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in ``folder`` as responses."""
+def read_pull_files(
+    spark: SparkSession, folder: str, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """The files in ``folder`` as responses. If ``keep`` stores a table, each is opened just once."""
+    # By default a task would read no more than 32 files, and list as little as one folder.
+    n_listers = 4 * spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": n_listers,
+    }
+    options = {"format": "binaryFile", "recursiveFileLookup": True, "pathGlobFilter": "*.json"}
     try:
-        files = spark.read.load(
-            folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json"
-        )
+        files = load_in_small_splits(spark, folder, settings, ["_metadata.file_path"], **options)
     except AnalysisException as error:
         raise UnreadableInputError(f"cannot read pulls from {folder}") from error
 
     # Spark lists empty files but does not scan them, and they must reach the quarantine too.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(_uris(files), pa.string())}))
     listed = listed.select(F.regexp_extract("uri", _PLACE, 0).alias("place"))
     scanned = files.select(
-        F.regexp_extract("_metadata.file_path", _PLACE, 0).alias("place"),
+        F.regexp_extract("file_path", _PLACE, 0).alias("place"),
         F.col("modificationTime").alias("written_at"),
         F.col("content").cast("string").alias("body"),
     )
+    scanned = keep(scanned)
     empty = listed.join(scanned.select("place"), "place", "left_anti").withColumn("body", F.lit(""))
 
     parts = (F.regexp_extract("place", _PLACE, group) for group in (1, 2, 3, 4))
@@ -77,3 +87,9 @@ def read_pull_files(spark: SparkSession, folder: str) -> DataFrame:
             "body",
         )
     )
+
+
+def _uris(files: DataFrame) -> list[str]:
+    """``files.inputFiles()`` as one text from the JVM, instead of several calls for each file."""
+    uris = files.sparkSession._jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles())
+    return [] if uris.isEmpty() else uris.mkString("\n").split("\n")

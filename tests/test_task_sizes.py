@@ -3,6 +3,8 @@
 from surgecast.columns import SERIES_WEEK
 from surgecast.operators.changes import by_series, differences, weekly_differences
 from surgecast.sources import splits
+from surgecast.sources.pull_files import read_pull_files
+from surgecast.sources.scratch import materialize
 from surgecast.sources.stored import KeyedTable
 from surgecast.sources.tables import read_table
 from tests import builders
@@ -37,3 +39,18 @@ def test_rows_that_are_laid_out_are_written_from_their_own_tasks(spark, tmp_path
     stored = table.replace(table.laid_out(spark.range(600), 5))
     assert (stored.columns, stored.count(), len(stored.inputFiles())) == (["id"], 600, 6)
     assert table.read(spark.range(1)).count() == 1
+
+
+def test_small_pull_files_share_tasks_and_are_opened_once(spark, tmp_path):
+    place = tmp_path / "geocode=1" / "disease=zika"
+    place.mkdir(parents=True)
+    for number in range(600):
+        (place / f"{number}_0.json").write_text("[]" if number else "")
+
+    def keep(scanned):
+        assert scanned.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
+        return materialize(scanned, "pulls")
+
+    responses = read_pull_files(spark, str(tmp_path), keep)
+    assert sorted(row.body for row in responses.collect()) == ["", *["[]"] * 599]
+    assert not any(name.endswith(".json") for name in responses.inputFiles())
