@@ -1,7 +1,10 @@
 """How much a task holds and how often rows are moved. All rows are made up."""
 
+from datetime import date
+
 from surgecast.columns import SERIES_WEEK
 from surgecast.operators.changes import by_series, differences, weekly_differences
+from surgecast.operators.records import clean_weeks_as_known
 from surgecast.sources import splits
 from surgecast.sources.pull_files import read_pull_files
 from surgecast.sources.scratch import materialize
@@ -54,3 +57,13 @@ def test_small_pull_files_share_tasks_and_are_opened_once(spark, tmp_path):
     responses = read_pull_files(spark, str(tmp_path), keep)
     assert sorted(row.body for row in responses.collect()) == ["", *["[]"] * 599]
     assert not any(name.endswith(".json") for name in responses.inputFiles())
+
+
+def test_more_run_dates_get_more_tasks(spark, tmp_path, monkeypatch):
+    folder = builders.write_tables(tmp_path, alert_records=builders.series(201601, 400))
+    monkeypatch.setattr(splits, "SPLIT_BYTES", 1024)
+    records = read_table(spark, folder, "alert_records")
+    days = [date(2026, 2, day) for day in (1, 2, 3)]
+    one, three = clean_weeks_as_known(records, days[:1]), clean_weeks_as_known(records, days)
+    assert three.rdd.getNumPartitions() > 2 * one.rdd.getNumPartitions()
+    assert three.count() == 3 * 400
