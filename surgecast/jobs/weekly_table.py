@@ -41,7 +41,8 @@ class WeeklyTable:
             "in_records": F.lit(True),
             "in_responses": F.lit(False),
         }
-        winners = parse_values(newest_records(records))
+        # Numbers take less room in a shuffle than their texts.
+        winners = newest_records(parse_values(records))
         weeks = winners.select(*SERIES_WEEK, "pulled_at", "casos", *MEASURES)
         self._table.replace(weeks.withColumns(origin))
 

@@ -41,14 +41,19 @@ def latest_week(weeks: DataFrame, key: Sequence[str] = SERIES) -> DataFrame:
     return weeks.withColumn("is_latest", is_latest).where("is_latest").drop("is_latest")
 
 
-def latest_by(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def latest_by(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], **totals: Column
+) -> DataFrame:
     """The whole row with the greatest ``order`` for each ``key``; nulls rank lowest.
 
     Spark runs this as a group limit on both sides of the shuffle, so a scan task sends on only one
-    row per key however often the key repeats.
+    row per key however often the key repeats. That is lost with ``totals``, aggregates over all
+    rows of the key, so keys with many rows should get them from :func:`latest_with_totals`.
     """
     newest_first = Window.partitionBy(*key).orderBy(*[F.desc(name) for name in order])
-    return rows.withColumn("rank", F.row_number().over(newest_first)).where("rank = 1").drop("rank")
+    added = {name: total.over(whole(newest_first)) for name, total in totals.items()}
+    ranked = rows.withColumns(added | {"rank": F.row_number().over(newest_first)})
+    return ranked.where("rank = 1").drop("rank")
 
 
 def latest_with_totals(

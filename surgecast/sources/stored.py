@@ -219,7 +219,10 @@ class KeyedTable(_Versions):
 
     def _current(self, rows: DataFrame, live: dict[int, list[str]]) -> DataFrame:
         if any(len(own) > 1 for own in live.values()):
-            rows = self._winners(rows.repartition(*self._cluster_by) if self._cluster_by else rows)
+            rows = rows.repartition(*self._cluster_by) if self._cluster_by else rows
+            # A key has one row per folder, so a window will do; it lets Spark drop unread columns.
+            highest = {name: F.max(name) for name in self._high_water}
+            rows = latest_by(rows, self.key, self._order, **highest)
         return _visible(rows)
 
     def _append(self, changes: DataFrame) -> DataFrame:

@@ -67,3 +67,12 @@ def test_more_run_dates_get_more_tasks(spark, tmp_path, monkeypatch):
     one, three = clean_weeks_as_known(records, days[:1]), clean_weeks_as_known(records, days)
     assert three.rdd.getNumPartitions() > 2 * one.rdd.getNumPartitions()
     assert three.count() == 3 * 400
+
+
+def test_unread_columns_of_a_merged_table_are_not_shuffled(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], high_water=["seen"], n_buckets=1)
+    for row in [(1, True, "first", "a"), (1, False, "second", "b")]:
+        table.upsert(spark.createDataFrame([row], "id int, seen boolean, value string, bulk string"))
+    merged = table.read().select("id", "seen", "value")
+    assert merged.collect() == [(1, True, "second")]
+    assert "bulk" not in executed_plan(merged)
