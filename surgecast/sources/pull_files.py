@@ -55,7 +55,7 @@ def read_pull_files(
     }
     options = {"format": "binaryFile", "recursiveFileLookup": True, "pathGlobFilter": "*.json"}
     try:
-        files = load_in_small_splits(spark, folder, settings, ["_metadata.file_path"], **options)
+        files = load_in_small_splits(spark, folder, settings, **options)
     except AnalysisException as error:
         raise UnreadableInputError(f"cannot read pulls from {folder}") from error
 
@@ -63,7 +63,7 @@ def read_pull_files(
     listed = spark.createDataFrame(pa.table({"uri": pa.array(_uris(files), pa.string())}))
     listed = listed.select(F.regexp_extract("uri", _PLACE, 0).alias("place"))
     scanned = files.select(
-        F.regexp_extract("file_path", _PLACE, 0).alias("place"),
+        F.regexp_extract("_metadata.file_path", _PLACE, 0).alias("place"),
         F.col("modificationTime").alias("written_at"),
         F.col("content").cast("string").alias("body"),
     )
