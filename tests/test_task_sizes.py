@@ -1,5 +1,6 @@
 """How much a task holds and how often rows are moved. All rows are made up."""
 
+import math
 from datetime import date
 
 from surgecast.columns import SERIES_WEEK
@@ -10,6 +11,8 @@ from surgecast.sources.pull_files import read_pull_files
 from surgecast.sources.scratch import materialize
 from surgecast.sources.stored import KeyedTable
 from surgecast.sources.tables import read_table
+from surgecast.streaming.job import _files_per_batch
+from surgecast.streaming.outlook import OutlookStream
 from tests import builders
 from tests.test_physical_plans import executed_plan
 
@@ -72,7 +75,25 @@ def test_more_run_dates_get_more_tasks(spark, tmp_path, monkeypatch):
 def test_unread_columns_of_a_merged_table_are_not_shuffled(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], high_water=["seen"], n_buckets=1)
     for row in [(1, True, "first", "a"), (1, False, "second", "b")]:
-        table.upsert(spark.createDataFrame([row], "id int, seen boolean, value string, bulk string"))
+        table.upsert(spark.createDataFrame([row], ["id", "seen", "value", "bulk"]))
     merged = table.read().select("id", "seen", "value")
     assert merged.collect() == [(1, True, "second")]
     assert "bulk" not in executed_plan(merged)
+
+
+def test_the_newest_pull_is_found_without_merging_the_weeks(spark, tmp_path):
+    watched = spark.createDataFrame([(1, "dengue")], "geocode long, disease string")
+    job = OutlookStream(spark, str(tmp_path / "out"), {}, watched)
+    pulls = [builders.record(202401, pull_id=n, pulled_at=builders.days_later(n)) for n in (2, 1)]
+    folder = builders.write_tables(tmp_path, alert_records=pulls)
+    records = read_table(spark, folder, "alert_records")
+    for pull_id in (2, 1):
+        job.apply(records.where(records.pull_id == pull_id))
+    dated = job.with_newest_pull(watched)
+    assert dated.where(dated.newest_pull == builders.days_later(2)).count() == 1
+    assert "Window" not in executed_plan(dated)
+
+
+def test_a_replay_has_no_extra_batch_for_leftover_files():
+    n_batches = {n: math.ceil(n / _files_per_batch(n)) for n in (3, 4, 5, 7, 26, 260)}
+    assert n_batches == {3: 3, 4: 4, 5: 3, 7: 3, 26: 3, 260: 3}
