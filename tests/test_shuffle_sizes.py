@@ -43,6 +43,7 @@ def shuffle_widths(rows) -> set[int]:
 @pytest.mark.parametrize(
     "query",
     [
+        cleaning.coercion_report,
         forecasting.direct_forecast,
     ],
 )
