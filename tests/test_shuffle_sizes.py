@@ -44,6 +44,7 @@ def shuffle_widths(rows) -> set[int]:
     "query",
     [
         cleaning.coercion_report,
+        cleaning.impute_climate,
         forecasting.direct_forecast,
     ],
 )
