@@ -16,7 +16,13 @@ from surgecast.operators.labels import direct_test_examples, recursive_examples
 from surgecast.operators.outlook import with_locality
 from surgecast.operators.recursive import latest_state, with_log_path
 from surgecast.plans.forecasting import DEFAULT_RUN_DATES, direct_forecast, forecast_as_of
-from surgecast.plans.inputs import load_direct_models, load_models, load_recursive_model, read_weeks
+from surgecast.plans.inputs import (
+    load_direct_models,
+    load_models,
+    load_recursive_model,
+    read_records,
+    read_weeks,
+)
 from surgecast.sources.tables import read_table
 
 _COMMON_MEASURES = ("n", "n_zero", "r2_log", "r2_orig", "mae", "mape")
@@ -71,7 +77,7 @@ def realtime_accuracy(
     that were ``already_known`` on the run date, which only a stale series forecasts, stand apart.
     """
     issued = forecast_as_of(spark, data_dir, run_dates, model_dir=model_dir)
-    records = read_table(spark, data_dir, "alert_records")
+    records = read_records(spark, data_dir)
     compared = backtest.against_outcomes(issued, read_weeks(spark, data_dir), records)
     return accuracy.error_measures(
         compared, ["run_date", "horizon", "already_known"], (*_COMMON_MEASURES, "mae_naive", "bias")
