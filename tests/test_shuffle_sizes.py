@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from surgecast.plans import cleaning, evaluation, forecasting
+from surgecast.plans import cleaning, evaluation, features, forecasting
 from surgecast.sources import splits
 from surgecast.sources.tables import table_path
 from tests import builders
@@ -46,6 +46,7 @@ def shuffle_widths(rows) -> set[int]:
         cleaning.coercion_report,
         cleaning.impute_climate,
         evaluation.realtime_accuracy,
+        features.approx_feature_quantiles,
         forecasting.direct_forecast,
     ],
 )
