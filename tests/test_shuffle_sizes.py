@@ -47,6 +47,7 @@ def shuffle_widths(rows) -> set[int]:
         cleaning.impute_climate,
         evaluation.realtime_accuracy,
         features.approx_feature_quantiles,
+        evaluation.approx_forecast_intervals,
         forecasting.direct_forecast,
     ],
 )
