@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from surgecast.plans import cleaning, evaluation, features, forecasting
+from surgecast.plans import cleaning, evaluation, explanation, features, forecasting
 from surgecast.sources import splits
 from surgecast.sources.tables import table_path
 from tests import builders
@@ -48,6 +48,7 @@ def shuffle_widths(rows) -> set[int]:
         evaluation.realtime_accuracy,
         features.approx_feature_quantiles,
         evaluation.approx_forecast_intervals,
+        explanation.approx_shapley_by_horizon,
         forecasting.direct_forecast,
     ],
 )
