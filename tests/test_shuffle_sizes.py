@@ -49,6 +49,7 @@ def shuffle_widths(rows) -> set[int]:
         features.approx_feature_quantiles,
         evaluation.approx_forecast_intervals,
         explanation.approx_shapley_by_horizon,
+        features.delta_targets,
         forecasting.direct_forecast,
     ],
 )
