@@ -50,6 +50,7 @@ def shuffle_widths(rows) -> set[int]:
         evaluation.approx_forecast_intervals,
         explanation.approx_shapley_by_horizon,
         features.delta_targets,
+        evaluation.direct_backtest,
         forecasting.direct_forecast,
     ],
 )
