@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from surgecast.jobs import model_import
 from surgecast.plans import cleaning, evaluation, explanation, features, forecasting
 from surgecast.sources import splits
 from surgecast.sources.tables import table_path
@@ -52,6 +53,7 @@ def shuffle_widths(rows) -> set[int]:
         features.delta_targets,
         evaluation.direct_backtest,
         forecasting.direct_forecast,
+        model_import.model_store_roundtrip,
     ],
 )
 def test_shuffles_have_two_partitions_for_each_split_of_the_records(session, folder, query):
