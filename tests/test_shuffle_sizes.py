@@ -54,6 +54,7 @@ def shuffle_widths(rows) -> set[int]:
         evaluation.direct_backtest,
         forecasting.direct_forecast,
         model_import.model_store_roundtrip,
+        forecasting.outlook_by_model_set,
     ],
 )
 def test_shuffles_have_two_partitions_for_each_split_of_the_records(session, folder, query):
