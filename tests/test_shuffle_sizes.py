@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from surgecast.jobs import model_import
+from surgecast.jobs import model_import, serving
 from surgecast.plans import cleaning, evaluation, explanation, features, forecasting
 from surgecast.sources import splits
 from surgecast.sources.tables import table_path
@@ -55,6 +55,7 @@ def shuffle_widths(rows) -> set[int]:
         forecasting.direct_forecast,
         model_import.model_store_roundtrip,
         forecasting.outlook_by_model_set,
+        serving.outlook_run,
     ],
 )
 def test_shuffles_have_two_partitions_for_each_split_of_the_records(session, folder, query):
