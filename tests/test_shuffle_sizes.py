@@ -56,6 +56,7 @@ def shuffle_widths(rows) -> set[int]:
         model_import.model_store_roundtrip,
         forecasting.outlook_by_model_set,
         serving.outlook_run,
+        features.payload_parity,
     ],
 )
 def test_shuffles_have_two_partitions_for_each_split_of_the_records(session, folder, query):
