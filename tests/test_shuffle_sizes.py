@@ -10,6 +10,7 @@ from surgecast.jobs import model_import, serving
 from surgecast.plans import cleaning, evaluation, explanation, features, forecasting
 from surgecast.sources import splits
 from surgecast.sources.tables import table_path
+from surgecast.streaming.outlook import DashboardStream
 from tests import builders
 
 N_SPLITS = 10
@@ -70,3 +71,10 @@ def test_a_session_with_enough_partitions_stays_as_it_is(session, folder):
     before = session.conf.getAll
     assert shuffle_widths(cleaning.coercion_report(session, folder)) == {50}
     assert session.conf.getAll == before
+
+
+def test_the_batches_of_a_replay_are_shuffled_as_finely(session, folder, monkeypatch):
+    job, widths = DashboardStream.from_tables(session, f"{folder}/out", folder), []
+    monkeypatch.setattr(job, "apply", lambda batch: widths.append(shuffle_widths(batch.distinct())))
+    job.replay(folder)
+    assert len(widths) >= 3 and all(own == {2 * N_SPLITS} for own in widths)
