@@ -20,7 +20,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from surgecast.llm.support.arrays import binary_slices, joined_ranges, offsets_of, slices_by_bytes
+from surgecast.llm.support.arrays import (
+    binary_slices,
+    joined_ranges,
+    offsets_of,
+    release_freed_memory,
+    slices_by_bytes,
+)
 from surgecast.llm.support.columns import last_at_most, literal_array, text_or_empty, using
 from surgecast.llm.support.histogram import even_ranges, range_bytes, range_number
 from surgecast.llm.tokenizing import Encoder, share_tokenizer
@@ -71,8 +77,10 @@ def pack_documents(
     shared = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_freed_memory()
         encoder, n_sequences = Encoder(shared), 0
         for block in _blocks(_encoded(batches, encoder)):
+            release_freed_memory()
             pieces = _pack_block(block, encoder, end_id, windows, n_sequences)
             n_sequences = pieces["sequence_id"][-1].as_py() + 1
             yield pieces

@@ -23,6 +23,7 @@ MAX_EXAMPLES = 20_000
 MAX_PAIRS = 100_000
 KEEP_FROM = 0.3
 _CHUNK_BYTES = 2 << 20
+_PAIRS_AT_A_TIME = 2048
 _STRENGTH_STEP = 1 / 256
 _MAX_STRENGTH = 128.0
 
@@ -234,12 +235,15 @@ def _minimise_loss(features: np.ndarray, winners: np.ndarray, losers: np.ndarray
     if not len(winners):
         return Ranker(weights, weights)
     spread = np.maximum(features.std(axis=0), 0.05)
-    gaps = (features[winners] - features[losers]) / spread
     for _ in range(50):
-        upsets = np.exp(-np.logaddexp(0, gaps @ weights))
-        gradient = ridge * weights - upsets @ gaps / len(gaps)
-        curvature = (gaps.T * (upsets * (1 - upsets))) @ gaps / len(gaps)
-        step = np.linalg.solve(curvature + ridge * np.eye(N_FEATURES), gradient)
+        gradient, curvature = ridge * weights, ridge * np.eye(N_FEATURES)
+        for start in range(0, len(winners), _PAIRS_AT_A_TIME):
+            pairs = slice(start, start + _PAIRS_AT_A_TIME)
+            gaps = (features[winners[pairs]] - features[losers[pairs]]) / spread
+            upsets = np.exp(-np.logaddexp(0, gaps @ weights))
+            gradient -= upsets @ gaps / len(winners)
+            curvature += (gaps.T * (upsets * (1 - upsets))) @ gaps / len(winners)
+        step = np.linalg.solve(curvature, gradient)
         weights -= step / max(1.0, np.linalg.norm(step))
         if np.abs(step).max() < 1e-8:
             break

@@ -48,6 +48,12 @@ def slices_by_bytes(texts: pa.Array, limit: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*cuts.tolist(), len(texts)]))
 
 
+def release_freed_memory() -> None:
+    """Return to the system what Arrow and NumPy have freed; neither can reuse the other's."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def offsets_of(counts) -> np.ndarray:
     """Where runs of these lengths start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

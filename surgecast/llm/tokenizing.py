@@ -9,9 +9,11 @@ import json
 import os
 import re
 from itertools import chain, pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -19,8 +21,10 @@ from tokenizers import Tokenizer
 from surgecast.llm.support.arrays import binary_slices, offsets_of, text_bytes, to_strings
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-MAX_REMEMBERED_BYTES = 200 << 20
-_BYTES_PER_ENTRY = 130
+# About 1.5 million words. Arrow holds them in a quarter of the memory that a dict would take.
+MAX_REMEMBERED_BYTES = 64 << 20
+_REMEMBERED = pa.schema([("word", pa.large_binary()), ("ids", pa.large_binary())])
+_MAX_CHUNKS = 128
 _WORDS_PER_RUN = 128
 _CLOSING_MARK = re.compile(r"""[.!?]["')]*\Z""")
 
@@ -32,24 +36,13 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Send a tokenizer file's content to the executors, for :class:`Encoder`.
 
     ``path`` defaults to ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names. A Python
-    worker keeps a broadcast between tasks, and with it the words that it has remembered.
+    worker keeps a broadcast between tasks, and with it the tokenizer that it has loaded and the
+    words that it has remembered. Only workers load one, since a process never gets its memory back.
     """
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    tokenizer = Tokenizer.from_file(path)
-    _require_plain_byte_level(json.loads(tokenizer.to_str()), path)
-    ids = range(tokenizer.get_vocab_size())
-    spellings = tokenizer.decode_batch([[n] for n in ids], skip_special_tokens=False)
-    return spark.sparkContext.broadcast(
-        {
-            "tokenizer": tokenizer,
-            "byte_lengths": np.array([len(tokenizer.id_to_token(n)) for n in ids]),
-            "ends_line": np.array([text.endswith("\n") for text in spellings]),
-            "ends_clause": np.array([bool(_CLOSING_MARK.search(text)) for text in spellings]),
-            "starts_word": np.array([text.startswith(" ") for text in spellings]),
-            "remembered": {},
-            "remembered_bytes": 0,
-        }
-    )
+    definition = Path(path).read_bytes()
+    _require_plain_byte_level(json.loads(definition), path)
+    return spark.sparkContext.broadcast({"definition": definition})
 
 
 class Encoder:
@@ -59,7 +52,8 @@ class Encoder:
         # Spark already runs a task per core; the tokenizer's own threads would only compete.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._shared = shared.value
-        self._shared["tokenizer"].encode_special_tokens = True
+        if "tokenizer" not in self._shared:
+            self._shared.update(_loaded(self._shared["definition"]))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
@@ -70,8 +64,7 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
 
         words = binary_slices(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = pa.array(self._encode_words(distinct), pa.large_binary())
+        encoded = self._encode_words(words.dictionary.cast(pa.large_binary()))
         packed, word_bounds = text_bytes(encoded.take(words.indices))
         return np.split(packed.view("<u4"), word_bounds[np.searchsorted(cuts, bounds[1:-1])] // 4)
 
@@ -81,20 +74,21 @@ class Encoder:
         after = np.flatnonzero((shared["ends_line"] | shared["ends_clause"])[ids[:-1]])
         return after[shared["ends_line"][ids[after]] | shared["starts_word"][ids[after + 1]]] + 1
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """The packed ids of distinct words. Memory is for the earliest, and so the commonest."""
-        shared = self._shared
-        encoded = list(map(shared["remembered"].get, words))
-        new = [at for at, ids in enumerate(encoded) if ids is None]
-        spellings = [words[at] for at in new]
-        merged = self._merge(spellings)
-        for at, ids in zip(new, merged):
-            encoded[at] = ids
-        if shared["remembered_bytes"] < MAX_REMEMBERED_BYTES:
-            shared["remembered"].update(zip(spellings, merged))
-            shared["remembered_bytes"] += _BYTES_PER_ENTRY * len(new)
-            shared["remembered_bytes"] += sum(map(len, chain(spellings, merged)))
-        return encoded
+        known = self._shared["remembered"]
+        places = pc.index_in(known["word"], words)
+        found = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), found)
+        spellings = words.take(new)
+        merged = self._merge(spellings.to_numpy(zero_copy_only=False).tolist())
+        merged = pa.array(merged, pa.large_binary())
+        if len(new) and known.nbytes < MAX_REMEMBERED_BYTES:
+            more = pa.concat_tables([known, pa.table([spellings, merged], schema=_REMEMBERED)])
+            is_scattered = more["word"].num_chunks > _MAX_CHUNKS
+            self._shared["remembered"] = more.combine_chunks() if is_scattered else more
+        encoded = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, merged])
+        return encoded.take(np.argsort(np.concatenate([found, new])))
 
     def _merge(self, words: list[bytes]) -> list[bytes]:
         """Words that begin at a safe cut are tokenized in runs, and their ids parted by length."""
@@ -113,11 +107,27 @@ class Encoder:
         return [packed[start:end] for start, end in pairwise(ends.tolist())]
 
 
+def _loaded(definition: bytes) -> dict:
+    """The tokenizer, what is known of each of its ids, and an empty memory of words."""
+    tokenizer = Tokenizer.from_buffer(definition)
+    tokenizer.encode_special_tokens = True
+    ids = range(tokenizer.get_vocab_size())
+    spellings = [tokenizer.decode([n], skip_special_tokens=False) for n in ids]
+    return {
+        "tokenizer": tokenizer,
+        "byte_lengths": np.array([len(tokenizer.id_to_token(n)) for n in ids]),
+        "ends_line": np.array([text.endswith("\n") for text in spellings]),
+        "ends_clause": np.array([bool(_CLOSING_MARK.search(text)) for text in spellings]),
+        "starts_word": np.array([text.startswith(" ") for text in spellings]),
+        "remembered": _REMEMBERED.empty_table(),
+    }
+
+
 def _require_plain_byte_level(settings: dict, path: str) -> None:
-    splitter = settings["pre_tokenizer"] or {}
-    splits_by_pattern = splitter.get("type") == "ByteLevel" and splitter["use_regex"]
+    splitter, added = settings.get("pre_tokenizer") or {}, settings.get("added_tokens", [])
+    splits_by_pattern = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     alters = splitter.get("add_prefix_space") or any(
-        settings[step] for step in ("normalizer", "truncation", "padding")
+        settings.get(step) for step in ("normalizer", "truncation", "padding")
     )
-    if alters or not splits_by_pattern or not all(t["special"] for t in settings["added_tokens"]):
+    if alters or not splits_by_pattern or not all(token["special"] for token in added):
         raise ValueError(f"{path} is not a byte-level BPE tokenizer that leaves its text unchanged")

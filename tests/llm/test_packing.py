@@ -42,6 +42,23 @@ def test_remembered_words_give_the_ids_of_whole_texts(encoder, plain_ids, texts)
     assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == list(map(plain_ids, texts))
 
 
+def test_sharing_a_tokenizer_does_not_load_it(spark, plain_ids, monkeypatch):
+    with monkeypatch.context() as without_tokenizers:
+        without_tokenizers.delattr("surgecast.llm.tokenizing.Tokenizer")
+        shared = share_tokenizer(spark)
+    [ids] = Encoder(shared).encode(pa.array(["Two words."]))
+    assert ids.tolist() == plain_ids("Two words.")
+
+
+def test_remembered_words_take_little_memory_and_are_merged_once(spark, plain_ids):
+    shared = share_tokenizer(spark)
+    texts = ["".join(f" w{n}" for n in range(start, start + 10)) for start in range(0, 2000, 10)]
+    for text in [*texts, "".join(reversed(texts))]:
+        assert Encoder(shared).encode(pa.array([text]))[0].tolist() == plain_ids(text)
+    remembered = shared.value["remembered"]
+    assert len(remembered) == 2000 and remembered.nbytes < 50 * 2000
+
+
 def test_other_kinds_of_tokenizer_are_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
         share_tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

@@ -1,6 +1,7 @@
 """The quality ranker on made-up prose and deliberately corrupted copies of it."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -58,3 +59,19 @@ def test_a_share_is_cut_at_its_quantile_and_ties_stay_together(spark):
 def test_without_both_labels_nothing_is_rejected(spark, n_docs):
     docs, labels = frame(spark, odd_rows()[:n_docs]), spark.createDataFrame([(1, 1)], LABELS)
     assert quality.drop_low_quality(docs, labels).count() == n_docs
+
+
+def test_fitting_never_holds_the_features_of_all_pairs():
+    rng = np.random.default_rng(0)
+    features = rng.random((200, quality.N_FEATURES))
+    features[:100, 0] += 2
+    winners, losers = rng.integers(100, size=(2, 50_000)) + [[0], [100]]
+    tracemalloc.start()
+    try:
+        ranker = quality._minimise_loss(features, winners, losers, 1e-3)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    strengths = features @ ranker.weights
+    assert strengths[:100].min() > strengths[100:].max()
+    assert peak < features[winners].nbytes / 4
